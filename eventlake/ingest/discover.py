@@ -14,6 +14,7 @@ from eventlake.sources.archive import AS_OF, read_table
 from eventlake.sources.catalog import directory_sources
 from eventlake.storage.scratch import checkpoint, work_folder
 from eventlake.storage.store import Snapshot
+from eventlake.tasks import side_by_side
 
 PER_SOURCE = "discovered_per_source"
 PAGE_PROBLEMS = "page_problems"
@@ -35,9 +36,15 @@ class Discovery:
         return self.snapshot.read(PER_SOURCE)
 
     @property
-    def page_problems(self) -> DataFrame:
-        """Pages that were not served, and the number of rows per page that are no listed file."""
-        return self.snapshot.read(PAGE_PROBLEMS)
+    def failed_pages(self) -> DataFrame:
+        """The pages that were not served, with their HTTP ``status`` if there was an answer."""
+        problems = self.snapshot.read(PAGE_PROBLEMS)
+        return problems.where(F.col("flaw").isNull()).select("fetch_id", "url", "status")
+
+    @property
+    def unreadable_rows(self) -> DataFrame:
+        """Per page and ``flaw``, how many table rows are no listed file."""
+        return self.snapshot.read(PAGE_PROBLEMS).where(F.col("flaw").isNotNull()).drop("status")
 
     @property
     def conflicts(self) -> DataFrame:
@@ -54,10 +61,13 @@ def discover(
     sightings = listing.sightings(rows, catalog)
     crawl = sightings.withColumn("crawled_at", local_time(run_at or datetime.now()))
 
-    store_merged(draft, merge(draft.read(TABLE), crawl))
     counts = sightings.groupBy(F.col("source").alias("source_name")).agg(F.count("*").alias("files"))
-    draft.write(PER_SOURCE, _for_each_source(counts, catalog))
-    draft.write(PAGE_PROBLEMS, _page_problems(pages, rows))
+    side_by_side(
+        pages.sparkSession,
+        lambda: store_merged(draft, merge(draft.read(TABLE), crawl)),
+        lambda: draft.write(PER_SOURCE, _for_each_source(counts, catalog)),
+        lambda: draft.write(PAGE_PROBLEMS, _page_problems(pages, rows)),
+    )
     return Discovery(draft.commit())
 
 
@@ -93,12 +103,10 @@ def _for_each_source(report: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _page_problems(pages: DataFrame, rows: DataFrame) -> DataFrame:
-    failed = pages.where(~F.col("status").eqNullSafe(listing.HTTP_OK)).select(
-        "fetch_id", "url", F.lit("failed_page").alias("problem"), "status"
-    )
+    failed = pages.where(~F.col("status").eqNullSafe(listing.HTTP_OK)).select("fetch_id", "url", "status")
     unreadable = (
         rows.where(F.col("flaw").isNotNull())
-        .groupBy("fetch_id", F.col("page_url").alias("url"), F.col("flaw").alias("problem"))
-        .agg(F.lit(listing.HTTP_OK).alias("status"), F.count("*").alias("table_rows"))
+        .groupBy("fetch_id", F.col("page_url").alias("url"), "flaw")
+        .agg(F.count("*").alias("table_rows"))
     )
     return failed.unionByName(unreadable, allowMissingColumns=True)

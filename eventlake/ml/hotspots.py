@@ -33,16 +33,7 @@ def hotspots(events: DataFrame, k: int = 20, seed: int = 1) -> DataFrame:
         .groupBy(F.col("begin_lat").alias("lat"), F.col("begin_lon").alias("lon"))
         .agg(F.count("*").alias("events"))
     )
-    centres, regions = _propose(points, k, seed), []
-    while centres:
-        regions = _regions(points, centres)
-        divisible = sorted((region.outlier for region in regions if region.points > 1), reverse=True)
-        added = [(outlier.lat, outlier.lon) for outlier in divisible[: k - len(regions)]]
-        moved = max(math.dist(centres[region.centre], (region.lat, region.lon)) for region in regions)
-        if len(regions) == len(centres) and not added and moved <= SETTLED_DEGREES:
-            break
-        centres = sorted([(region.lat, region.lon) for region in regions] + added)
-
+    centres, regions = _settle(points, _propose(points, k, seed), k)
     rows = (
         {"center_id": region.centre + 1, "center_lat": lat, "center_lon": lon, "events": region.events}
         for region, (lat, lon) in zip(regions, centres)
@@ -72,6 +63,21 @@ def _propose(points: DataFrame, k: int, seed: int) -> list[Centre]:
     return sorted((float(lat), float(lon)) for lat, lon in model.clusterCenters())
 
 
+def _settle(points: DataFrame, centres: list[Centre], k: int) -> tuple[list[Centre], list[Row]]:
+    """Move centres to the means of their points, and put missing ones on the furthest points."""
+    regions, added = [], []
+    while centres:
+        regions = _regions(points, centres)
+        moved = max(math.dist(centres[region.centre], (region.lat, region.lon)) for region in regions)
+        at_rest = moved <= SETTLED_DEGREES and len(regions) == len(centres) and not added
+        divisible = sorted((region.outlier for region in regions if region.points > 1), reverse=True)
+        added = [(outlier.lat, outlier.lon) for outlier in divisible[: k - len(regions)]]
+        if at_rest and not added:
+            break
+        centres = sorted([(region.lat, region.lon) for region in regions] + added)
+    return centres, regions
+
+
 def _regions(points: DataFrame, centres: list[Centre]) -> list[Row]:
     """For each centre that is nearest to any point: the mean of its points and the furthest one."""
     lat, lon = F.col("lat"), F.col("lon")

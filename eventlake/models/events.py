@@ -43,6 +43,7 @@ MEASURES = {
     "damage": (_total_dollars, "damage_property_raw", "damage_crops_raw"),
 }
 
+EVENTS = "current_events"
 ALL_COLUMNS = (*DETAILS.staged_columns, *MEASURES, *LOAD_COLUMNS)
 
 
@@ -142,7 +143,7 @@ def event_time_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one record per event, so that nothing is counted twice, and show its main columns."""
     events = current_with_releases(read_raw(spark, data_dir, DETAILS))
-    stored = Store(spark, work_folder(spark, "events")).replace("current_events", events)
+    stored = Store(spark, work_folder(spark, "events")).replace(EVENTS, events)
     return stored.select(
         "event_id",
         *RECORD_KEY,

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.datasets import DETAILS, FATALITIES, LOCATIONS, Dataset
+from eventlake.operators.evaluation import compiled_apart
 from eventlake.sources.archive import read_raw
 
+# The code for more number and time columns than this is too long for one generated method.
+TYPED_COLUMNS_PER_METHOD = 7
+
 
 def staged(dataset: Dataset, name: str) -> Column:
     """One staged column, as an expression over the dataset's base table."""
@@ -22,8 +26,11 @@ def stage(
     keep: Sequence[str] = ("etl_inserted_at",),
 ) -> DataFrame:
     """Stage the given columns, by default all, and pass those in ``keep`` through."""
-    names = dataset.staged_columns if columns is None else columns
-    return base.select(*(staged(dataset, name) for name in names), *keep)
+    values = {name: staged(dataset, name) for name in (dataset.staged_columns if columns is None else columns)}
+    typed = [name for name in values if dataset.staged_columns[name] in dataset.typed_columns]
+    if len(typed) > TYPED_COLUMNS_PER_METHOD:
+        values |= {name: compiled_apart(values[name]).alias(name) for name in typed}
+    return base.select(*values.values(), *keep)
 
 
 def define_view(base: DataFrame, dataset: Dataset) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.datasets import DETAILS, Dataset
 from eventlake.functions.timestamps import local_time
 from eventlake.models.base import base_properties, base_rows
-from eventlake.models.events import current
+from eventlake.models.events import EVENTS, current
 from eventlake.models.staging import staged
 from eventlake.operators.totals import sum_or_zero
 from eventlake.sources import gzip_csv
@@ -17,8 +17,6 @@ from eventlake.sources.landing import data_files
 from eventlake.storage.scratch import materialize, work_folder
 from eventlake.storage.store import Store
 
-EVENTS = "current_events"
-
 
 def upsert_events(store: Store, files: DataFrame, run_at: datetime | None = None) -> DataFrame:
     """Upsert event files into the stored current events; give each changed id and its ``action``.

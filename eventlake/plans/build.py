@@ -12,6 +12,7 @@ from eventlake.datasets import DATASETS, DETAILS, FATALITIES, Dataset
 from eventlake.models.base import Load, write_base
 from eventlake.models.staging import define_view, stage
 from eventlake.operators.totals import literal_rows
+from eventlake.plans.marts import write_marts
 from eventlake.plans.warehouse import VIEWS, Models, Warehouse
 from eventlake.quality.expectations import not_null
 from eventlake.sources import landing
@@ -54,16 +55,18 @@ def build(
     landing_folder: str,
     warehouse_location: str,
     with_tests: bool = True,
+    with_marts: bool = False,
     patterns: Mapping[str, str] | None = None,
     run_at: datetime | None = None,
 ) -> Build:
-    """Build all models. ``patterns`` may say, per dataset name, where else its files lie.
+    """Build all models afresh. ``patterns`` may say, per dataset name, where else its files lie.
 
     A dataset without a readable file is an error and what depends on it is skipped; the others
     are still built. Anything but full success leaves the published side as it was.
     """
     warehouse = Warehouse(spark, warehouse_location)
     draft = warehouse.build_store.begin()
+    draft.tables.clear()
     default_patterns = {name: landing.data_pattern(landing_folder, name) for name in DATASETS}
     loads = _load_all(draft, {**default_patterns, **(patterns or {})}, run_at or datetime.now())
     rows = {dataset: load.records for dataset, load in loads.items() if load.readable_files}
@@ -83,6 +86,11 @@ def build(
         steps += run_tests(Models(built))
 
     succeeded = all(step.status == "ok" for step in steps)
+    if succeeded and with_marts:
+        draft = built.begin()
+        marts = write_marts(draft)
+        built = draft.commit()
+        steps += [Step(name, "table", built.read(name).count(), "ok") for name in marts]
     if succeeded:
         warehouse.publish(built)
     return Build(built, loads, steps, succeeded)

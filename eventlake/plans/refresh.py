@@ -75,6 +75,7 @@ def refresh(
     pages: DataFrame | None = None,
     server: Server | None = None,
     with_tests: bool = True,
+    with_marts: bool = False,
     run_at: datetime | None = None,
 ) -> Refresh:
     """Run all stages. The directory pages are fetched from the server unless they are given."""
@@ -84,7 +85,7 @@ def refresh(
     return Refresh(
         discover(catalog, pages, manifest_location, run_at),
         pull(spark, manifest_location, landing_folder, server, run_at),
-        build(spark, landing_folder, warehouse_location, with_tests, run_at=run_at),
+        build(spark, landing_folder, warehouse_location, with_tests, with_marts, run_at=run_at),
     )
 
 

@@ -10,6 +10,7 @@ from eventlake.datasets import DETAILS, FATALITIES, LOCATIONS, RECORD_KEY, Datas
 from eventlake.models.events import event_records, read_events
 from eventlake.models.fatalities import read_fatalities
 from eventlake.models.staging import staged
+from eventlake.operators.evaluation import evaluated_once
 from eventlake.operators.lookup import without_match
 from eventlake.sources.archive import read_raw
 
@@ -61,11 +62,8 @@ def time_contradictions(base: DataFrame) -> DataFrame:
         "end_differs": _differs_from_fields("end"),
         "ends_before_begin": (F.col("end_at") < F.col("begin_at")).eqNullSafe(True),
     }
-    # A generator that yields nothing for sound records: a filter would be pushed below the
-    # staging, and parse the times again for every comparison.
-    flagged = F.array(F.struct(*(flag.alias(name) for name, flag in flags.items())))
-    records = event_records(base, [*shown, *fields])
-    return records.select(*shown, F.inline(F.when(F.greatest(*flags.values()), flagged))).distinct()
+    judged = event_records(base, [*shown, *fields]).withColumns(flags).drop(*fields)
+    return evaluated_once(judged).where(F.greatest(*flags)).distinct()
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import markup
 from eventlake.functions.timestamps import parse_listing_time
+from eventlake.operators.evaluation import evaluated_once
 from eventlake.sources.archive import read_table
 from eventlake.sources.catalog import directory_sources
 
@@ -30,19 +31,19 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
     link, time, size = (F.get("cells", position) for position in range(3))
     encoded = F.array(markup.first_href(link), markup.strip_tags(time), markup.strip_tags(size))
-    # Filters cannot move below a generator, so later ones do not parse the row a second time.
-    decoded = cells.withColumn("texts", F.explode(F.array(F.transform(encoded, markup.decode_entities))))
+    found = cells.select("fetch_id", "url", F.size("cells").alias("cells"), encoded.alias("texts"))
+    decoded = evaluated_once(found).withColumn("texts", F.transform("texts", markup.decode_entities))
 
     href, time, size = (F.col("texts")[position] for position in range(3))
     modified = parse_listing_time(markup.strip_white_space(time))
     size = markup.strip_white_space(size)
     size_bytes = F.when(size.rlike(r"^\d++\z"), size.try_cast("bigint"))
     flaw = (
-        F.when(F.size("cells") < MIN_CELLS, "few_cells")
+        F.when(F.col("cells") < MIN_CELLS, "few_cells")
         .when(href == "", "no_link")
         .when(modified.isNull(), "bad_time")
     )
-    return decoded.select(
+    rows = decoded.select(
         "fetch_id",
         F.col("url").alias("page_url"),
         href.alias("file_name"),
@@ -50,6 +51,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.coalesce(size_bytes, F.lit(0)).alias("size_bytes"),
         flaw.alias("flaw"),
     )
+    return evaluated_once(rows)
 
 
 def sightings(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small files on the cluster's storage, reached with the session's own Hadoop settings."""
 
+import posixpath
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,16 +32,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_once(spark: SparkSession, path: str, text: str) -> None:
-    """Make a file appear whole; raise ``FileExistsError`` if there is one already."""
-    file_system, target = _resolve(spark, path)
-    _, unfinished = _resolve(spark, f"{path}.{uuid4().hex}.tmp")
-    stream = file_system.create(unfinished, False)
+    """Make a file appear whole, in a folder of its own; ``FileExistsError`` if that is taken.
+
+    The folder is renamed into place, not the file, as renaming a file may replace a rival's. A
+    folder that comes second instead stays where it was or ends up inside the first.
+    """
+    folder, name = posixpath.split(path)
+    unfinished = f"{folder}.{uuid4().hex}.tmp"
+    file_system, written = _resolve(spark, f"{unfinished}/{name}")
+    stream = file_system.create(written, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(unfinished, target):
-        file_system.delete(unfinished, False)
+    moved = file_system.rename(written.getParent(), _resolve(spark, folder)[1])
+    if not moved or exists(spark, f"{folder}/{posixpath.basename(unfinished)}"):
         raise FileExistsError(path)
 
 

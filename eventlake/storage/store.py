@@ -146,7 +146,7 @@ class Store:
         return draft.commit().read(name)
 
     def commit_path(self, version: int) -> str:
-        return f"{self.root}/commits/{version:010d}.json"
+        return f"{self.root}/commits/{version:010d}/tables.json"
 
     def _latest_version(self) -> int:
         # Versions have no gaps, so a search finds the last one without listing them all.

@@ -19,8 +19,8 @@ LOADED_AT = datetime(2024, 1, 12, 2)
 
 
 def arrow_table(rows: Iterable[dict | Sequence], schema: str) -> pa.Table:
-    """Rows are tuples, or dicts in which missing columns are null."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    """Rows are tuples, or dicts in which missing columns are null. The schema may be a table's name."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     named = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row)) for row in rows]
     assert not {name for row in named for name in row} - set(arrow_schema.names)
     return pa.Table.from_pylist(named, arrow_schema)
