@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventlake.models.events import read_events
 from eventlake.operators.lookup import lookup, without_match
 from eventlake.operators.ranking import commonest
-from eventlake.operators.totals import sums
+from eventlake.operators.totals import sum_or_zero, sums
 from eventlake.storage.scratch import checkpoint, checkpoint_and_measure
 
 # Shared episodes make a match only if they are this many, and most of the zone's.
@@ -28,9 +28,7 @@ def match_zones(events: DataFrame) -> DataFrame:
     splits the zone's events evenly among its counties.
     """
     reports = checkpoint(
-        events.withColumn("kind", F.upper(F.regexp_extract("cz_type", r"\w+", 0)))
-        .where(F.col("kind").isin("C", "Z"))
-        .dropna(subset=["state_fips", "cz_fips"])
+        _on_land(events)
         .groupBy("state_fips", "kind", "cz_fips", _plain(F.col("cz_name")).alias("name"), "episode_id")
         .agg(F.count("*").alias("events"))
     )
@@ -63,12 +61,49 @@ def match_zones(events: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_county(events: DataFrame) -> DataFrame:
+    """Events, deaths and damage per county, including its share of those of its zones.
+
+    Zones without a county stay in their state's row with a null county, so the totals are whole.
+    """
+    amounts = ("events", "deaths", "damage")
+    events = checkpoint(_on_land(events))
+    areas = events.groupBy("state_fips", "kind", "cz_fips").agg(
+        F.count("*").alias("events"), *sums("deaths", "damage")
+    )
+    shares = match_zones(events).select(
+        "state_fips", F.lit("Z").alias("kind"), F.col("zone_fips").alias("cz_fips"), "county_fips", "weight"
+    )
+    is_zone, weight = F.col("kind") == "Z", F.coalesce("weight", F.lit(1.0))
+    county = F.when(is_zone, F.col("county_fips")).otherwise(F.col("cz_fips"))
+    return (
+        areas.join(shares, ["state_fips", "kind", "cz_fips"], "left")
+        .groupBy("state_fips", county.alias("county_fips"))
+        .agg(
+            *(F.sum(F.col(name) * weight).alias(name) for name in amounts),
+            sum_or_zero(F.when(is_zone, F.col("events") * weight)).alias("zone_events"),
+        )
+    )
+
+
+def county_totals_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A county map that also shows heat, snow and other weather that is reported by zone."""
+    columns = ("state_fips", "cz_type", "cz_fips", "cz_name", "episode_id", "deaths", "damage")
+    return totals_by_county(read_events(spark, data_dir, *columns))
+
+
 def county_zone_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counties of each forecast zone, so that zone events can be drawn on a county map."""
     columns = ("state_fips", "cz_type", "cz_fips", "cz_name", "episode_id")
     return match_zones(read_events(spark, data_dir, *columns))
 
 
+def _on_land(events: DataFrame) -> DataFrame:
+    """The events of a known county (``kind`` C) or zone (Z)."""
+    kinds = events.withColumn("kind", F.upper(F.regexp_extract("cz_type", r"\w+", 0)))
+    return kinds.where(F.col("kind").isin("C", "Z")).dropna(subset=["state_fips", "cz_fips"])
+
+
 def _plain(name: Column) -> Column:
     """Upper-case words with single spaces, without those that only say what kind of area it is."""
     words = F.regexp_extract_all(F.upper(name), F.lit(r"[\p{L}\p{N}]++"), 0)

@@ -18,7 +18,7 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     north = F.sin(F.radians(lat2 - lat1) / 2)
     east = F.sin(F.radians(lon2 - lon1) / 2)
     haversine = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east * east
-    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
+    return arc_km(2 * EARTH_RADIUS_KM * F.sqrt(haversine))
 
 
 def to_cartesian(lat: Column, lon: Column) -> dict[str, Column]:
@@ -31,6 +31,11 @@ def to_cartesian(lat: Column, lon: Column) -> dict[str, Column]:
     }
 
 
-def chord_km(arc_km: float) -> float:
-    """The straight-line distance between two points that are ``arc_km`` apart on the surface."""
-    return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+def chord_km(km: float) -> float:
+    """The straight-line distance between two points that are ``km`` apart on the surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+
+
+def arc_km(chord: Column) -> Column:
+    """The great-circle distance between two points that are ``chord`` km apart in a straight line."""
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(chord / (2 * EARTH_RADIUS_KM)), F.lit(math.pi / 2))

@@ -5,6 +5,7 @@ time that daylight saving skips somewhere stays as it was written.
 """
 
 from datetime import datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,26 +21,35 @@ FIRST_MISREAD_YEAR = 2050
 # Hours from UTC of the zone names that reports give without a number.
 ZONE_OFFSETS = {"EST": -5, "CST": -6, "MST": -7, "PST": -8}
 
-_CLOCK = r"\s++\d\d?:\d\d?:[0-5]?\d"
+_CLOCK = r"\d\d?:\d\d?:\d\d?"
 
 
 def parse_event_time(text: Column) -> Column:
-    """Read ``07-JUN-57 16:20:00``; null for other layouts and impossible times."""
-    day, month_name, year, *clock = _parts(text, rf"\d\d?-(?i:{'|'.join(MONTHS)})-\d\d?{_CLOCK}", 6)
-    month = F.find_in_set(_ascii_upper(month_name), F.lit(",".join(MONTHS)))
-    full_year = 1900 + CENTURY_PIVOT + F.pmod(year.cast("int") - CENTURY_PIVOT, F.lit(100))
-    return _make_timestamp(full_year, month, day, *clock)
+    """Read ``07-JUN-57 16:20:00``; null for other layouts and impossible times.
+
+    Nearly all texts are written just so and are cut up by position. Only the others (padded, with
+    single digits, in lower case) pay for being rewritten first.
+    """
+    tidied = _in_layout(text, r"\d\d?-[A-Za-z]{3}-\d\d?", _CLOCK)
+    rewritten = F.translate(F.regexp_replace(tidied, r"\b\d\b", "0$0"), ascii_lowercase, ascii_uppercase)
+    exact = F.when(text.rlike(r"^\d\d-[A-Z]{3}-\d\d \d\d:\d\d:\d\d\z"), text).otherwise(rewritten)
+
+    day, month_name, year, clock = (F.substring(exact, *part) for part in ((1, 2), (4, 3), (8, 2), (10, 9)))
+    century = F.when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
+    month = F.find_in_set(month_name, F.lit(",".join(MONTHS))).cast("string")
+    return F.concat(century, year, F.lit("-"), month, F.lit("-"), day, clock).try_cast("timestamp_ntz")
 
 
 def parse_fatality_time(text: Column) -> Column:
     """Read ``03/14/1962 09:05:00``, month first. The year stands as written; there is no year 0."""
-    month, day, year, *clock = _parts(text, rf"\d\d?/\d\d?/(?!0+\s)\d{{1,4}}{_CLOCK}", 6)
-    return _make_timestamp(year, month, day, *clock)
+    tidied = _in_layout(text, r"\d\d?/\d\d?/(?!0+\s)\d{1,4}", _CLOCK)
+    year_first = F.regexp_replace(tidied, r"^(\d+)/(\d+)/(\d+)", "000$3-$1-$2")
+    return F.regexp_replace(year_first, r"^0*(?=\d{4}-)", "").try_cast("timestamp_ntz")
 
 
 def parse_listing_time(text: Column) -> Column:
     """Read ``2024-01-10 05:50``, as directory pages show it."""
-    return _make_timestamp(*_parts(text, r"(?!0000)\d{4}-\d\d?-\d\d?\s++\d\d?:\d\d?", 5), F.lit(0))
+    return _in_layout(text, r"(?!0000)\d{4}-\d\d?-\d\d?", r"\d\d?:\d\d?").try_cast("timestamp_ntz")
 
 
 def century_misread(moment: Column, yearmonth: Column) -> Column:
@@ -89,17 +99,7 @@ def decade_of(moment: Column) -> Column:
     return (F.year(moment) / 10).cast("int") * 10
 
 
-def _parts(text: Column, layout: str, count: int) -> list[Column]:
-    """The numbers and names in a padded text of the given layout; nulls for any other text."""
-    matched = F.regexp_extract(text, rf"^\p{{Zs}}*+\s*+({layout})\s*+\p{{Zs}}*+\z", 1)
-    parts = F.regexp_extract_all(matched, F.lit(r"\w++"), 0)
-    return [F.get(parts, position) for position in range(count)]
-
-
-def _ascii_upper(text: Column) -> Column:
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    return F.translate(text, letters, letters.upper())
-
-
-def _make_timestamp(*parts: Column) -> Column:
-    return F.try_make_timestamp_ntz(*(part.cast("int") for part in parts))
+def _in_layout(text: Column, date: str, clock: str) -> Column:
+    """Date and clock with one space between and no padding; null if the text is anything else."""
+    layout = rf"^\p{{Zs}}*+\s*+({date})\s++({clock})\s*+\p{{Zs}}*+\z"
+    return F.when(text.rlike(layout), F.regexp_replace(text, layout, "$1 $2"))

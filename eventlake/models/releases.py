@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from eventlake.datasets import DETAILS, RECORD_KEY
 from eventlake.functions.file_names import series_of
-from eventlake.models.events import event_records
+from eventlake.models.events import current, event_records
+from eventlake.operators.lookup import lookup
 from eventlake.operators.ranking import last_per_key
 from eventlake.operators.totals import sum_or_zero, sums
 from eventlake.sources.archive import read_raw
@@ -68,6 +69,25 @@ def compare_releases(base: DataFrame) -> DataFrame:
     )
 
 
+def withdrawals(base: DataFrame) -> DataFrame:
+    """The current events that the newest loaded release of their batch no longer holds."""
+    series = series_of(F.col("source_file")).alias("series")
+    files = base.select("source_file").distinct()
+    newest = files.groupBy(series).agg(F.max("source_file").alias("newest_file"))
+    shown = ("state", "year", "event_type", "deaths", "damage")
+    events = current(base, ["source_file", *shown]).select("*", series)
+    return (
+        lookup(events, newest, ["series"], "inner")
+        .where(F.col("source_file") < F.col("newest_file"))
+        .select("event_id", "source_file", "newest_file", *shown)
+    )
+
+
+def withdrawn_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that the publisher has withdrawn, but that totals still count by their last record."""
+    return withdrawals(read_raw(spark, data_dir, DETAILS))
+
+
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded event file, what changed since the previous release of its batch."""
     return compare_releases(read_raw(spark, data_dir, DETAILS))

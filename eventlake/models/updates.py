@@ -10,6 +10,7 @@ from eventlake.functions.timestamps import local_time
 from eventlake.models.base import base_properties, base_rows
 from eventlake.models.events import EVENTS, current
 from eventlake.models.staging import staged
+from eventlake.operators.lookup import with_match
 from eventlake.operators.totals import sum_or_zero
 from eventlake.sources import gzip_csv
 from eventlake.sources.archive import AS_OF, read_raw, read_table
@@ -27,7 +28,8 @@ def upsert_events(store: Store, files: DataFrame, run_at: datetime | None = None
     draft = store.begin()
     scanned = gzip_csv.scan(files, list(DETAILS.columns))
     updates = materialize(current(base_rows(scanned, local_time(run_at or datetime.now()))))
-    stored = (draft.read(EVENTS) if EVENTS in draft else updates.limit(0)).select(
+    table = draft.read(EVENTS) if EVENTS in draft else updates.limit(0)
+    stored = with_match(table, updates, ["event_id"]).select(
         "event_id",
         F.col("source_file").alias("stored_file"),
         F.col("etl_inserted_at").alias("stored_at"),

@@ -2,20 +2,25 @@
 
 The sites of a level-0 cell are all neighbours, so the cells are the nodes of the graph, and two
 cells need only *one* pair of neighbours to be linked. Their samples often are such a pair, and
-their bounds often rule one out. Otherwise small cells are compared site by site, and crowded ones
-are split until one of the three applies.
+their bounds often rule one out. Otherwise small cells are compared site by site. Crowded cells
+have mostly been connected by way of others by then; the rest are split until that is decided.
 """
 
-from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.geo import to_cartesian
 from eventlake.operators.components import connected_components
-from eventlake.operators.grid import DEEPEST_LEVEL, Grid, km_between, least_chord
-from eventlake.operators.lookup import lookup, without_match
+from eventlake.operators.grid import (
+    DEEPEST_LEVEL,
+    SITE,
+    Grid,
+    least_squared_chord,
+    located,
+    squared_chord,
+)
+from eventlake.operators.lookup import lookup
 from eventlake.storage.scratch import checkpoint, checkpoint_and_measure
 
 # Two cells are compared site by site if that takes no more comparisons than this.
@@ -30,48 +35,48 @@ def cluster_points(
     Points are neighbours if they are at most ``km`` and at most ``seconds`` apart.
     """
     grid = Grid(km, seconds)
-    points = checkpoint(points)
-    sites = checkpoint(grid.sites(points, F.min("id").alias("node"), F.count("*").alias("points")))
-    boxes = checkpoint(grid.boxes(sites, 0, F.min("node").alias("node"), F.sum("points").alias("points")))
+    points = checkpoint(located(points).select("id", *SITE))
+    boxes = checkpoint(grid.boxes(points, 0, F.min("id").alias("node")))
+    components = _connect_cells(grid, points.select(*SITE).distinct(), boxes, direct_comparisons)
 
-    components = connected_components(_linked_cells(grid, sites, boxes, direct_comparisons))
     cells = (
-        boxes.select("box.cell", "box.node", "box.points")
+        boxes.select("box.cell", "box.node", "box.sites")
         .join(components, "node", "left")
-        .select("cell", "points", F.coalesce("component", "node").alias("cluster_id"))
+        .select("cell", "sites", F.coalesce("component", "node").alias("cluster_id"))
     )
-    sizes = cells.groupBy("cluster_id").agg(F.sum("points").alias("cluster_size"))
-    placed = points.withColumns(to_cartesian(F.col("lat"), F.col("lon"))).withColumn("cell", grid.cell(0))
-    clustered = lookup(placed, lookup(cells, sizes, ["cluster_id"]), ["cell"])
+    sizes = cells.groupBy("cluster_id").agg(F.sum("sites").alias("cluster_size"))
+    clustered = lookup(points.withColumn("cell", grid.cell(0)), lookup(cells, sizes, ["cluster_id"]), ["cell"])
     return clustered.select("id", "cluster_id", "cluster_size")
 
 
-def _linked_cells(grid: Grid, sites: DataFrame, boxes: DataFrame, direct_comparisons: int) -> DataFrame:
-    """Edges ``(a, b)`` between the nodes of all level-0 cells that hold a pair of neighbours."""
+def _connect_cells(grid: Grid, sites: DataFrame, boxes: DataFrame, direct_comparisons: int) -> DataFrame:
+    """The ``component`` of the ``node`` of every level-0 cell that is linked to another."""
     a, b = F.col("a"), F.col("b")
-    neighbours = (F.abs(a["t"] - b["t"]) <= grid.seconds) & (km_between(a, b) <= grid.km)
-    within_reach = _within_reach(grid, a, b)
-    pairs = grid.pair_up(boxes, boxes).where((a["cell"] > b["cell"]) & within_reach)
-    pairs = pairs.withColumn("link", F.struct(a["node"].alias("a"), b["node"].alias("b")))
+    neighbours = (F.abs(a["t"] - b["t"]) <= grid.seconds) & grid.reaches(squared_chord(a, b))
+    pause = F.greatest(a["lo"]["t"] - b["hi"]["t"], b["lo"]["t"] - a["hi"]["t"])
+    within_reach = (pause <= grid.seconds) & grid.reaches(least_squared_chord(a["lo"], a["hi"], b))
 
-    links = []
+    ends = {"node_a": a["node"], "node_b": b["node"]}
+    pairs = grid.pair_up(boxes.toDF("a"), a["lo"], a["hi"], boxes)
+    pairs = pairs.where((a["cell"] > b["cell"]) & within_reach).withColumns(ends)
+    components = None
     for level in count():
         small = (a["sites"] <= direct_comparisons / b["sites"]) | (level == DEEPEST_LEVEL)
         pairs, seen = checkpoint_and_measure(
             pairs.withColumn("next", F.when(neighbours, "link").when(small, "compare").otherwise("split")),
             crowded=F.count_if(F.col("next") == "split"),
         )
-        linked, compared, crowded = (
-            pairs.where(F.col("next") == step) for step in ("link", "compare", "split")
-        )
+        linked, compared, crowded = (pairs.where(F.col("next") == step) for step in ("link", "compare", "split"))
         for side in "ab":
             compared = grid.with_sites(compared, side, sites, level)
-        found = linked.select("link").union(compared.where(neighbours).select("link")).distinct()
+        edges = linked.select(*ends).union(compared.where(neighbours).select(*ends)).distinct()
+        components = connected_components((edges.union(components) if level else edges).toDF("a", "b"))
         if not seen["crowded"]:
-            return reduce(DataFrame.union, links, found).select("link.*")
+            return components
 
-        links.append(checkpoint(found))
-        pairs = without_match(crowded, links[-1], ["link"])
+        pairs, seen = checkpoint_and_measure(_still_apart(crowded, components), pairs=F.count("*"))
+        if not seen["pairs"]:
+            return components
         cells = pairs.select(F.explode(F.array(a["cell"], b["cell"])).alias("cell"))
         sites = grid.sites_in(sites, level, cells)
         children = grid.boxes(sites, level + 1)
@@ -79,6 +84,8 @@ def _linked_cells(grid: Grid, sites: DataFrame, boxes: DataFrame, direct_compari
             pairs = grid.with_children(pairs, side, children).where(within_reach)
 
 
-def _within_reach(grid: Grid, a: Column, b: Column) -> Column:
-    pause = F.greatest(a["t_lo"] - b["t_hi"], b["t_lo"] - a["t_hi"])
-    return (pause <= grid.seconds) & (least_chord(a, b) <= grid.chord)
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    for end in ("node_a", "node_b"):
+        pairs = lookup(pairs, components.toDF(end, "component"), [end])
+        pairs = pairs.withColumn(end, F.coalesce("component", end)).drop("component")
+    return pairs.where(F.col("node_a") != F.col("node_b"))

@@ -17,6 +17,6 @@ def compiled_apart(value: Column) -> Column:
     """Have Spark generate a method of its own for the value, as it does for repeated expressions.
 
     Otherwise a wide projection becomes one method of over 8,000 bytes, which the JVM only ever
-    interprets. Staging all columns of an event takes nearly twice as long that way.
+    interprets. Staging all columns of an event takes up to half as long again that way.
     """
     return F.greatest(value, value)

@@ -1,8 +1,10 @@
 """Nested cells over space and time, for finding what lies near what without trying all pairs.
 
-A *site* is a distinct ``lat``, ``lon`` and ``t`` (seconds). At level 0 a cell is so small that all
-its sites are within reach of each other, and every further level halves its sides. A *box* is a
-struct that sums up one cell: its number of sites, their bounds, and one of them as a sample.
+A *site* is a distinct time ``t`` (seconds) and place ``x, y, z`` (kilometres from the Earth's
+centre). The straight line between two places grows with their great-circle distance, so no
+trigonometry is needed to compare them. At level 0 a cell is so small that all its sites are within
+reach of each other, and every further level halves its sides. A *box* is a struct that sums up one
+cell: the number of its ``sites``, their bounds ``lo`` and ``hi``, and one of them as a sample.
 """
 
 import math
@@ -11,20 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.geo import chord_km, distance_km, to_cartesian
+from eventlake.functions.geo import chord_km, to_cartesian
 from eventlake.operators.lookup import lookup, with_match
 from eventlake.storage.scratch import checkpoint
 
-SITE = ("lat", "lon", "t")
+SPACE = ("x", "y", "z")
+SITE = ("t", *SPACE)
 
 # Cells of this level are under a millimetre wide; their sites are compared however many they are.
 DEEPEST_LEVEL = 24
 
-# Bounds decide only by more than this margin. Closer calls go to the great-circle distance.
-MARGIN_KM = 1e-6
-
-_SPACE = ("x", "y", "z")
-_AXES = ("t", *_SPACE)
+# Keeps rounding from putting two sites out of reach into one cell, or two in reach out of sight.
+_MARGIN_KM = 1e-6
 
 # Boxes meet in blocks of this many level-0 cells per side, so a block holds a bounded number.
 _CELLS_PER_BLOCK = 8
@@ -37,56 +37,45 @@ class Grid:
     km: float
     seconds: int
 
-    @property
-    def chord(self) -> float:
-        return chord_km(self.km)
-
-    def sites(self, points: DataFrame, *totals: Column) -> DataFrame:
-        """Collapse the points of each site into the given aggregates, and add ``x, y, z``."""
-        sites = points.groupBy(*SITE).agg(*totals)
-        return sites.withColumns(to_cartesian(F.col("lat"), F.col("lon")))
+    def reaches(self, squared_chord: Column) -> Column:
+        return squared_chord <= chord_km(self.km) ** 2
 
     def cell(self, level: int) -> Column:
-        steps = (F.floor(F.col(axis) / self._side(axis) * 2**level).alias(axis) for axis in _AXES)
-        return F.struct(*steps)
+        return F.struct(*(F.floor(F.col(axis) / self._side(axis) * 2**level).alias(axis) for axis in SITE))
 
     def boxes(self, sites: DataFrame, level: int, *totals: Column) -> DataFrame:
-        """One ``box`` per occupied cell, with further aggregates, beside its ``parent`` cell."""
-        bounds = [
-            bound(axis).alias(f"{axis}_{end}") for axis in _AXES for bound, end in ((F.min, "lo"), (F.max, "hi"))
-        ]
-        cells = sites.groupBy(self.cell(level).alias("cell"), self.cell(level - 1).alias("parent")).agg(
-            F.count("*").alias("sites"), *bounds, *(F.first(name).alias(name) for name in SITE), *totals
+        """One ``box`` per occupied cell, holding the given aggregates too."""
+        numbers = [self.cell(level)[axis].alias(f"cell_{axis}") for axis in SITE]
+        cells = sites.groupBy(*numbers).agg(
+            F.count("*").alias("sites"),
+            F.struct(*(F.min(axis).alias(axis) for axis in SITE)).alias("lo"),
+            F.struct(*(F.max(axis).alias(axis) for axis in SITE)).alias("hi"),
+            *(F.first(axis).alias(axis) for axis in SITE),
+            *totals,
         )
-        return cells.select("parent", F.struct(*cells.drop("parent").columns).alias("box"))
-
-    def box_of_site(self) -> Column:
-        """A single site in the shape of a box."""
-        bounds = (F.col(axis).alias(f"{axis}_{end}") for axis in _AXES for end in ("lo", "hi"))
-        return F.struct(*SITE, *bounds)
-
-    def pair_up(self, later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Each box ``a`` of ``later`` with the level-0 boxes ``b`` around it and not after it."""
-        homes = F.struct(*(F.floor(F.col(f"box.cell.{axis}") / _CELLS_PER_BLOCK).alias(axis) for axis in _AXES))
-        visitors = later.select(F.col("box").alias("a"))
-        for axis in _AXES:
-            back, ahead = (self.seconds, 0) if axis == "t" else (self.chord + MARGIN_KM,) * 2
+        cell = F.struct(*(F.col(f"cell_{axis}").alias(axis) for axis in SITE)).alias("cell")
+        return cells.select(F.struct(cell, *cells.columns[len(SITE) :]).alias("box"))
+
+    def pair_up(self, later: DataFrame, lo: Column, hi: Column, boxes: DataFrame) -> DataFrame:
+        """Join rows with the given bounds to the level-0 boxes ``b`` around them and not after them."""
+        for axis in SITE:
+            back, ahead = (self.seconds, 0) if axis == "t" else (chord_km(self.km) + _MARGIN_KM,) * 2
             first, last = (
                 F.floor(F.floor(edge / self._side(axis)) / _CELLS_PER_BLOCK)
-                for edge in (F.col(f"a.{axis}_lo") - back, F.col(f"a.{axis}_hi") + ahead)
+                for edge in (lo[axis] - back, hi[axis] + ahead)
             )
-            visitors = visitors.withColumn(axis, F.explode(F.sequence(first, last)))
-        residents = earlier.select(homes.alias("block"), F.col("box").alias("b"))
-        return visitors.select("a", F.struct(*_AXES).alias("block")).join(residents, "block").drop("block")
+            later = later.withColumn(axis, F.explode(F.sequence(first, last)))
+        homes = (F.floor(F.col("box.cell")[axis] / _CELLS_PER_BLOCK).alias(axis) for axis in SITE)
+        return lookup(later, boxes.select(*homes, F.col("box").alias("b")), SITE, "inner").drop(*SITE)
 
     def with_sites(self, pairs: DataFrame, side: str, sites: DataFrame, level: int) -> DataFrame:
         """Replace the box in column ``side`` with each of its sites."""
-        members = sites.select(self.cell(level).alias("cell"), F.struct("*").alias(side))
-        return _expand(pairs, side, members)
+        return _expand(pairs, side, sites.select(self.cell(level), F.struct("*")))
 
     def with_children(self, pairs: DataFrame, side: str, boxes: DataFrame) -> DataFrame:
         """Replace the box in column ``side`` with each box of the next level inside it."""
-        return _expand(pairs, side, boxes.toDF("cell", side))
+        parent = F.struct(*(F.shiftright(F.col("box.cell")[axis], 1).alias(axis) for axis in SITE))
+        return _expand(pairs, side, boxes.select(parent, "box"))
 
     def sites_in(self, sites: DataFrame, level: int, cells: DataFrame) -> DataFrame:
         """The sites of the listed cells, so that deeper levels do not read all the others."""
@@ -94,26 +83,38 @@ class Grid:
         return checkpoint(with_match(placed, cells.distinct(), ["cell"]).drop("cell"))
 
     def _side(self, axis: str) -> float:
-        return self.seconds if axis == "t" else (self.chord - MARGIN_KM) / math.sqrt(3)
+        return self.seconds if axis == "t" else (chord_km(self.km) - _MARGIN_KM) / math.sqrt(3)
+
+
+def located(points: DataFrame) -> DataFrame:
+    """Add ``x, y, z`` to rows with ``lat`` and ``lon``."""
+    return points.withColumns(to_cartesian(F.col("lat"), F.col("lon")))
+
+
+def squared_chord(a: Column, b: Column) -> Column:
+    """The squared straight-line distance of two sites, or of the samples of two boxes."""
+    return _squared_length(a[axis] - b[axis] for axis in SPACE)
 
 
-def km_between(a: Column, b: Column) -> Column:
-    """The great-circle distance of two sites, or of the samples of two boxes."""
-    return distance_km(a["lat"], a["lon"], b["lat"], b["lon"])
+def least_squared_chord(a_lo: Column, a_hi: Column, b: Column) -> Column:
+    """No site within the bounds is closer than this to any site of box ``b``."""
+    return _squared_length(
+        F.greatest(a_lo[axis] - b["hi"][axis], b["lo"][axis] - a_hi[axis], F.lit(0)) for axis in SPACE
+    )
 
 
-def least_chord(a: Column, b: Column) -> Column:
-    """No two sites of the boxes are closer than this in a straight line."""
-    gaps = (F.greatest(a[f"{x}_lo"] - b[f"{x}_hi"], b[f"{x}_lo"] - a[f"{x}_hi"], F.lit(0)) for x in _SPACE)
-    return F.sqrt(sum(gap * gap for gap in gaps)) - MARGIN_KM
+def greatest_squared_chord(site: Column, b: Column) -> Column:
+    """No site of box ``b`` is further than this from the site."""
+    return _squared_length(
+        F.greatest(site[axis] - b["lo"][axis], b["hi"][axis] - site[axis]) for axis in SPACE
+    )
 
 
-def greatest_chord(a: Column, b: Column) -> Column:
-    """No two sites of the boxes are further apart than this in a straight line."""
-    spans = (F.greatest(a[f"{x}_hi"] - b[f"{x}_lo"], b[f"{x}_hi"] - a[f"{x}_lo"]) for x in _SPACE)
-    return F.sqrt(sum(span * span for span in spans)) + MARGIN_KM
+def _squared_length(steps) -> Column:
+    x, y, z = (step * step for step in steps)
+    return x + y + z
 
 
 def _expand(pairs: DataFrame, side: str, members: DataFrame) -> DataFrame:
     keyed = pairs.withColumn("cell", F.col(side)["cell"]).drop(side)
-    return lookup(keyed, members, ["cell"], "inner").drop("cell")
+    return lookup(keyed, members.toDF("cell", side), ["cell"], "inner").drop("cell")

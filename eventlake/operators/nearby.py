@@ -11,20 +11,22 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.geo import EARTH_RADIUS_KM
+from eventlake.functions.geo import arc_km
 from eventlake.operators.grid import (
     DEEPEST_LEVEL,
     SITE,
+    SPACE,
     Grid,
-    greatest_chord,
-    km_between,
-    least_chord,
+    greatest_squared_chord,
+    least_squared_chord,
+    located,
+    squared_chord,
 )
 from eventlake.operators.lookup import lookup
 from eventlake.storage.scratch import checkpoint, checkpoint_and_measure
 
-# A cell with no more sites than this is compared with a probe site by site.
-DIRECT_SITES = 256
+# Comparing a probe with this many sites costs about as much as splitting their cell once more.
+DIRECT_SITES = 1024
 
 
 def summarize_preceding(
@@ -33,26 +35,25 @@ def summarize_preceding(
     """Sum up the reports at most ``km`` away from each probe and 0 to ``seconds`` before it.
 
     Both sides have ``lat, lon, t``, and reports a ``value``. The probes come back with the number
-    of such ``reports``, their ``nearest_km``, their ``earliest`` time and their greatest ``value``.
+    of such ``reports``, their greatest ``value``, their ``nearest_km`` and their ``earliest`` time.
     """
     grid = Grid(km, seconds)
     totals = (F.sum("reports").alias("reports"), F.max("value").alias("value"))
-    sites = checkpoint(grid.sites(reports.withColumn("reports", F.lit(1)), *totals))
-    probe_boxes = grid.sites(probes, F.count("*")).select(grid.box_of_site().alias("box"))
+    probes = checkpoint(located(probes))
+    sites = located(reports).withColumn("reports", F.lit(1)).groupBy(*SITE).agg(*totals)
 
     a, b = F.col("a"), F.col("b")
-    in_range = (a["t"] - b["t"]).between(0, seconds) & (km_between(a, b) <= km)
-    touches = (b["t_lo"] <= a["t"]) & (b["t_hi"] >= a["t"] - seconds) & (least_chord(a, b) <= grid.chord)
-    pairs = grid.pair_up(probe_boxes, grid.boxes(sites, 0, *totals)).withColumn("counted", F.lit(False))
+    in_range = (a["t"] - b["t"]).between(0, seconds) & grid.reaches(squared_chord(a, b))
+    probe_sites = probes.select(*SITE).distinct().select(F.struct(*SITE).alias("a"))
+    pairs = grid.pair_up(probe_sites, a, a, grid.boxes(sites, 0, *totals)).withColumn("counted", F.lit(False))
 
     findings = []
     for level in count():
         small = (b["sites"] <= direct_sites) | (level == DEEPEST_LEVEL)
         pairs, seen = checkpoint_and_measure(
-            _judge_cells(grid, pairs.where(touches), in_range), crowded=F.count_if(F.col("open") & ~small)
+            _judge_cells(grid, pairs, in_range), crowded=F.count_if(F.col("open") & ~small)
         )
-        whole = pairs.where(F.col("inside") & ~F.col("counted"))
-        findings.append(_findings(whole, b["t_lo"]))
+        findings.append(_findings(pairs.where(F.col("inside") & ~F.col("counted")), b["lo"]["t"]))
 
         opened = pairs.where("open").select("a", "b", F.col("inside").alias("counted"))
         compared = grid.with_sites(opened.where(small), "b", sites, level)
@@ -66,28 +67,28 @@ def summarize_preceding(
     summaries = (
         reduce(DataFrame.unionByName, findings)
         .groupBy(*SITE)
-        .agg(*totals, F.min("km").alias("nearest_km"), F.min("earliest").alias("earliest"))
+        .agg(*totals, arc_km(F.sqrt(F.min("nearest"))).alias("nearest_km"), F.min("earliest").alias("earliest"))
     )
-    return lookup(probes, summaries, SITE).fillna(0, ["reports"])
+    return lookup(probes, summaries, SITE).drop(*SPACE).fillna(0, ["reports"])
 
 
 def _judge_cells(grid: Grid, pairs: DataFrame, sample_in_range: Column) -> DataFrame:
-    """Add whether each cell is wholly ``inside`` its probe's range, and whether to ``open`` it."""
+    """Keep the cells that touch their probe's range; add ``inside`` and whether to ``open`` them."""
     a, b = F.col("a"), F.col("b")
-    in_time = (b["t_lo"] >= a["t"] - grid.seconds) & (b["t_hi"] <= a["t"])
-    inside = in_time & (greatest_chord(a, b) <= grid.chord)
-    per_probe = Window.partitionBy(*(a[name] for name in SITE))
-    nearest_sample = F.min(F.when(sample_in_range, km_between(a, b))).over(per_probe)
-    chord_to_beat = 2 * EARTH_RADIUS_KM * F.sin(nearest_sample / (2 * EARTH_RADIUS_KM))
-    return pairs.withColumns({"inside": inside, "open": ~inside | (least_chord(a, b) <= chord_to_beat)})
+    start, end = a["t"] - grid.seconds, a["t"]
+    gap = least_squared_chord(a, a, b)
+    touches = (b["lo"]["t"] <= end) & (b["hi"]["t"] >= start) & grid.reaches(gap)
+    inside = (b["lo"]["t"] >= start) & (b["hi"]["t"] <= end) & grid.reaches(greatest_squared_chord(a, b))
+    per_probe = Window.partitionBy(*(a[axis] for axis in SITE))
+    nearest_sample = F.min(F.when(sample_in_range, squared_chord(a, b))).over(per_probe)
+    return pairs.where(touches).withColumns({"inside": inside, "open": ~inside | (gap <= nearest_sample)})
 
 
 def _findings(pairs: DataFrame, earliest: Column) -> DataFrame:
-    """What a cell or site ``b`` in range adds for probe ``a``. Only counts could be added twice."""
-    return pairs.select(
-        *(f"a.{name}" for name in SITE),
-        F.when(~F.col("counted"), F.col("b.reports")).alias("reports"),
-        "b.value",
-        km_between(F.col("a"), F.col("b")).alias("km"),
-        earliest.alias("earliest"),
+    """What the cells or sites ``b`` in range add for each probe. Only counts must not be added twice."""
+    return pairs.groupBy(*(f"a.{axis}" for axis in SITE)).agg(
+        F.sum(F.when(~F.col("counted"), F.col("b.reports"))).alias("reports"),
+        F.max("b.value").alias("value"),
+        F.min(squared_chord(F.col("a"), F.col("b"))).alias("nearest"),
+        F.min(earliest).alias("earliest"),
     )

@@ -84,8 +84,8 @@ class Draft(Snapshot):
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
-    ) -> None:
-        """Add rows in place of all stored rows with the same key, writing only the new ones.
+    ) -> DataFrame:
+        """Like ``append``, but in place of all stored rows with the same key. No old file is rewritten.
 
         ``replaced`` lists the keys to remove, where these are more than the keys of ``rows``.
         Null keys equal each other.
@@ -95,6 +95,7 @@ class Draft(Snapshot):
         self._add_part(name, rows, {"path": path, "replaces": {"key": [*key], "path": keys_path}})
         if sum("replaces" in part for part in self.tables[name]["parts"]) > MAX_UPSERTS:
             self.write(name, self.read(name), self.properties(name))
+        return self._scan(rows.schema, path)
 
     def commit(self, **notes) -> Snapshot:
         """Make all changes visible at once, together with the given notes."""

@@ -13,7 +13,7 @@ from eventlake.operators.totals import sums
 from eventlake.sources import gzip_csv
 from eventlake.sources.archive import SCHEMAS
 from eventlake.storage.files import make_folder
-from eventlake.storage.scratch import checkpoint
+from eventlake.storage.scratch import cached
 from eventlake.storage.store import Draft, Snapshot
 from eventlake.streaming.runner import start, start_updating
 
@@ -22,7 +22,10 @@ QUARANTINE = "quarantine"
 
 
 def watch_landing(spark: SparkSession, landing_folder: str, source_name: str) -> DataFrame:
-    """A stream of the source's data files. Only paths travel; tasks read the contents themselves."""
+    """A stream of the source's data files. Only paths travel; tasks read the contents themselves.
+
+    Like all of Spark's file sources, it passes over names that start with a dot or an underscore.
+    """
     folder = f"{landing_folder}/{source_name}"
     make_folder(spark, folder)
     found = (
@@ -79,9 +82,9 @@ def start_staging(
     passed = F.col("verdict") == ""
 
     def route(draft: Draft, batch: DataFrame) -> None:
-        batch = checkpoint(batch)
-        draft.append(CLEAN, stage(batch.where(passed), dataset, keep=list(LOAD_COLUMNS)))
-        draft.append(QUARANTINE, batch.where(~passed))
+        with cached(batch):
+            draft.append(CLEAN, stage(batch.where(passed), dataset, keep=list(LOAD_COLUMNS)))
+            draft.append(QUARANTINE, batch.where(~passed))
 
     return start_updating(judged, location, route, every)
 

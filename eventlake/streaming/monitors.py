@@ -25,6 +25,7 @@ def start_latest_sightings(
         .groupBy(*key)
         .agg(
             F.max(F.struct("crawled_at", "modified", "size_bytes", "url")).alias("newest"),
+            # One time per crawl that saw the file, however many rows each had.
             F.collect_set("crawled_at").alias("seen"),
         )
         .select(

@@ -13,7 +13,7 @@ from eventlake.datasets import RECORD_KEY
 from eventlake.models.events import event_records, keep_current
 from eventlake.operators.lookup import with_match
 from eventlake.operators.totals import sums
-from eventlake.storage.scratch import materialize
+from eventlake.storage.scratch import cached
 from eventlake.storage.store import Draft
 from eventlake.streaming.runner import start_updating
 
@@ -32,13 +32,21 @@ def start_region_totals(records: DataFrame, location: str, every: str | None = N
 
 
 def _apply_shares(draft: Draft, batch: DataFrame) -> None:
-    shares = materialize(keep_current(batch))
-    changes = shares.select(*_GROUP, *_AMOUNTS)
-    if SHARES in draft:
+    if SHARES not in draft:
+        draft.write(SHARES, keep_current(batch))
+        _write_totals(draft, draft.read(SHARES))
+        return
+    with (
+        cached(keep_current(batch)) as arrived,
+        cached(with_match(draft.read(SHARES), arrived, ["event_id"])) as stored,
+    ):
         # Where the stored record is still the current one, it is taken back and added again.
-        stored = materialize(with_match(draft.read(SHARES), shares, ["event_id"]))
-        shares = keep_current(shares.unionByName(stored))
-        taken_back = stored.select(*_GROUP, *((-F.col(name)).alias(name) for name in _AMOUNTS))
-        changes = shares.select(taken_back.columns).union(taken_back).union(draft.read(REGION_TOTALS))
-    draft.upsert(SHARES, shares, ["event_id"])
-    draft.write(REGION_TOTALS, changes.groupBy(*_GROUP).agg(*sums(*_AMOUNTS)).where(F.col("events") > 0))
+        shares = draft.upsert(SHARES, keep_current(arrived.unionByName(stored)), ["event_id"])
+        taken_back = stored.withColumns({name: -F.col(name) for name in _AMOUNTS})
+        changes = shares.unionByName(taken_back).select(*_GROUP, *_AMOUNTS)
+        _write_totals(draft, draft.read(REGION_TOTALS).unionByName(changes))
+
+
+def _write_totals(draft: Draft, amounts: DataFrame) -> None:
+    totals = amounts.groupBy(*_GROUP).agg(*sums(*_AMOUNTS))
+    draft.write(REGION_TOTALS, totals.where(F.col("events") > 0))

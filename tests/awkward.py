@@ -131,7 +131,7 @@ def _event(pick: Random) -> dict:
             f"{side}_day": pick.choice([str(moment.day)] * 6 + ["32", None]),
             f"{side}_time": pick.choice([str(moment.hour * 100 + moment.minute)] * 6 + ["12:30", None]),
             f"{side}_lat": pick.choice(["35", "35.0", "35.17", "35.34", "35.6", "0", "-0.25", "91", "NaN", None]),
-            f"{side}_lon": pick.choice(["-97", "-97", "-97", "-97.2", "0", "179.95", "-179.95"]),
+            f"{side}_lon": pick.choice(["-97", "-97", "-97", "-97.2", "97", "0", "179.95", "-179.95"]),
         }
     return record
 

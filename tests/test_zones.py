@@ -1,8 +1,10 @@
 """Matching zones to counties, with made-up names."""
 
-from eventlake.analytics.zones import county_zone_matching, match_zones
+from eventlake.analytics.zones import county_zone_matching, match_zones, totals_by_county
 from tests.helpers import assert_rows, frame
 
+SCHEMA = "state_fips int, cz_type string, cz_fips int, cz_name string, episode_id bigint"
+
 
 def test_zones_match_by_name_then_by_shared_episodes(spark):
     counties = {1: "ELM", 2: "St. Ash", 3: "ASH", 4: "OAK County", 5: "FIR"}
@@ -13,7 +15,7 @@ def test_zones_match_by_name_then_by_shared_episodes(spark):
     rows += [(1, kind, code, None, episode) for episode in (1, 2, 3) for kind, code in (("Z", 14), ("C", 5))]
     rows += [(1, "Z", 14, None, 4), (1, "Z", 15, None, 4), (1, "C", 1, None, 4)]
 
-    events = frame(spark, rows, "state_fips int, cz_type string, cz_fips int, cz_name string, episode_id bigint")
+    events = frame(spark, rows, SCHEMA)
     assert_rows(
         match_zones(events).select("state_fips", "zone_fips", "county_fips", "method", "confidence", "weight"),
         [
@@ -29,6 +31,14 @@ def test_zones_match_by_name_then_by_shared_episodes(spark):
     )
 
 
+def test_zone_totals_are_shared_out_and_none_is_lost(spark):
+    areas = [("C", 1, "ELM", 10), ("C", 2, "OAK", 0), ("Z", 1, "ELM AND OAK", 100), ("Z", 2, "RIDGES", 7)]
+    rows = [(1, kind, code, name, None, 1, damage) for kind, code, name, damage in areas]
+    totals = totals_by_county(frame(spark, rows, f"{SCHEMA}, deaths bigint, damage bigint"))
+    shared = [(1, 1, 1.5, 1.5, 60.0, 0.5), (1, 2, 1.5, 1.5, 50.0, 0.5)]
+    assert_rows(totals, [*shared, (1, None, 1.0, 1.0, 7.0, 1.0)])
+
+
 def test_most_zone_events_of_a_large_archive_find_a_county(spark, data_root):
     matches = county_zone_matching(spark, str(data_root / "sf0.1")).toPandas()
     events = matches.drop_duplicates(["state_fips", "zone_fips"]).zone_events.sum()
