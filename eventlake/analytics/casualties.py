@@ -32,4 +32,5 @@ def demographics(fatalities: DataFrame, events: DataFrame) -> DataFrame:
 def fatality_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current fatalities by event type, age band and sex."""
     columns = ("event_id", "fatality_type", "fatality_age", "fatality_sex", "fatality_location")
-    return demographics(read_fatalities(spark, data_dir, *columns), read_events(spark, data_dir, "event_type"))
+    fatalities = read_fatalities(spark, data_dir, *columns)
+    return demographics(fatalities, read_events(spark, data_dir, "event_type"))

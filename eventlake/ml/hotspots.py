@@ -86,9 +86,10 @@ def _regions(points: DataFrame, centres: list[Centre]) -> list[Row]:
         lambda centre: (lat - centre[0]) * (lat - centre[0]) + (lon - centre[1]) * (lon - centre[1]),
     )
     least = F.array_min("squares")
+    outlier = F.max(F.struct(least, lat, lon)).alias("outlier")
     regions = (
         points.withColumn("squares", squares)
         .groupBy((F.array_position("squares", least) - 1).alias("centre"))
-        .agg(*_weighted_means(), F.count("*").alias("points"), F.max(F.struct(least, lat, lon)).alias("outlier"))
+        .agg(*_weighted_means(), F.count("*").alias("points"), outlier)
     )
     return sorted(regions.collect())

@@ -19,10 +19,12 @@ TERMS_PER_TOPIC = 5
 MAX_WORD_SHARE = 0.45
 MIN_WORD_SHARE = 0.005
 
-# The model is updated this often, from batches that together cover the narratives at least once.
+# The model is updated this often, from batches that together are at least as large as the data.
 UPDATES = 24
 SMALLEST_BATCH = 1000
+NARRATIVES_PER_TASK = 200_000
 
+_NARRATIVE = ("episode_id", "state", "decade")
 _SCHEMA = "state string, decade int, topic int, terms string, episodes bigint, weight double, lift double"
 
 
@@ -40,11 +42,17 @@ def topic_weights(events: DataFrame, topics: int = 16, seed: int = 1) -> DataFra
         return literal_rows(events.sparkSession, [], _SCHEMA)
 
     # Inference takes far longer than the size of its input suggests, so every core gets a share.
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    documents = checkpoint(to_features.transform(narratives).drop("terms").repartition(cores, "episode_id").sortWithinPartitions("episode_id", "state", "decade"))
-    batch_share = min(1.0, max(1 / UPDATES, SMALLEST_BATCH / rows))
+    # Batches are drawn by position, so the order is fixed for the same data to give the same topics.
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, rows // NARRATIVES_PER_TASK)
+    dealt = narratives.repartition(tasks, *_NARRATIVE).sortWithinPartitions(*_NARRATIVE)
+    documents = checkpoint(to_features.transform(dealt).drop("terms"))
     model = LDA(
-        k=topics, seed=seed, maxIter=UPDATES, subsamplingRate=batch_share, learningOffset=1.0, docConcentration=[0.5], optimizeDocConcentration=True
+        k=topics,
+        seed=seed,
+        maxIter=UPDATES,
+        subsamplingRate=min(1.0, max(1 / UPDATES, SMALLEST_BATCH / rows)),
+        learningOffset=1.0,
+        docConcentration=[0.5],
     ).fit(documents)
     described = model.describeTopics(TERMS_PER_TOPIC).orderBy("topic").collect()
     labels = F.lit([" ".join(vocabulary[index] for index in row.termIndices) for row in described])

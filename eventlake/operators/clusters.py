@@ -45,7 +45,8 @@ def cluster_points(
         .select("cell", "sites", F.coalesce("component", "node").alias("cluster_id"))
     )
     sizes = cells.groupBy("cluster_id").agg(F.sum("sites").alias("cluster_size"))
-    clustered = lookup(points.withColumn("cell", grid.cell(0)), lookup(cells, sizes, ["cluster_id"]), ["cell"])
+    cells = lookup(cells, sizes, ["cluster_id"])
+    clustered = lookup(points.withColumn("cell", grid.cell(0)), cells, ["cell"])
     return clustered.select("id", "cluster_id", "cluster_size")
 
 
@@ -66,7 +67,9 @@ def _connect_cells(grid: Grid, sites: DataFrame, boxes: DataFrame, direct_compar
             pairs.withColumn("next", F.when(neighbours, "link").when(small, "compare").otherwise("split")),
             crowded=F.count_if(F.col("next") == "split"),
         )
-        linked, compared, crowded = (pairs.where(F.col("next") == step) for step in ("link", "compare", "split"))
+        linked, compared, crowded = (
+            pairs.where(F.col("next") == step) for step in ("link", "compare", "split")
+        )
         for side in "ab":
             compared = grid.with_sites(compared, side, sites, level)
         edges = linked.select(*ends).union(compared.where(neighbours).select(*ends)).distinct()

@@ -23,7 +23,7 @@ from eventlake.operators.grid import (
     squared_chord,
 )
 from eventlake.operators.lookup import lookup
-from eventlake.storage.scratch import checkpoint, checkpoint_and_measure
+from eventlake.storage.scratch import checkpoint_and_measure
 
 # Comparing a probe with this many sites costs about as much as splitting their cell once more.
 DIRECT_SITES = 1024
@@ -36,10 +36,11 @@ def summarize_preceding(
 
     Both sides have ``lat, lon, t``, and reports a ``value``. The probes come back with the number
     of such ``reports``, their greatest ``value``, their ``nearest_km`` and their ``earliest`` time.
+    Both sides are read several times, so checkpoint them if they are costly to compute.
     """
     grid = Grid(km, seconds)
     totals = (F.sum("reports").alias("reports"), F.max("value").alias("value"))
-    probes = checkpoint(located(probes))
+    probes = located(probes)
     sites = located(reports).withColumn("reports", F.lit(1)).groupBy(*SITE).agg(*totals)
 
     a, b = F.col("a"), F.col("b")
@@ -64,10 +65,11 @@ def summarize_preceding(
         sites = grid.sites_in(sites, level, crowded.select("b.cell"))
         pairs = grid.with_children(crowded, "b", grid.boxes(sites, level + 1, *totals))
 
+    nearest_km = arc_km(F.sqrt(F.min("nearest"))).alias("nearest_km")
     summaries = (
         reduce(DataFrame.unionByName, findings)
         .groupBy(*SITE)
-        .agg(*totals, arc_km(F.sqrt(F.min("nearest"))).alias("nearest_km"), F.min("earliest").alias("earliest"))
+        .agg(*totals, nearest_km, F.min("earliest").alias("earliest"))
     )
     return lookup(probes, summaries, SITE).drop(*SPACE).fillna(0, ["reports"])
 

@@ -139,5 +139,6 @@ def test_refresh(spark, archive):
         still_pending = sum(row["downloaded"] is False for row in rows)
         (loaded,) = sql_over_files(archive, bodies, f"SELECT count(*), count(DISTINCT event_id) FROM staged_{name}")
         files = len(data_files(bodies, name))
-        expected.append((name, len(rows), len(rows) - outcomes[None], outcomes["landed"], still_pending, files, *loaded))
+        pending = len(rows) - outcomes[None]
+        expected.append((name, len(rows), pending, outcomes["landed"], still_pending, files, *loaded))
     assert_rows(refresh_end_to_end(spark, archive), expected)

@@ -15,6 +15,10 @@ EXACT_DISTINCT_COUNTS = """
            count(*), count(DISTINCT episode_id), count(DISTINCT event_id)
     FROM staged_details GROUP BY CUBE (state, year)
 """
+PLACED_EVENTS = """
+    SELECT event_id, state, event_type, begin_lat, begin_lon
+    FROM latest_events WHERE has_point AND state IS NOT NULL
+"""
 
 
 def test_distinct_counts_are_within_five_percent(spark, archive):
@@ -44,15 +48,14 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark):
 
 
 def test_the_sample_has_the_right_size_and_weights_and_no_bias(spark, archive):
-    placed = "SELECT event_id, state, event_type, begin_lat, begin_lon FROM latest_events WHERE has_point AND state IS NOT NULL"
-    events = tuples(run_sql(archive, with_shared(placed)))
+    events = tuples(run_sql(archive, with_shared(PLACED_EVENTS)))
     sizes = Counter(event[1] for event in events)
     sample = {row[:5]: row[5] for row in tuples(maps.map_point_sample(spark, archive))}
 
     assert set(sample) <= set(events)
     assert Counter(event[1] for event in sample) == {state: min(50, size) for state, size in sizes.items()}
     assert all(weight == sizes[event[1]] / min(50, sizes[event[1]]) for event, weight in sample.items())
-    for in_order in (sorted(events, key=lambda event: event[0]), sorted(events, key=lambda event: (event[3], event[0]))):
+    for in_order in (sorted(events), sorted(events, key=lambda event: (event[3], event[0]))):
         ranks, fractions = Counter(), []
         for event in in_order:
             ranks[event[1]] += 1

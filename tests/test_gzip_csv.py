@@ -46,7 +46,8 @@ def test_a_damaged_file_gives_none_of_its_records(spark):
 
 def test_a_header_without_line_break_is_readable(spark):
     scanned = gzip_csv.scan(files_of(spark, {"a": packed("id,note"), "b": packed("\N{BYTE ORDER MARK}")}), ["id"])
-    assert_rows(scanned.select("file_name", "kind", "header"), [("a", "header", ["id", "note"]), ("b", "unreadable", None)])
+    expected = [("a", "header", ["id", "note"]), ("b", "unreadable", None)]
+    assert_rows(scanned.select("file_name", "kind", "header"), expected)
 
 
 def test_bad_encoding_and_quoting_do_not_stop_a_load(spark):
@@ -80,7 +81,8 @@ def test_a_base_table_keeps_every_column_and_is_replaced_by_each_load(spark, tmp
     first = load_base(store, LOCATIONS, folder)
     assert first.columns[len(LOCATIONS.columns) : -3] == ["", "line_no_1", "odd `name`.x"]
     assert first.first()[len(LOCATIONS.columns) : -1] == ("c", "b", "a", "a.csv.gz", 1)
-    assert store.snapshot().properties("base_locations") == {"layer": "base", "raw_dataset": "locations", "grain": "row"}
+    properties = store.snapshot().properties("base_locations")
+    assert properties == {"layer": "base", "raw_dataset": "locations", "grain": "row"}
 
     load_base(store, LOCATIONS, folder, pattern=f"{folder}/locations/*.txt")
     assert_rows(store.read("base_locations").select("event_id"), [["9"]])

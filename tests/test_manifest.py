@@ -49,7 +49,8 @@ def test_the_winner_among_many_sightings_is_that_of_comparing_them_all(spark):
     ]
     # Here all but two sightings share their size or their time with one of the rows.
     manifest.append(tracked("cross", 9, DAY + timedelta(9)))
-    sightings += [sighted("cross", size, MIDNIGHT + timedelta(days)) for n in range(10) for size, days in ((9, n), (n, 9))]
+    sightings += [sighted("cross", 9, MIDNIGHT + timedelta(days)) for days in range(10)]
+    sightings += [sighted("cross", size, MIDNIGHT + timedelta(9)) for size in range(10)]
     sightings += [sighted("cross", 0, MIDNIGHT), sighted("cross", 1, MIDNIGHT)]
 
     rows = [arrow_table(*table).to_pylist() for table in ((manifest, "file_tracker"), (sightings, "discovered_files"))]
@@ -84,7 +85,8 @@ def test_a_reset_leaves_a_readable_manifest(spark, tmp_path):
 def test_discovery_reports_what_it_found_and_what_it_could_not_use(spark, tmp_path):
     cells = [("a.gz", "2024-05-02 10:00", 11), ("a.gz", "2024-05-03 10:00", 12), ("b.gz", "soon", 1)]
     html = "".join(f"<tr><td><a href={n}>x</a></td><td>{t}</td><td>{s}</td><td></td></tr>" for n, t, s in cells)
-    pages = frame(spark, [(1, "u/", NOON, 200, html), (2, "u/", NOON, 503, html), (3, "u/", NOON, None, None)], "listing_pages")
+    fetched = [(1, "u/", NOON, 200, html), (2, "u/", NOON, 503, html), (3, "u/", NOON, None, None)]
+    pages = frame(spark, fetched, "listing_pages")
     Manifest(spark, str(tmp_path)).replace(frame(spark, [tracked("a.gz")], "file_tracker"))
 
     catalog = source_catalog(spark, [Source("s", "u/", "", [".gz"]), Source("quiet", "v/", "", [".gz"])])

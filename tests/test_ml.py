@@ -45,7 +45,8 @@ def test_damage_is_estimated_better_than_by_its_mean(spark, sample, events):
 def test_risk_ranks_and_is_calibrated(spark, sample, events):
     found = predictions.casualty_risk_model(spark, sample).toPandas()
     recent = events[events.year >= 2015]
-    assert dict(zip(found.event_id, found.had_casualty)) == dict(zip(recent.event_id, recent.deaths + recent.injuries > 0))
+    had_casualty = dict(zip(recent.event_id, recent.deaths + recent.injuries > 0))
+    assert dict(zip(found.event_id, found.had_casualty)) == had_casualty
     assert found.risk.between(0, 1).all()
 
     harmful = found.had_casualty.sum()
@@ -124,12 +125,13 @@ def test_topics_recover_the_themes_that_narratives_were_made_from(spark):
         "COAST": "surge waves tide boats piers dunes".split(),
     }
     pick = Random(1)
+    begin = datetime(1999, 1, 1)
     rows = [
-        (2 * episode + copy, episode, state, datetime(1999, 1, 1), f"The storm of {state}: " + " ".join(pick.sample(words, 4)))
+        (2 * episode + copy, episode, state, begin, f"The storm of {state}: " + " ".join(pick.sample(words, 4)))
         for episode, (state, words) in enumerate(list(themes.items()) * 60)
         for copy in range(2)
     ]
-    rows += [(900, 900, "NORTH", datetime(1999, 1, 1), "1234"), (901, None, None, None, None)]
+    rows += [(900, 900, "NORTH", begin, "1234"), (901, None, None, None, None)]
     schema = "event_id bigint, episode_id bigint, state string, begin_at timestamp_ntz, episode_narrative string"
     found = topics.topic_weights(frame(spark, rows, schema), topics=3).toPandas()
 

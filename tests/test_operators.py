@@ -49,11 +49,11 @@ def test_running_totals_cross_blocks(spark, uncoalesced, known_blocks):
     rows = [(pick.choice(["hot", "hot", "cold", None]), order, pick.randrange(-5, 9)) for order in range(-150, 150)]
     block = F.floor(F.col("o") / 16) if known_blocks else None
     totals = running_total(frame(spark, rows, "k string, o int, v bigint"), ["k"], "o", "v", block)
-    expected = [
-        (key, order, value, sum(v for k, o, v in rows if k == key and o < order), sum(v for k, _, v in rows if k == key))
-        for key, order, value in rows
-    ]
-    assert_rows(totals, expected)
+
+    def total(key: str | None, below: float = np.inf) -> int:
+        return sum(value for other, order, value in rows if other == key and order < below)
+
+    assert_rows(totals, [(key, order, value, total(key, order), total(key)) for key, order, value in rows])
 
 
 def test_percentiles_equal_those_of_numpy(spark, uncoalesced):

@@ -59,7 +59,10 @@ def test_files_land_unchanged_and_failures_stay_pending(spark, manifest, remote,
     assert contents(folder) == {"s/a b.gz": large, "t/_empty": b""}
     assert_rows(run.failures.where("error IS NOT NULL").drop("error"), bad)
     assert_rows(pending(manifest.read()).select(*FILE_KEY, "url"), bad)
-    inventory = [(*path.split("/"), len(body), hashlib.sha256(body).hexdigest(), True) for path, body in contents(folder).items()]
+    inventory = [
+        (*path.split("/"), len(body), hashlib.sha256(body).hexdigest(), True)
+        for path, body in contents(folder).items()
+    ]
     assert_rows(landed_inventory(manifest.read(), str(folder)), inventory)
 
 

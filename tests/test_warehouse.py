@@ -70,11 +70,11 @@ def test_the_command_line_takes_files_from_a_directory_page_to_marts(spark, tmp_
         rows += f'<tr><td><a href="{source}.csv.gz">x</a></td><td>2024-01-02 03:04</td><td>9</td><td></td></tr>'
     # A file stands in for the directory page; the urls of the listed files extend its name.
     (tmp_path / "index-").write_text(rows)
-    sources = [{"name": name, "url": f"file://{tmp_path}/index-", "prefix": name, "suffixes": [".gz"]} for name in FILES]
+    url = f"file://{tmp_path}/index-"
+    sources = [{"name": name, "url": url, "prefix": name, "suffixes": [".gz"]} for name in FILES]
     (tmp_path / "catalog.json").write_text(json.dumps({"sources": sources}))
-    catalog, manifest, landing, warehouse = (
-        f"--{name.removesuffix('.json')}={tmp_path / name}" for name in ("catalog.json", "manifest", "landing", "warehouse")
-    )
+    catalog = f"--catalog={tmp_path}/catalog.json"
+    manifest, landing, warehouse = (f"--{name}={tmp_path}/{name}" for name in ("manifest", "landing", "warehouse"))
 
     assert main(["test", warehouse]) == 1
     assert main(["refresh", catalog, manifest, landing, warehouse, "--marts"]) == 0

@@ -11,7 +11,8 @@ def test_zones_match_by_name_then_by_shared_episodes(spark):
     zones = {11: "\telm zone", 12: "ST ASH", 13: "ELM AND NORTHERN OAK", 14: "HIGH RIDGES", 15: "FAR SHORE", 16: None}
     rows = [(1, "C", code, name, None) for code, name in counties.items()] * 2
     rows += [(1, "Z", code, name, None) for code, name in zones.items()]
-    rows += [(1, "C", 99, "ELM", None), (2, "z", 11, "ELM", None), (1, "M", 17, "ELM", None), (None, "Z", 18, "ELM", None)]
+    rows += [(1, "C", 99, "ELM", None), (2, "z", 11, "ELM", None)]
+    rows += [(1, "M", 17, "ELM", None), (None, "Z", 18, "ELM", None)]
     rows += [(1, kind, code, None, episode) for episode in (1, 2, 3) for kind, code in (("Z", 14), ("C", 5))]
     rows += [(1, "Z", 14, None, 4), (1, "Z", 15, None, 4), (1, "C", 1, None, 4)]
 
