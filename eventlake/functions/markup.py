@@ -40,10 +40,9 @@ def strip_tags(markup: Column) -> Column:
     return F.regexp_replace(markup, rf"</?[A-Za-z]{_TAG_REST}", "")
 
 
-def strip_white_space(text: Column) -> Column:
-    """Trim all Unicode white space, the no-break space included."""
-    space = r"\p{IsWhite_Space}"
-    return F.regexp_replace(text, rf"^{space}++|(?<!{space}){space}++\z", "")
+def collapse_white_space(text: Column) -> Column:
+    """Single spaces for all Unicode white space, the no-break space included, and none at the ends."""
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}++", " "))
 
 
 def decode_entities(text: Column) -> Column:

@@ -42,7 +42,7 @@ def write_base(draft: Draft, dataset: Dataset, pattern: str, run_at: datetime) -
     The table has the dataset's columns and every other one that a header names. Malformed records
     and unreadable files are left out. Raises ``FileNotFoundError`` if no file matches.
     """
-    files, found = landing.spread(landing.find_files(draft.store.spark, {dataset.name: pattern}))
+    files, found = landing.spread(landing.find_files(draft.store.spark, pattern))
     if not found:
         raise FileNotFoundError(f"No file matches {pattern}")
     counts = Observation()

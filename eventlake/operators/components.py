@@ -60,6 +60,8 @@ def _merge_nodes(edges: DataFrame, number: int, edges_per_merge: int) -> DataFra
     priorities = [F.xxhash64(end, F.lit(number)) if number else F.col(end) for end in "ab"]
     return (
         both_ways.hint("rebalance", "a")
+        # Sorted, a retried task cuts the same pieces, and each piece holds whole neighbourhoods.
+        .sortWithinPartitions("a", "b")
         .select("a", "b", priorities[0].alias("priority_a"), priorities[1].alias("priority_b"))
         .mapInArrow(
             partial(_merge_partition, edges_per_merge), "node bigint, leader bigint, priority bigint"

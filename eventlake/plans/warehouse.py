@@ -45,6 +45,10 @@ class Models:
         dataset = DATASETS[self.views[name]]
         return stage(self.snapshot.read(dataset.base_table), dataset)
 
+    def layer(self, layer: str) -> dict[str, DataFrame]:
+        """The models of one layer: ``base``, ``staging``, ``intermediate`` or ``marts``."""
+        return {name: self.read(name) for name in self.names if self.describe(name)["layer"] == layer}
+
     def register(self) -> None:
         """Make every model available to ``spark.sql`` under its name."""
         for name in self.names:

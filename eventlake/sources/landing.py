@@ -4,12 +4,14 @@ Listing, reading and writing all happen in tasks. Spark's own file listing would
 empty files and names that start with a dot or an underscore, and audits have to see those.
 """
 
+import glob
 import hashlib
 import math
 import posixpath
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -36,7 +38,7 @@ _LISTING = "source_name string, file_name string, path string, bytes bigint, is_
 
 def data_pattern(folder: str, source_name: str) -> str:
     """Where the data files of a source lie by default."""
-    return f"{folder}/{source_name}/*{DATA_SUFFIX}"
+    return f"{glob.escape(folder)}/{source_name}/*{DATA_SUFFIX}"
 
 
 def data_files(files: DataFrame, source_name: str | None = None) -> DataFrame:
@@ -46,34 +48,27 @@ def data_files(files: DataFrame, source_name: str | None = None) -> DataFrame:
     return files.where(F.col("file_name").endswith(DATA_SUFFIX))
 
 
-def find_files(spark: SparkSession, patterns: Mapping[str, str]) -> DataFrame:
-    """``source_name, file_name, path, bytes`` of the files that match each source's pattern.
+def find_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """``source_name, file_name, path, bytes`` of the files that match a path with wildcards.
 
-    A pattern is a path with wildcards in its last part.
+    ``source_name`` is the name of a file's folder. The folders of each level are listed in parallel.
     """
-    folders = literal_rows(
-        spark,
-        (
-            {
-                "source_name": source_name,
-                "path": qualified(spark, posixpath.dirname(pattern) or "."),
-                "pattern": posixpath.basename(pattern),
-            }
-            for source_name, pattern in patterns.items()
-        ),
-        "source_name string, path string, pattern string",
-    )
-    return _entries(folders).where("is_file").drop("is_file")
+    folder, name = posixpath.split(pattern)
+    levels = [name]
+    while glob.escape(folder) != folder:
+        folder, name = posixpath.split(folder)
+        levels.insert(0, name)
+
+    found = literal_rows(spark, [{"path": qualified(spark, folder or ".")}], "path string")
+    for name in levels[:-1]:
+        folders = found.mapInArrow(partial(_list_folders, name), _LISTING).where(~F.col("is_file"))
+        found = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+    return found.mapInArrow(partial(_list_folders, levels[-1]), _LISTING).where("is_file").drop("is_file")
 
 
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_name, file_name, path, bytes`` of everything in the landing folder."""
-    top = {"source_name": None, "path": qualified(spark, folder), "pattern": "*"}
-    sources = _entries(literal_rows(spark, [top], "source_name string, path string, pattern string"))
-    folders = sources.where(~F.col("is_file")).select(
-        F.col("file_name").alias("source_name"), "path", F.lit("*").alias("pattern")
-    )
-    return _entries(folders).where("is_file").drop("is_file")
+    """Everything in the landing folder, as ``find_files`` gives it."""
+    return find_files(spark, f"{glob.escape(folder)}/*/*")
 
 
 def spread(files: DataFrame) -> tuple[DataFrame, int]:
@@ -118,25 +113,21 @@ def writer_tag(racing: bool) -> str:
     return f"-{attempt}" if racing and attempt else ""
 
 
-def _entries(folders: DataFrame) -> DataFrame:
-    return folders.mapInArrow(_list_folders, _LISTING)
-
-
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for folder in each_row(batches):
-        entries = [
-            {
-                "source_name": folder["source_name"] or "",
-                "file_name": entry.base_name,
-                "path": f"{folder['path']}/{entry.base_name}",
-                "bytes": entry.size or 0,
-                "is_file": entry.is_file,
-            }
-            for entry in list_folder(folder["path"])
-            if fnmatchcase(entry.base_name, folder["pattern"])
-        ]
-        if entries:
-            yield from pa.Table.from_pylist(entries).to_batches(10_000)
+def _list_folders(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (
+        {
+            "source_name": posixpath.basename(folder["path"]),
+            "file_name": entry.base_name,
+            "path": posixpath.join(folder["path"], entry.base_name),
+            "bytes": entry.size or 0,
+            "is_file": entry.is_file,
+        }
+        for folder in each_row(batches)
+        for entry in list_folder(folder["path"])
+        if fnmatchcase(entry.base_name, pattern)
+    )
+    while some := list(islice(entries, 10_000)):
+        yield pa.RecordBatch.from_pylist(some)
 
 
 def _write_bodies(racing: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,8 +35,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     decoded = evaluated_once(found).withColumn("texts", F.transform("texts", markup.decode_entities))
 
     href, time, size = (F.col("texts")[position] for position in range(3))
-    modified = parse_listing_time(markup.strip_white_space(time))
-    size = markup.strip_white_space(size)
+    modified = parse_listing_time(markup.collapse_white_space(time))
+    size = markup.collapse_white_space(size)
     size_bytes = F.when(size.rlike(r"^\d++\z"), size.try_cast("bigint"))
     flaw = (
         F.when(F.col("cells") < MIN_CELLS, "few_cells")

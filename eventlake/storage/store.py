@@ -7,6 +7,7 @@ mix, and a job that stops before its commit leaves nothing that they can see.
 """
 
 import json
+import posixpath
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from itertools import groupby
@@ -69,12 +70,10 @@ class Draft(Snapshot):
     """Changes on top of a snapshot. It reads its own writes; others see them after ``commit``."""
 
     def write(self, name: str, rows: DataFrame, properties: Mapping | None = None) -> None:
-        """Create or replace a table."""
-        self.tables[name] = {
-            "schema": rows.schema.jsonValue(),
-            "properties": dict(properties or {}),
-            "parts": [{"path": self._save(name, rows)}],
-        }
+        """Create or replace a table. With a ``layer`` property, it goes to the folder of that layer."""
+        properties = dict(properties or {})
+        path = self._save(name, rows, properties)
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "properties": properties, "parts": [{"path": path}]}
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, and any new columns that they bring; return the added rows as stored."""
@@ -107,8 +106,11 @@ class Draft(Snapshot):
             raise ConcurrentCommit(f"{self.store.root} changed while this job ran") from clash
         return committed
 
-    def _save(self, name: str, rows: DataFrame) -> str:
-        path = f"{self.store.root}/data/{name}/{self.version + 1:06d}-{uuid4().hex[:12]}"
+    def _save(self, name: str, rows: DataFrame, properties: dict | None = None) -> str:
+        if properties is None:
+            properties = self.properties(name) if name in self else {}
+        part = f"{self.version + 1:06d}-{uuid4().hex[:12]}"
+        path = posixpath.join(self.store.root, "data", properties.get("layer", ""), name, part)
         rows.write.parquet(path)
         return path
 

@@ -49,9 +49,12 @@ def start_updating(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Have ``apply`` write each micro-batch to the store at ``location``, in one commit per batch."""
+    # Stored tables are read in the caller's session. That of a stateful stream has adaptive execution
+    # switched off, and could not split a hot key in a join.
+    store = Store(stream.sparkSession, location)
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        draft = Store(batch.sparkSession, location).begin()
+        draft = store.begin()
         if number <= draft.notes.get("batch", -1):
             # The job stopped after this commit but before Spark noted it; only state is behind.
             batch.write.format("noop").mode("append").save()

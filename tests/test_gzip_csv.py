@@ -77,14 +77,14 @@ def test_rejected_records_are_kept_with_their_text(spark, tmp_path):
 def test_a_base_table_keeps_every_column_and_is_replaced_by_each_load(spark, tmp_path):
     store = Store(spark, str(tmp_path / "base"))
     odd_header = {"a.csv.gz": packed("EVENT_ID,Odd `name`.x,LINE_NO,\n1,a,b,c\n"), "a.txt": packed("EVENT_ID\n9\n")}
-    folder = landing.unpack(files_of(spark, odd_header), str(tmp_path / "land ing"))
+    folder = landing.unpack(files_of(spark, odd_header), str(tmp_path / "land [ing]"))
     first = load_base(store, LOCATIONS, folder)
     assert first.columns[len(LOCATIONS.columns) : -3] == ["", "line_no_1", "odd `name`.x"]
     assert first.first()[len(LOCATIONS.columns) : -1] == ("c", "b", "a", "a.csv.gz", 1)
     properties = store.snapshot().properties("base_locations")
     assert properties == {"layer": "base", "raw_dataset": "locations", "grain": "row"}
 
-    load_base(store, LOCATIONS, folder, pattern=f"{folder}/locations/*.txt")
+    load_base(store, LOCATIONS, folder, pattern=f"{tmp_path}/land*/*/?.txt")
     assert_rows(store.read("base_locations").select("event_id"), [["9"]])
 
 

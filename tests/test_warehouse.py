@@ -43,6 +43,7 @@ def location(tmp_path) -> str:
 def test_a_build_that_fails_a_test_leaves_readers_with_the_last_good_one(spark, folder, location):
     assert build(spark, str(folder), location).published
     assert_rows(spark.sql("SELECT event_id FROM stg_details"), [[1], [2]])
+    assert list(Warehouse(spark, location).published().layer("staging")) == ["stg_details", "stg_fatalities"]
 
     (folder / "details" / "b.csv.gz").write_bytes(packed(HEADER + "3,never,Hail,AVIA\n"))
     failed = build(spark, str(folder), location)
