@@ -41,8 +41,8 @@ def parse_event_time(text: Column) -> Column:
 
 
 def parse_fatality_time(text: Column) -> Column:
-    """Read ``03/14/1962 09:05:00``, month first. The year stands as written; there is no year 0."""
-    tidied = _in_layout(text, r"\d\d?/\d\d?/(?!0+\s)\d{1,4}", _CLOCK)
+    """Read ``03/14/1962 09:05:00``, month first. The year stands as written, even ``62`` or ``00``."""
+    tidied = _in_layout(text, r"\d\d?/\d\d?/\d{1,4}", _CLOCK)
     year_first = F.regexp_replace(tidied, r"^(\d+)/(\d+)/(\d+)", "000$3-$1-$2")
     return F.regexp_replace(year_first, r"^0*(?=\d{4}-)", "").try_cast("timestamp_ntz")
 

@@ -146,7 +146,7 @@ def _death(pick: Random) -> dict:
         "fatality_age": pick.choice(["0", "9", "10", "120", "121", "-1", None]),
         "fatality_sex": pick.choice(["F", "M", None]),
         "fatality_location": pick.choice(["Boat", "Car", None]),
-        "fatality_date": pick.choice(["01/01/1960 00:00:00", "3/10/2024 2:30:00", "05/03/99 12:00:00", "x"]),
+        "fatality_date": pick.choice(["01/01/1960 00:00:00", "3/10/2024 2:30:00", "05/03/00 12:00:00", "x"]),
     }
 
 

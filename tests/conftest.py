@@ -10,8 +10,9 @@ from tests.helpers import write_archive
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session that, like a cluster, tries a failed task again."""
     session = open_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -94,7 +94,13 @@ def assert_equals_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     got, wanted = actual.toArrow(), run_sql(data_dir, sql)
     assert got.column_names == wanted.column_names
     assert [kind.id for kind in got.schema.types] == [kind.id for kind in wanted.schema.types]
-    assert_rows(got, wanted)
+    assert_rows(_times_as_numbers(got), _times_as_numbers(wanted))
+
+
+def _times_as_numbers(table: pa.Table) -> pa.Table:
+    """Python's own times do not reach back to year 0."""
+    columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
+    return pa.table(columns, table.column_names)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -109,10 +109,17 @@ def test_event_times(spark):
 
 def test_fatality_times(spark):
     read = {"03/14/1962 09:05:00": datetime(1962, 3, 14, 9, 5), " 3/4/62  9:5:0": datetime(62, 3, 4, 9, 5)}
-    unread = ["14/03/1962 09:05:00", "03/14/1962", "03/14/0000 09:05:00", "03/14/19620 09:05:00"]
+    unread = ["14/03/1962 09:05:00", "03/14/1962", "03/14/19620 09:05:00"]
     check(spark, timestamps.parse_fatality_time, read | dict.fromkeys(unread))
 
 
+def test_a_fatality_in_year_zero_stands_as_written(spark):
+    def as_text(text):
+        return timestamps.parse_fatality_time(text).cast("string")
+
+    check(spark, as_text, {"07/16/00 08:49:00": "0000-07-16 08:49:00", "2/29/0 0:0:0": "0000-02-29 00:00:00"})
+
+
 @few_large_examples
 @given(
     texts_of(

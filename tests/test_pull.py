@@ -2,12 +2,14 @@
 
 import hashlib
 import io
+import os
 from datetime import datetime
 from http.client import HTTPResponse, IncompleteRead
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from eventlake.ingest.manifest import FILE_KEY, Manifest, pending
 from eventlake.ingest.pull import landed_inventory, pull, pull_in_waves
@@ -90,6 +92,20 @@ def test_a_stopped_run_is_finished_without_fetching_marked_files_again(spark, ma
     assert pending(manifest.read()).isEmpty()
 
 
+def test_a_worker_that_dies_while_writing_leaves_no_trace(spark, manifest, folder):
+    class Dying(io.BytesIO):
+        def read(self, size=-1):
+            if self.tell() and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return super().read(2)
+
+    server = SimpleNamespace(deal=WebServer().deal, open=lambda request: Dying(b"content"))
+    track(manifest, ("s", "a", "any"), ("s", "b", "any"))
+    pull(spark, manifest.location, str(folder), server, RUN_AT)
+    assert contents(folder) == {"s/a": b"content", "s/b": b"content"}
+    assert pending(manifest.read()).isEmpty()
+
+
 def test_a_transfer_that_ends_early_leaves_the_old_file_and_no_other(folder):
     reply = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 100\r\n\r\nonly this")
     response = HTTPResponse(SimpleNamespace(makefile=lambda mode: reply))
