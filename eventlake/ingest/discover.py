@@ -74,14 +74,14 @@ def discover(
 def discover_files(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:
     """The archive's manifest after discovery over its directory pages."""
     catalog = read_table(spark, data_dir, "source_catalog")
-    pages = read_table(spark, data_dir, "listing_pages")
+    pages = read_table(spark, data_dir, "listing_pages", costly=True)
     return discover(catalog, pages, Manifest.from_archive(spark, data_dir).location, run_at).manifest
 
 
 def discover_first_run(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:
     """What discovery finds per source without a manifest, and that a second run adds nothing."""
     catalog = read_table(spark, data_dir, "source_catalog")
-    pages = read_table(spark, data_dir, "listing_pages")
+    pages = read_table(spark, data_dir, "listing_pages", costly=True)
     location = work_folder(spark, "manifest")
     first = discover(catalog, pages, location, run_at).manifest
     second = discover(catalog, pages, location, run_at).manifest

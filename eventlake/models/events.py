@@ -142,7 +142,7 @@ def event_time_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one record per event, so that nothing is counted twice, and show its main columns."""
-    events = current_with_releases(read_raw(spark, data_dir, DETAILS))
+    events = current_with_releases(read_raw(spark, data_dir, DETAILS, costly=True))
     stored = Store(spark, work_folder(spark, "events")).replace(EVENTS, events)
     return stored.select(
         "event_id",

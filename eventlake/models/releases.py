@@ -90,7 +90,7 @@ def withdrawn_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded event file, what changed since the previous release of its batch."""
-    return compare_releases(read_raw(spark, data_dir, DETAILS))
+    return compare_releases(read_raw(spark, data_dir, DETAILS, costly=True))
 
 
 def _fingerprint() -> Column:

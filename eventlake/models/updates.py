@@ -69,8 +69,8 @@ def reload_files(
 def upsert_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current events after the landed releases were upserted, with what happened to each."""
     store = Store(spark, work_folder(spark, "events"))
-    store.replace(EVENTS, current(read_raw(spark, data_dir, DETAILS)))
-    files = data_files(read_table(spark, data_dir, "landed_files"), DETAILS.name)
+    store.replace(EVENTS, current(read_raw(spark, data_dir, DETAILS, costly=True)))
+    files = data_files(read_table(spark, data_dir, "landed_files", costly=True), DETAILS.name)
     actions = upsert_events(store, files, AS_OF)
     return (
         store.read(EVENTS)
@@ -93,7 +93,7 @@ def reload_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the landed event files into the base table; rows per file before and after."""
     store = Store(spark, work_folder(spark, "base"))
     before = store.replace(DETAILS.base_table, read_raw(spark, data_dir, DETAILS), base_properties(DETAILS))
-    files = data_files(read_table(spark, data_dir, "landed_files"), DETAILS.name)
+    files = data_files(read_table(spark, data_dir, "landed_files", costly=True), DETAILS.name)
     reloaded = reload_files(store, DETAILS, files, AS_OF).withColumn("reloaded", F.lit(True))
 
     rows_before = before.groupBy("source_file").agg(F.count("*").alias("rows_before"))

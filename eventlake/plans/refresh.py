@@ -96,7 +96,7 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         Manifest.from_archive(spark, data_dir).location,
         unpack_archive(spark, data_dir),
         work_folder(spark, "warehouse"),
-        pages=read_table(spark, data_dir, "listing_pages"),
+        pages=read_table(spark, data_dir, "listing_pages", costly=True),
         server=RecordedServer(read_table(spark, data_dir, "remote_files")),
         with_tests=False,
         run_at=AS_OF,

@@ -148,13 +148,13 @@ def load_gaps(manifest: DataFrame, tables: Mapping[Dataset, DataFrame]) -> DataF
 
 def csv_reject_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the malformed records that a load drops silently, and count them per landed file."""
-    files = data_files(read_table(spark, data_dir, "landed_files"))
+    files = data_files(read_table(spark, data_dir, "landed_files", costly=True))
     return split_rejects(files, work_folder(spark, "split")).per_file
 
 
 def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the headers of the landed files drift: which share of files and records has a column."""
-    return column_coverage(data_files(read_table(spark, data_dir, "landed_files")))
+    return column_coverage(data_files(read_table(spark, data_dir, "landed_files", costly=True)))
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,9 @@ def typing_losses(base: DataFrame, dataset: Dataset) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the loaded event records."""
-    return profile_columns(read_raw(spark, data_dir, DETAILS), DETAILS)
+    return profile_columns(read_raw(spark, data_dir, DETAILS, costly=True), DETAILS)
 
 
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What tolerant typing silently turns into null in the event records, per column."""
-    return typing_losses(read_raw(spark, data_dir, DETAILS), DETAILS)
+    return typing_losses(read_raw(spark, data_dir, DETAILS, costly=True), DETAILS)

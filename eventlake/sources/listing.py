@@ -79,13 +79,13 @@ def count_verdicts(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def listing_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file records that the archive's directory pages hold for each source."""
-    rows = parse_pages(read_table(spark, data_dir, "listing_pages"))
+    rows = parse_pages(read_table(spark, data_dir, "listing_pages", costly=True))
     return sightings(rows, read_table(spark, data_dir, "source_catalog"))
 
 
 def listing_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every table row of the directory pages, to show why a file is not picked up."""
-    rows = parse_pages(read_table(spark, data_dir, "listing_pages"))
+    rows = parse_pages(read_table(spark, data_dir, "listing_pages", costly=True))
     return count_verdicts(rows, read_table(spark, data_dir, "source_catalog"))
 
 
