@@ -52,6 +52,14 @@ def parse_listing_time(text: Column) -> Column:
     return _in_layout(text, r"(?!0000)\d{4}-\d\d?-\d\d?", r"\d\d?:\d\d?").try_cast("timestamp_ntz")
 
 
+def time_from_fields(yearmonth: Column, day: Column, hhmm: Column) -> Column:
+    """The time that fields like 196203, 14 and ``0905`` give together; null if it is impossible."""
+    joined = F.concat_ws(" ", yearmonth, day, hhmm)
+    layout = r"^(\d{4})(\d\d) (\d\d?) (\d\d)(\d\d)\z"
+    rewritten = F.when(joined.rlike(layout), F.regexp_replace(joined, layout, "$1-$2-$3 $4:$5"))
+    return rewritten.try_cast("timestamp_ntz")
+
+
 def century_misread(moment: Column, yearmonth: Column) -> Column:
     """True where a two-digit year landed a century late and ``yearmonth`` does not confirm it."""
     year = F.year(moment)

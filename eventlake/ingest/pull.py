@@ -134,7 +134,7 @@ def landed_inventory(manifest: DataFrame, landing_folder: str) -> DataFrame:
     """Length and SHA-256 of every file in the landing folder, and whether it is ``marked``."""
     files = with_checksums(list_landing(manifest.sparkSession, landing_folder))
     marked = manifest.where("downloaded").select(*FILE_KEY, F.lit(True).alias("marked")).distinct()
-    return files.join(marked, [*FILE_KEY], "left").fillna(False)
+    return lookup(files, marked, FILE_KEY).fillna(False)
 
 
 def pull_pending_files(spark: SparkSession, data_dir: str, run_at: datetime = AS_OF) -> DataFrame:

@@ -94,7 +94,8 @@ def current_with_releases(base: DataFrame) -> DataFrame:
             F.min("etl_inserted_at").alias("first_loaded_at"),
         )
     )
-    return current(base).join(releases, "event_id")
+    # Both sides have one row per event and are partitioned by it already.
+    return current(base).join(releases.hint("merge"), "event_id")
 
 
 def read_events(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.datasets import FATALITIES, RECORD_KEY
+from eventlake.functions.timestamps import time_from_fields
 from eventlake.models.events import read_events
 from eventlake.models.marts import write_mart
 from eventlake.models.staging import stage
@@ -49,6 +50,25 @@ def fatality_facts(fatalities: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def times_of_death(base: DataFrame) -> DataFrame:
+    """``died_at`` per record: its date text if that has a full year, else its separate date fields."""
+    written = F.col("fatality_date_time")
+    from_text = F.when(F.year(written) >= 100, written)
+    from_fields = time_from_fields(F.col("fat_yearmonth"), F.col("fat_day"), F.col("fat_time_hhmm"))
+    return stage(base, FATALITIES, keep=RECORD_KEY).select(
+        *RECORD_KEY,
+        "fatality_id",
+        written,
+        F.coalesce(from_text, from_fields).alias("died_at"),
+        F.when(from_text.isNotNull(), "text").when(from_fields.isNotNull(), "fields").alias("taken_from"),
+    )
+
+
+def fatality_time_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times of death, repaired where staging gave year 62 for ``03/14/62``, or nothing at all."""
+    return times_of_death(read_raw(spark, data_dir, FATALITIES))
+
+
 def fct_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fatalities mart, written to the marts layer."""
     facts = fatality_facts(

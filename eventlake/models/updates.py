@@ -10,7 +10,7 @@ from eventlake.functions.timestamps import local_time
 from eventlake.models.base import base_properties, base_rows
 from eventlake.models.events import EVENTS, current
 from eventlake.models.staging import staged
-from eventlake.operators.lookup import with_match
+from eventlake.operators.lookup import lookup, with_match
 from eventlake.operators.totals import sum_or_zero
 from eventlake.sources import gzip_csv
 from eventlake.sources.archive import AS_OF, read_raw, read_table
@@ -29,7 +29,7 @@ def upsert_events(store: Store, files: DataFrame, run_at: datetime | None = None
     scanned = gzip_csv.scan(files, list(DETAILS.columns))
     updates = materialize(current(base_rows(scanned, local_time(run_at or datetime.now()))))
     table = draft.read(EVENTS) if EVENTS in draft else updates.limit(0)
-    stored = with_match(table, updates, ["event_id"]).select(
+    stored = with_match(table, updates, ["event_id"], table_rows=updates.count()).select(
         "event_id",
         F.col("source_file").alias("stored_file"),
         F.col("etl_inserted_at").alias("stored_at"),
@@ -38,7 +38,7 @@ def upsert_events(store: Store, files: DataFrame, run_at: datetime | None = None
     # A file applied again keeps its load time, so that doing so changes no stored value.
     same_file = F.col("source_file") == F.col("stored_file")
     changes = (
-        updates.join(stored, "event_id", "left")
+        lookup(updates, stored, ["event_id"])
         .where(is_new | (F.col("source_file") >= F.col("stored_file")))
         .withColumn(
             "etl_inserted_at", F.when(same_file, F.col("stored_at")).otherwise(F.col("etl_inserted_at"))
@@ -72,20 +72,9 @@ def upsert_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace(EVENTS, current(read_raw(spark, data_dir, DETAILS, costly=True)))
     files = data_files(read_table(spark, data_dir, "landed_files", costly=True), DETAILS.name)
     actions = upsert_events(store, files, AS_OF)
-    return (
-        store.read(EVENTS)
-        .join(actions, "event_id", "left")
-        .select(
-            "event_id",
-            F.coalesce("action", F.lit("kept")).alias("action"),
-            "source_file",
-            "state",
-            "year",
-            "event_type",
-            "begin_at",
-            "injuries",
-            "damage",
-        )
+    action = F.coalesce("action", F.lit("kept")).alias("action")
+    return lookup(store.read(EVENTS), actions, ["event_id"]).select(
+        "event_id", action, "source_file", "state", "year", "event_type", "begin_at", "injuries", "damage"
     )
 
 

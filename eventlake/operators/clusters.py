@@ -39,10 +39,8 @@ def cluster_points(
     boxes = checkpoint(grid.boxes(points, 0, F.min("id").alias("node")))
     components = _connect_cells(grid, points.select(*SITE).distinct(), boxes, direct_comparisons)
 
-    cells = (
-        boxes.select("box.cell", "box.node", "box.sites")
-        .join(components, "node", "left")
-        .select("cell", "sites", F.coalesce("component", "node").alias("cluster_id"))
+    cells = lookup(boxes.select("box.*"), components, ["node"]).select(
+        "cell", "sites", F.coalesce("component", "node").alias("cluster_id")
     )
     sizes = cells.groupBy("cluster_id").agg(F.sum("sites").alias("cluster_size"))
     cells = lookup(cells, sizes, ["cluster_id"])

@@ -1,10 +1,14 @@
-"""Joins of many rows to a table with one row per key, where one key may be hot.
+"""Joins of many rows to a table that also grows with the data, where one key may be hot.
 
 Adaptive execution splits a skewed join partition only if both sides come straight from a shuffle
 and no later step relies on the join's partitioning. The usual "aggregate by key, join back, group
 again" meets neither condition: Spark reuses the partitioning, and the hot key stays in one task.
-Joining on a struct of the keys gives the join a shuffle of its own, which Spark is free to split,
-or to turn into a broadcast once it has measured the side.
+Joining on a hash of the keys as well gives the join a shuffle of its own, which Spark is free to
+split, and makes its sorts cheap.
+
+The table is broadcast only if the caller has counted its rows. Spark's own estimate scales the
+compressed size of the source by the share of columns used, and takes millions of ids for a few
+megabytes.
 """
 
 from collections.abc import Sequence
@@ -12,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_lookup_key"
+BROADCAST_ROWS = 500_000
 
 
 def lookup(
@@ -21,23 +25,27 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    table_rows: int | None = None,
 ) -> DataFrame:
-    """Add the other columns of ``table`` to the rows with the same keys."""
-    if not nulls_match:
-        table = table.where(F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)))
-    keyed = table.withColumn(_KEY, F.struct(*keys)).drop(*keys)
-    return rows.join(keyed, F.struct(*keys) == F.col(_KEY), how).drop(_KEY)
+    """Add the other columns of ``table`` to the rows with the same keys, which must be of one type."""
+    own_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(own_types[key] != table_types[key] for key in keys):
+        raise TypeError(f"The keys {list(keys)} differ in type, so their hashes would never match")
 
+    renamed = {key: f"_table_{key}" for key in keys}
+    same = [F.xxhash64(*renamed) == F.xxhash64(*renamed.values())]
+    for key, other in renamed.items():
+        same.append(F.equal_null(key, other) if nulls_match else F.col(key) == F.col(other))
+    is_small = table_rows is not None and table_rows <= BROADCAST_ROWS
+    table = table.withColumnsRenamed(renamed).hint("broadcast" if is_small else "merge")
+    return rows.join(table, same, how).drop(*renamed.values())
 
-def with_match(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
+
+def with_match(rows: DataFrame, table: DataFrame, keys: Sequence[str], **options) -> DataFrame:
     """The rows whose keys occur in ``table``."""
-    return lookup(rows, table.select(*keys), keys, "left_semi", nulls_match)
+    return lookup(rows, table.select(*keys), keys, "left_semi", **options)
 
 
-def without_match(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
+def without_match(rows: DataFrame, table: DataFrame, keys: Sequence[str], **options) -> DataFrame:
     """The rows whose keys do not occur in ``table``."""
-    return lookup(rows, table.select(*keys), keys, "left_anti", nulls_match)
+    return lookup(rows, table.select(*keys), keys, "left_anti", **options)

@@ -43,7 +43,7 @@ def death_count_mismatches(events: DataFrame, fatalities: DataFrame) -> DataFram
         F.zeroifnull("deaths_indirect").cast("bigint").alias("reported_indirect"),
     )
     return (
-        reported.join(listed, "event_id", "left")
+        reported.join(listed.hint("merge"), "event_id", "left")
         .fillna(0, ["listed_direct", "listed_indirect", "listed_other"])
         .where(
             (F.col("reported_direct") != F.col("listed_direct"))

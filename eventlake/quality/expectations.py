@@ -84,7 +84,7 @@ def required_columns(files: DataFrame, required: Sequence[str]) -> DataFrame:
         .select("file_name", "column_name", in_header.alias("present"))
     )
     in_any = per_file.groupBy("column_name").agg(F.bool_or("present").alias("dataset_passed"))
-    return lookup(per_file, in_any, ["column_name"])
+    return lookup(per_file, in_any, ["column_name"], table_rows=len(required))
 
 
 def min_rows(tables: Mapping[Dataset, DataFrame]) -> DataFrame:

@@ -108,8 +108,8 @@ def compare_with_manifest(landed: DataFrame, manifest: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        landed.join(tracked, [*FILE_KEY], "left")
-        .join(known_sizes, [*FILE_KEY, "bytes"], "left")
+        landed.join(tracked.hint("merge"), [*FILE_KEY], "left")
+        .join(known_sizes.hint("merge"), [*FILE_KEY, "bytes"], "left")
         .select(
             *FILE_KEY,
             "bytes",

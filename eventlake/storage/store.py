@@ -54,7 +54,7 @@ class Snapshot:
             added = self._scan(self.schema(name), *(part["path"] for part in parts))
             if rows is not None and replaces:
                 keys = self._scan(added.select(replaces["key"]).schema, replaces["path"])
-                rows = without_match(rows, keys, replaces["key"], nulls_match=True)
+                rows = without_match(rows, keys, replaces["key"], nulls_match=True, table_rows=replaces["rows"])
             rows = added if rows is None else rows.unionByName(added)
         return rows
 
@@ -91,7 +91,8 @@ class Draft(Snapshot):
         """
         path = self._save(name, rows)
         keys_path = path if replaced is None else self._save(name, replaced.select(*key))
-        self._add_part(name, rows, {"path": path, "replaces": {"key": [*key], "path": keys_path}})
+        key_rows = self._scan(rows.select(*key).schema, keys_path).count()
+        self._add_part(name, rows, {"path": path, "replaces": {"key": [*key], "path": keys_path, "rows": key_rows}})
         if sum("replaces" in part for part in self.tables[name]["parts"]) > MAX_UPSERTS:
             self.write(name, self.read(name), self.properties(name))
         return self._scan(rows.schema, path)

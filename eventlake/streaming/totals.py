@@ -38,7 +38,7 @@ def _apply_shares(draft: Draft, batch: DataFrame) -> None:
         return
     with (
         cached(keep_current(batch)) as arrived,
-        cached(with_match(draft.read(SHARES), arrived, ["event_id"])) as stored,
+        cached(with_match(draft.read(SHARES), arrived, ["event_id"], table_rows=arrived.count())) as stored,
     ):
         # Where the stored record is still the current one, it is taken back and added again.
         shares = draft.upsert(SHARES, keep_current(arrived.unionByName(stored)), ["event_id"])

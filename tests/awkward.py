@@ -141,6 +141,7 @@ def _death(pick: Random) -> dict:
         "fatality_id": _id(pick, 110),
         "event_id": pick.choice(["7", _id(pick, 600), _id(pick, 600)]),
         "fat_yearmonth": pick.choice(["195912", "202403", "-150", None]),
+        "fat_day": pick.choice(["10", "31", "32", None]),
         "fat_time": pick.choice(["5", " 930", "12345", ""]),
         "fatality_type": pick.choice(["D", "D", "I", "d", None]),
         "fatality_age": pick.choice(["0", "9", "10", "120", "121", "-1", None]),

@@ -43,6 +43,11 @@ def test_null_keys_match_only_on_request(spark):
     assert_rows(without_match(rows, table, ["k", "n"]), [("a", None), ("b", 1)])
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError):
+        lookup(frame(spark, [], "k int"), frame(spark, [], "k bigint"), ["k"])
+
+
 @pytest.mark.parametrize("known_blocks", [True, False])
 def test_running_totals_cross_blocks(spark, uncoalesced, known_blocks):
     pick = Random(1)

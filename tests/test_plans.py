@@ -10,7 +10,7 @@ from eventlake.analytics import maps, regions, storms, trends
 from eventlake.ingest.manifest import manifest_pending
 from eventlake.models.releases import release_diff
 from eventlake.models.staging import stage_details
-from eventlake.operators.lookup import lookup
+from eventlake.operators.lookup import BROADCAST_ROWS, lookup
 from eventlake.quality.expectations import check_not_null
 from eventlake.sources.listing import listing_extract
 
@@ -62,6 +62,11 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample, plan, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan(query(spark, sample)))
 
 
+@pytest.mark.parametrize(("counted", "broadcast"), [(None, False), (3, True), (BROADCAST_ROWS + 1, False)])
+def test_only_a_table_counted_as_small_is_broadcast(spark, plan, counted, broadcast):
+    assert ("Broadcast" in plan(lookup(spark.range(9), spark.range(3), ["id"], table_rows=counted))) == broadcast
+
+
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, plan, settings):
     settings(
         {
