@@ -45,7 +45,7 @@ def merge(manifest: DataFrame, sightings: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("updates"),
         F.col("crawled_at").alias("inserted_by"),
     )
-    rows = lookup(manifest.unionByName(unknown, True), _crawls_per_file(sightings), FILE_KEY)
+    rows = lookup(manifest.unionByName(unknown, allowMissingColumns=True), _crawls_per_file(sightings), FILE_KEY)
 
     # Only the first crawl to see a file inserts it; later ones find it known and may update it.
     inserted = F.col("inserted_by").isNotNull()

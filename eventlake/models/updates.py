@@ -101,8 +101,8 @@ def reload_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = ("rows_before", "rows_after", "event_ids_after")
     return (
-        rows_before.unionByName(rows_after, True)
-        .unionByName(reloaded, True)
+        rows_before.unionByName(rows_after, allowMissingColumns=True)
+        .unionByName(reloaded, allowMissingColumns=True)
         .groupBy("source_file")
         .agg(action.alias("action"), *(sum_or_zero(name).alias(name) for name in counts))
     )

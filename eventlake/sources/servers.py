@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.timestamps import local_time
-from eventlake.operators.lookup import without_match
+from eventlake.operators.lookup import lookup, without_match
 from eventlake.sources.catalog import directory_sources
 from eventlake.sources.listing import HTTP_OK
 from eventlake.sources.task_io import each_row
-from eventlake.storage.scratch import checkpoint
+from eventlake.storage.scratch import checkpoint, checkpoint_and_measure
 from eventlake.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -63,9 +63,11 @@ class RecordedServer:
     responses: DataFrame
 
     def deal(self, requests: DataFrame) -> DataFrame:
-        # An inner join lets Spark send a short list of requests to the bodies, not the reverse.
-        found = requests.join(self.responses, "url").withColumn("found", F.lit(True))
-        return found.unionByName(without_match(requests, self.responses, ["url"]), True)
+        # A short list of requests is sent to the bodies, so that these need not be shuffled.
+        requests, seen = checkpoint_and_measure(requests, rows=F.count("*"))
+        found = lookup(self.responses, requests, ["url"], "inner", table_rows=seen["rows"])
+        missing = without_match(requests, self.responses, ["url"])
+        return found.withColumn("found", F.lit(True)).unionByName(missing, allowMissingColumns=True)
 
     @staticmethod
     def open(request: dict) -> BinaryIO:

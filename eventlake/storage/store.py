@@ -10,16 +10,19 @@ import json
 import posixpath
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.operators.lookup import without_match
+from eventlake.operators.lookup import lookup
 from eventlake.storage import files
 
-# Each upsert adds an anti join to reading the table, so after this many it is written afresh.
+# Replaced rows stay in their files and are skipped on reading. After this many upserts the table is
+# written afresh without them.
 MAX_UPSERTS = 8
 
 
@@ -48,15 +51,25 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise LookupError(f"There is no table {name} in {self.store.root}")
-        rows = None
-        # Parts that only add rows are scanned together.
-        for replaces, parts in groupby(self.tables[name]["parts"], lambda part: part.get("replaces")):
-            added = self._scan(self.schema(name), *(part["path"] for part in parts))
-            if rows is not None and replaces:
-                keys = self._scan(added.select(replaces["key"]).schema, replaces["path"])
-                rows = without_match(rows, keys, replaces["key"], nulls_match=True, table_rows=replaces["rows"])
-            rows = added if rows is None else rows.unionByName(added)
-        return rows
+        table, schema = self.tables[name], self.schema(name)
+        # Parts that only add rows are scanned together, so each run is such parts or one upsert.
+        runs = [list(parts) for _, parts in groupby(table["parts"], lambda part: part.get("keys_path"))]
+        scans = [self._scan(schema, *(part["path"] for part in run)) for run in runs]
+        upserts = {turn: run[0] for turn, run in enumerate(runs) if turn and "keys_path" in run[0]}
+        if not upserts:
+            return reduce(DataFrame.union, scans)
+
+        key = table["key"]
+        key_schema = StructType([schema[column] for column in key])
+        replaced = _in_turns({turn: self._scan(key_schema, part["keys_path"]) for turn, part in upserts.items()})
+        rows = lookup(
+            _in_turns(dict(enumerate(scans))),
+            replaced.groupBy(*key).agg(F.max("_turn").alias("_replaced_in")),
+            key,
+            nulls_match=True,
+            table_rows=sum(part["keys"] for part in upserts.values()),
+        )
+        return rows.where(F.col("_turn") >= F.zeroifnull("_replaced_in")).drop("_turn", "_replaced_in")
 
     def begin(self) -> "Draft":
         """Start changes that can be committed as long as this is still the latest snapshot."""
@@ -84,16 +97,19 @@ class Draft(Snapshot):
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
     ) -> DataFrame:
-        """Like ``append``, but in place of all stored rows with the same key. No old file is rewritten.
+        """Like ``append``, but in place of all stored rows with the same key.
 
         ``replaced`` lists the keys to remove, where these are more than the keys of ``rows``.
-        Null keys equal each other.
+        Null keys equal each other. All upserts to a table must use the same key.
         """
+        if self.tables.get(name, {}).get("key", list(key)) != list(key):
+            raise ValueError(f"{name} is keyed by {self.tables[name]['key']}")
         path = self._save(name, rows)
         keys_path = path if replaced is None else self._save(name, replaced.select(*key))
-        key_rows = self._scan(rows.select(*key).schema, keys_path).count()
-        self._add_part(name, rows, {"path": path, "replaces": {"key": [*key], "path": keys_path, "rows": key_rows}})
-        if sum("replaces" in part for part in self.tables[name]["parts"]) > MAX_UPSERTS:
+        keys = self._scan(rows.select(*key).schema, keys_path).count()
+        self._add_part(name, rows, {"path": path, "keys_path": keys_path, "keys": keys})
+        self.tables[name]["key"] = list(key)
+        if sum("keys_path" in part for part in self.tables[name]["parts"]) > MAX_UPSERTS:
             self.write(name, self.read(name), self.properties(name))
         return self._scan(rows.schema, path)
 
@@ -161,3 +177,7 @@ class Store:
         while not missing(beyond):
             beyond *= 2
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
+
+
+def _in_turns(scans: Mapping[int, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (scan.withColumn("_turn", F.lit(turn)) for turn, scan in scans.items()))

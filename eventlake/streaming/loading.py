@@ -15,7 +15,7 @@ from eventlake.sources.archive import SCHEMAS
 from eventlake.storage.files import make_folder
 from eventlake.storage.scratch import cached
 from eventlake.storage.store import Draft, Snapshot
-from eventlake.streaming.runner import start, start_updating
+from eventlake.streaming.runner import BYTES_PER_BATCH, start, start_updating
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
@@ -32,6 +32,7 @@ def watch_landing(spark: SparkSession, landing_folder: str, source_name: str) ->
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", f"*{DATA_SUFFIX}")
+        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # By default Spark would ignore a file that is a week older than the newest it has seen.
         .option("maxFileAge", "36500d")
         .load(folder)

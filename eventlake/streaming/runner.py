@@ -23,10 +23,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A backlog is worked off in batches of at most this size. That bounds what a restart repeats, and
+# how many copies of one key a task can meet at a time.
+BYTES_PER_BATCH = 32 << 30
+
 
 def arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of Parquet files as they arrive anywhere under a folder, in a table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).parquet(folder)
 
 
 def start(
