@@ -85,7 +85,7 @@ def keyword_mentions(base: DataFrame, keywords: Sequence[str] = KEYWORDS) -> Dat
     It takes the base table, so that narratives are searched where they are read and never shuffled.
     """
     narratives = ("event_narrative", "episode_narrative")
-    # Looking behind only after the word has matched is several times faster than before it.
+    # Looking behind only after the word has matched spares doing so at every character.
     patterns = (rf"(?i){word}(?<![a-z]{word})(?![a-z])" for word in map(re.escape, keywords))
     mentions = F.array(*(F.concat_ws(" ", *narratives).rlike(pattern) for pattern in patterns))
     records = event_records(base, ["event_id", *RECORD_KEY, "state", "begin_at", *narratives]).select(

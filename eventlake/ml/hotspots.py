@@ -71,7 +71,7 @@ def _settle(points: DataFrame, centres: list[Centre], k: int) -> tuple[list[Cent
         moved = max(math.dist(centres[region.centre], (region.lat, region.lon)) for region in regions)
         at_rest = moved <= SETTLED_DEGREES and len(regions) == len(centres) and not added
         divisible = sorted((region.outlier for region in regions if region.points > 1), reverse=True)
-        added = [(outlier.lat, outlier.lon) for outlier in divisible[: k - len(regions)]]
+        added = [(outlier.lat, outlier.lon) for outlier in divisible[: k - len(regions)] if outlier.square > 0]
         if at_rest and not added:
             break
         centres = sorted([(region.lat, region.lon) for region in regions] + added)
@@ -86,7 +86,7 @@ def _regions(points: DataFrame, centres: list[Centre]) -> list[Row]:
         lambda centre: (lat - centre[0]) * (lat - centre[0]) + (lon - centre[1]) * (lon - centre[1]),
     )
     least = F.array_min("squares")
-    outlier = F.max(F.struct(least, lat, lon)).alias("outlier")
+    outlier = F.max(F.struct(least.alias("square"), lat, lon)).alias("outlier")
     regions = (
         points.withColumn("squares", squares)
         .groupBy((F.array_position("squares", least) - 1).alias("centre"))

@@ -78,7 +78,8 @@ def spread(files: DataFrame) -> tuple[DataFrame, int]:
     )
     by_size = math.ceil((total["bytes"] + total["files"] * OPEN_COST_BYTES) / GZIP_BYTES_PER_TASK)
     tasks = min(total["files"], max(by_size, files.sparkSession.sparkContext.defaultParallelism))
-    return files.repartition(max(tasks, 1), "source_name", "file_name"), total["files"]
+    # In turn and not by hash, which would give some tasks several large files and others none.
+    return files.repartition(max(tasks, 1)), total["files"]
 
 
 def unpack(files: DataFrame, folder: str) -> str:

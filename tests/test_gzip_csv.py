@@ -93,6 +93,11 @@ def test_a_load_without_files_fails(spark, tmp_path):
         load_base(Store(spark, str(tmp_path / "base")), LOCATIONS, str(tmp_path))
 
 
+def test_large_files_get_a_task_each(spark):
+    files, count = landing.spread(spark.range(40, numPartitions=1).withColumn("bytes", F.lit(1 << 30)))
+    assert (count, files.select(F.spark_partition_id()).distinct().count()) == (40, 40)
+
+
 def test_unpacking_refuses_names_that_leave_the_folder(spark, tmp_path):
     with pytest.raises(Exception, match="Not a file path"):
         landing.unpack(files_of(spark, {"../../outside": b""}), str(tmp_path / "landing"))

@@ -82,6 +82,21 @@ def test_attempts_count_once_for_their_own_day(deliver):
     assert_rows(tables.read(monitors.DOWNLOAD_HEALTH), expected)
 
 
+def test_a_job_that_keeps_running_picks_up_new_rows(spark, tmp_path):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    job = monitors.start_download_health(arrivals(spark, str(inbox), "download_log"), location, every="1 second")
+    try:
+        for number in (1, 2):
+            attempt = arrow_table([(number, "a", "s", day(1), True, 7, None)], "download_log")
+            pq.write_table(attempt, tmp_path / "unfinished")
+            (tmp_path / "unfinished").rename(inbox / f"{number}.parquet")
+            job.processAllAvailable()
+            assert Store(spark, location).read(monitors.DOWNLOAD_HEALTH).first().attempts == number
+    finally:
+        job.stop()
+
+
 def test_a_correction_moves_an_event_and_an_old_release_does_not_move_it_back(deliver):
     def release(name: str, *events: tuple) -> list[dict]:
         return loaded((dict(zip(("event_id", "state", "deaths_direct"), event)) for event in events), name)
