@@ -1,8 +1,9 @@
 """Matching death records with the event records loaded about the same time, whichever comes first.
 
 Spark's stream-stream outer join needs a watermark, and would lose the matches of late files. Here
-both sides are kept as tables. Each batch joins its new rows to all rows of the other side, appends
-the matches, and moves the deaths that found one out of the table of those still alone.
+the records of both sides are kept in a table. Each batch fetches the stored records of its own
+events, which tell both what it repeats and what its new rows match. It appends the matches, and
+moves the deaths that found one out of the table of those still alone.
 """
 
 from functools import partial
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.datasets import DETAILS, FATALITIES, LOAD_COLUMNS, RECORD_KEY
 from eventlake.models.staging import stage
-from eventlake.operators.lookup import lookup, without_match
+from eventlake.operators.lookup import lookup, with_match, without_match
+from eventlake.storage.scratch import cached
 from eventlake.storage.store import Draft, Snapshot
 from eventlake.streaming.runner import start_updating
 
@@ -35,8 +37,7 @@ def start_fatality_join(
     records = deaths.withColumn("is_death", F.lit(True)).unionByName(
         events.withColumn("is_death", F.lit(False)), allowMissingColumns=True
     )
-    distinct = records.dropDuplicates(["is_death", *RECORD_KEY])
-    return start_updating(distinct, location, partial(_apply_records, days), every)
+    return start_updating(records, location, partial(_apply_records, days), every)
 
 
 def joined_rows(tables: Snapshot) -> DataFrame:
@@ -45,13 +46,14 @@ def joined_rows(tables: Snapshot) -> DataFrame:
 
 
 def _apply_records(days: int, draft: Draft, batch: DataFrame) -> None:
-    earlier = draft.read(RECORDS) if RECORDS in draft else None
-    new = draft.append(RECORDS, batch)
-
-    matches = _match(new, draft.read(RECORDS), days)
-    if earlier is not None:
-        matches = matches.union(_match(earlier, new, days))
-    found = draft.append(MATCHED, matches).select(*_DEATH_KEY).distinct()
+    key = ["is_death", *RECORD_KEY]
+    with cached(batch.dropDuplicates(key)) as arrived:
+        stored = draft.read(RECORDS) if RECORDS in draft else arrived.limit(0)
+        ids = arrived.select("event_id").distinct()
+        with cached(with_match(stored, ids, ["event_id"], nulls_match=True, table_rows=ids.count())) as earlier:
+            new = draft.append(RECORDS, without_match(arrived, earlier, key))
+            matches = _match(new, new.unionByName(earlier), days).union(_match(earlier, new, days))
+            found = draft.append(MATCHED, matches).select(*_DEATH_KEY).distinct()
     alone = without_match(_deaths(new).select(*_DEATH), found, _DEATH_KEY)
     draft.upsert(ALONE, alone, _DEATH_KEY, replaced=found)
 
