@@ -50,6 +50,19 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     return lookup(leaders, least, ["leader"]).select("node", "component")
 
 
+def least_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: for nodes numbered from 0, the least node that the edges connect each with."""
+    # Union-find on whole arrays: hook each root under its least neighbour, then flatten the trees.
+    parent = np.arange(nodes)
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while ((grandparent := parent[parent]) != parent).any():
+            parent = grandparent
+        left, right = parent[left], parent[right]
+    return parent
+
+
 def _merge_nodes(edges: DataFrame, number: int, edges_per_merge: int) -> DataFrame:
     """Each node with the ``leader`` it merges into; ``split`` if tasks disagreed about that.
 
@@ -103,17 +116,7 @@ def _merge(edges: pa.Table) -> pa.RecordBatch:
     priorities = np.concatenate([priority_a, priority_b])[first]
     by_priority = np.argsort(priorities)
     left, right = np.split(np.argsort(by_priority)[ends], 2)
-
-    # Union-find on whole arrays: hook each root under its least neighbour, then flatten the trees.
-    parent = np.arange(len(nodes))
-    while (apart := left != right).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while ((grandparent := parent[parent]) != parent).any():
-            parent = grandparent
-        left, right = parent[left], parent[right]
-
-    leaders = by_priority[parent]
+    leaders = by_priority[least_reachable(len(nodes), left, right)]
     return pa.record_batch(
         {"node": nodes[by_priority], "leader": nodes[leaders], "priority": priorities[leaders]}
     )

@@ -9,6 +9,7 @@ import io
 import posixpath
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -63,8 +64,9 @@ def partial_name(file_name: str, writer: str = "") -> str:
     return f".{hashlib.sha256(file_name.encode()).hexdigest()[:32]}{writer}{PARTIAL_SUFFIX}"
 
 
-def write_whole(content: BinaryIO, target: str, writer: str = "") -> int:
-    """Copy a stream to a file that gets its name only when complete; return its length."""
+@contextmanager
+def whole_file(target: str, writer: str = "") -> Iterator[pa.NativeFile]:
+    """A stream to a file that gets its name only when complete."""
     file_system, path = locate(target)
     folder, name = posixpath.split(path)
     file_system.create_dir(folder)
@@ -72,11 +74,16 @@ def write_whole(content: BinaryIO, target: str, writer: str = "") -> int:
     output = file_system.open_output_stream(partial, compression=None)
     try:
         with output:
-            while chunk := content.read(CHUNK_BYTES):
-                output.write(chunk)
-            length = output.tell()
+            yield output
         file_system.move(partial, path)
     except Exception:
         file_system.delete_file(partial)
         raise
-    return length
+
+
+def write_whole(content: BinaryIO, target: str, writer: str = "") -> int:
+    """Copy a stream to a file that gets its name only when complete; return its length."""
+    with whole_file(target, writer) as output:
+        while chunk := content.read(CHUNK_BYTES):
+            output.write(chunk)
+        return output.tell()

@@ -8,22 +8,22 @@ from pyspark.sql import SparkSession
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority that Spark would resolve it to."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     file_system.mkdirs(hadoop_path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -33,7 +33,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def is_lumpy_parquet(spark: SparkSession, path: str) -> bool:
     """True for a single Parquet file of over a megabyte that has fewer row groups than there are cores."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     status = file_system.getFileStatus(hadoop_path)
     if status.isDirectory() or status.getLen() <= 1 << 20:
         return False
@@ -50,17 +50,18 @@ def create_once(spark: SparkSession, path: str, text: str) -> None:
     """
     folder, name = posixpath.split(path)
     unfinished = f"{folder}.{uuid4().hex}.tmp"
-    file_system, written = _resolve(spark, f"{unfinished}/{name}")
+    file_system, written = resolve(spark, f"{unfinished}/{name}")
     stream = file_system.create(written, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    moved = file_system.rename(written.getParent(), _resolve(spark, folder)[1])
+    moved = file_system.rename(written.getParent(), resolve(spark, folder)[1])
     if not moved or exists(spark, f"{folder}/{posixpath.basename(unfinished)}"):
         raise FileExistsError(path)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that takes it."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -4,13 +4,16 @@ Intermediate results go there and not to executors' disks, so losing an executor
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from eventlake.storage.files import resolve
+
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -41,9 +44,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike with a checkpoint, readers get only the columns they ask for, and Spark plans their
     joins by the true size. That matters for rows unpacked from files, which it takes for small.
     """
-    path = work_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, work_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For a job of many steps: a ``materialize`` whose tables are removed when the block ends.
+
+    Within the block a step's shuffle files are freed as soon as it is over, so the job needs disk
+    for its largest step and not for all of them. Use ``materialize`` itself for the last result.
+    """
+    folder = work_folder(spark, "interim")
+    before = spark.conf.get(FREE_SHUFFLES_SETTING)
+    spark.conf.set(FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex[:12]}")
+    finally:
+        spark.conf.set(FREE_SHUFFLES_SETTING, before)
+        file_system, own_folder = resolve(spark, folder)
+        file_system.delete(own_folder, True)
 
 
 @contextmanager
@@ -56,6 +75,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(WORK_FOLDER_SETTING, None) or context.getCheckpointDir()
