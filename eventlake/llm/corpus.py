@@ -43,6 +43,13 @@ def attach(rows: DataFrame, key: Mapping[str, Column], found: DataFrame, **optio
     return joined.drop(*private.values())
 
 
+def with_fields(rows: DataFrame, result: Column) -> DataFrame:
+    """Add the fields of a struct as columns, replacing any so named."""
+    name = unused_name(rows, "result")
+    rows = rows.withColumn(name, result)
+    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
+
+
 def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs`` for each key in ``kept``: of several, the first by its other columns."""
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
