@@ -46,7 +46,7 @@ def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 64, seed
     with interim_tables(docs.sparkSession) as interim:
         keys = docs.select(F.col(key).alias("key"), "size").groupBy("key")
         keys = interim(keys.agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
-        ranges = _even_ranges(keys, shards * ranges_per_shard)
+        ranges = _even_ranges(keys, shards, ranges_per_shard)
 
     packed = list(_pack(ranges, shards))
     shard_of = constant_array([shard for shard, _ in packed], "int")
@@ -85,11 +85,14 @@ def _sort_key(seed: int) -> Column:
     return F.concat(*(F.lpad(F.hex(F.xxhash64(name, F.lit(seed))), DIGITS, "0") for name in ("text", "doc_id")))
 
 
-def _even_ranges(keys: DataFrame, wanted: int) -> list[Row]:
+def _even_ranges(keys: DataFrame, shards: int, ranges_per_shard: int) -> list[Row]:
     """Start from one range, and divide overfull ones until only single keys are left among them."""
     ranges = _measure(keys, [""])
-    target = sum(part.size for part in ranges) / wanted
+    share = sum(part.size for part in ranges) / shards
     for draw in count():
+        # A record that fills a shard alone would only make the ranges of the others coarse.
+        divisible = sum(part.size for part in ranges if part.size <= share or part.least != part.greatest)
+        target = divisible / (shards * ranges_per_shard)
         widths = [_splitter_width(part, target) for part in ranges]
         if not any(widths):
             return ranges
