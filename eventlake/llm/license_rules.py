@@ -32,16 +32,19 @@ _GRANT = (
 _VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?v?"
 _OR_LATER = r"(?:\+| (?:of the license )?or (?:at your option )?(?:any )?later)"
 
+# A name that also means other things counts only in a tag, before the word "license", or at a clause's end.
+_AMBIGUOUS = r"(?:(?<=identifier ){0}|{0}(?= (?:style )?license|$| or | and ))"
+
 # Licences that one sentence can name: their terms, and the pattern of the name.
 _NAMED = {
     "Apache-2.0": ("permissive", rf"apache(?: software)?{_VERSION}2(?: 0)?"),
-    "MIT": ("permissive", r"(?:mit|expat)(?= (?:style )?license|$| or | and )"),
+    "MIT": ("permissive", _AMBIGUOUS.format("(?:mit|expat)")),
     "BSD-3-Clause": ("permissive", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)"),
     "BSD-2-Clause": ("permissive", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
     "BSD": ("permissive", r"bsd(?: style)? license"),
-    "ISC": ("permissive", r"isc(?= license|$)"),
+    "ISC": ("permissive", _AMBIGUOUS.format("isc")),
     "BSL-1.0": ("permissive", r"(?:boost software license|bsl 1 0)"),
-    "Zlib": ("permissive", r"zlib(?= license|$)"),
+    "Zlib": ("permissive", _AMBIGUOUS.format("zlib")),
     "MPL-2.0": ("copyleft", rf"(?:mozilla public|mpl){_VERSION}2(?: 0)?"),
     "EPL-2.0": ("copyleft", rf"(?:eclipse public|epl){_VERSION}2(?: 0)?"),
     "EPL-1.0": ("copyleft", rf"(?:eclipse public|epl){_VERSION}1(?: 0)?"),
