@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.datasets import DATASETS, LOAD_COLUMNS, Dataset
-from eventlake.storage.files import is_lumpy_parquet
 
 # What jobs over an archive take for "now" unless told otherwise, so that their results repeat.
 AS_OF = datetime(2025, 3, 10, 7)
@@ -40,23 +39,19 @@ SCHEMAS = {
     ),
     "remote_files": "url string, body binary",
     "landed_files": "file_name string, source_name string, landed_at timestamp_ntz, body binary",
+    "county_outlines": (
+        "county_id bigint, state_fips int, cz_fips int, cz_name string, "
+        "rings array<array<struct<lat: double, lon: double>>>"
+    ),
     **{f"raw_{name}": _raw_schema(dataset) for name, dataset in DATASETS.items()},
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, costly: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder of files.
-
-    Say ``costly`` if processing a row takes far longer than shuffling it. A single file that would
-    leave cores idle is then dealt out to all of them. A folder of files is never shuffled.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if costly and is_lumpy_parquet(spark, path):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder of files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_raw(spark: SparkSession, data_dir: str, dataset: Dataset, costly: bool = False) -> DataFrame:
+def read_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """Read the loaded, all-text records of a dataset."""
-    return read_table(spark, data_dir, f"raw_{dataset.name}", costly)
+    return read_table(spark, data_dir, f"raw_{dataset.name}")

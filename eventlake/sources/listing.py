@@ -11,6 +11,7 @@ from eventlake.functions import markup
 from eventlake.functions.timestamps import parse_listing_time
 from eventlake.operators.evaluation import evaluated_once
 from eventlake.sources.archive import read_table
+from eventlake.tasks import deal_out
 from eventlake.sources.catalog import directory_sources
 
 HTTP_OK = 200
@@ -25,7 +26,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``flaw`` is null for a listed file, else ``few_cells``, ``no_link`` or ``bad_time``.
     """
     cells = (
-        pages.where(F.col("status") == HTTP_OK)
+        deal_out(pages.where(F.col("status") == HTTP_OK), "fetch_id")
         .select("fetch_id", "url", F.explode(markup.table_rows(F.col("html"))).alias("row"))
         .withColumn("cells", markup.data_cells(F.col("row")))
     )
@@ -79,13 +80,13 @@ def count_verdicts(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def listing_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file records that the archive's directory pages hold for each source."""
-    rows = parse_pages(read_table(spark, data_dir, "listing_pages", costly=True))
+    rows = parse_pages(read_table(spark, data_dir, "listing_pages"))
     return sightings(rows, read_table(spark, data_dir, "source_catalog"))
 
 
 def listing_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every table row of the directory pages, to show why a file is not picked up."""
-    rows = parse_pages(read_table(spark, data_dir, "listing_pages", costly=True))
+    rows = parse_pages(read_table(spark, data_dir, "listing_pages"))
     return count_verdicts(rows, read_table(spark, data_dir, "source_catalog"))
 
 

@@ -31,15 +31,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def is_lumpy_parquet(spark: SparkSession, path: str) -> bool:
-    """True for a single Parquet file of over a megabyte that has fewer row groups than there are cores."""
-    file_system, hadoop_path = resolve(spark, path)
-    status = file_system.getFileStatus(hadoop_path)
-    if status.isDirectory() or status.getLen() <= 1 << 20:
-        return False
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), status)
-    return footer.getBlocks().size() < spark.sparkContext.defaultParallelism
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, hadoop_path = resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def create_once(spark: SparkSession, path: str, text: str) -> None:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlake.sources.archive import SCHEMAS
-from eventlake.storage.scratch import runs_locally
 from eventlake.storage.store import Draft, Store
 
 # State grows with the number of keys, so it lives on disk, and only its changes are uploaded.
@@ -39,10 +38,7 @@ def start(
 ) -> StreamingQuery:
     """Process what has arrived and stop, or with ``every`` (like ``"5 minutes"``) keep running."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    settings = dict(STATE_SETTINGS)
-    if runs_locally(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    with _defaults(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{location}/progress").trigger(**trigger).start()
 
 

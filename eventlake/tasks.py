@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -16,6 +16,11 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def deal_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows that cost far more than their bytes suggest, so that no partitions are merged for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at once, so that the last tasks of one do not leave the cluster idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:
