@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.datasets import DETAILS, FATALITIES, LOAD_COLUMNS, LOCATIONS, Dataset
+from eventlake.datasets import DETAILS, FATALITIES, LOCATIONS, Dataset
 from eventlake.functions.timestamps import local_time
 from eventlake.sources import gzip_csv, landing
 from eventlake.sources.archive import AS_OF, read_table
@@ -29,24 +29,27 @@ class Load:
 
 def base_rows(scanned: DataFrame, loaded_at: Column) -> DataFrame:
     """The records of a scan in the shape of a base table."""
-    return gzip_csv.records(scanned, LOAD_COLUMNS).withColumn("etl_inserted_at", loaded_at)
+    return gzip_csv.records(scanned).withColumn("etl_inserted_at", loaded_at)
 
 
 def base_properties(dataset: Dataset) -> dict[str, str]:
     return {"layer": "base", "raw_dataset": dataset.name, "grain": "row"}
 
 
-def write_base(draft: Draft, dataset: Dataset, pattern: str, run_at: datetime) -> Load:
-    """Replace the dataset's base table with the files that match the pattern.
+def write_base(draft: Draft, dataset: Dataset, files: str | DataFrame, run_at: datetime) -> Load:
+    """Replace the dataset's base table with the files that match a pattern, or that a DataFrame lists.
 
-    The table has the dataset's columns and every other one that a header names. Malformed records
-    and unreadable files are left out. Raises ``FileNotFoundError`` if no file matches.
+    One task lists a folder, so for a very large one take the files from ``landing.locate_files``.
+    The table has the dataset's columns, and every other one that a header names in the map
+    ``other_columns``. Malformed records and unreadable files are left out. Raises
+    ``FileNotFoundError`` if there is no file.
     """
-    files, found = landing.spread(landing.find_files(draft.store.spark, pattern))
+    listed = landing.find_files(draft.store.spark, files) if isinstance(files, str) else files
+    dealt, found = landing.spread(listed)
     if not found:
-        raise FileNotFoundError(f"No file matches {pattern}")
+        raise FileNotFoundError(f"No file of {dataset.name} in {files}")
     counts = Observation()
-    scanned = gzip_csv.scan(files, gzip_csv.header_names(files, dataset.columns)).observe(
+    scanned = gzip_csv.scan(dealt, list(dataset.columns)).observe(
         counts,
         F.count_if(F.col("kind") == gzip_csv.HEADER).alias("readable_files"),
         F.count_if(F.col("kind") == gzip_csv.RECORD).alias("records"),

@@ -16,33 +16,30 @@ from eventlake.sources import gzip_csv
 from eventlake.sources.archive import AS_OF, read_raw, read_table
 from eventlake.sources.landing import data_files
 from eventlake.storage.scratch import materialize, work_folder
-from eventlake.storage.store import Store
+from eventlake.storage.store import Draft, Store
 
 
 def upsert_events(store: Store, files: DataFrame, run_at: datetime | None = None) -> DataFrame:
     """Upsert event files into the stored current events; give each changed id and its ``action``.
 
     A record replaces the stored one unless that came from a later release, so an old release that
-    lands late does no harm. Nothing is deleted.
+    lands late does no harm. A row keeps its load time if nothing else in it changes, so applying the
+    same files again changes no stored value. Nothing is deleted.
     """
     draft = store.begin()
     scanned = gzip_csv.scan(files, list(DETAILS.columns))
     updates = materialize(current(base_rows(scanned, local_time(run_at or datetime.now()))))
     table = draft.read(EVENTS) if EVENTS in draft else updates.limit(0)
+    values = F.struct(*updates.drop("etl_inserted_at").columns)
     stored = with_match(table, updates, ["event_id"], table_rows=updates.count()).select(
-        "event_id",
-        F.col("source_file").alias("stored_file"),
-        F.col("etl_inserted_at").alias("stored_at"),
+        "event_id", values.alias("stored"), F.col("etl_inserted_at").alias("stored_at")
     )
-    is_new = F.col("stored_file").isNull()
-    # A file applied again keeps its load time, so that doing so changes no stored value.
-    same_file = F.col("source_file") == F.col("stored_file")
+    is_new = F.col("stored").isNull()
+    loaded_at = F.when(values == F.col("stored"), F.col("stored_at")).otherwise(F.col("etl_inserted_at"))
     changes = (
         lookup(updates, stored, ["event_id"])
-        .where(is_new | (F.col("source_file") >= F.col("stored_file")))
-        .withColumn(
-            "etl_inserted_at", F.when(same_file, F.col("stored_at")).otherwise(F.col("etl_inserted_at"))
-        )
+        .where(is_new | (F.col("source_file") >= F.col("stored.source_file")))
+        .withColumn("etl_inserted_at", loaded_at)
     )
     draft.upsert(EVENTS, changes.select(updates.columns), ["event_id"])
     draft.commit()
@@ -57,20 +54,24 @@ def reload_files(
     All files change in one commit, and a file without records loses its rows.
     """
     draft = store.begin()
-    scanned = materialize(gzip_csv.scan(files, gzip_csv.header_names(files, dataset.columns)))
-    readable = scanned.where(F.col("kind") == gzip_csv.HEADER)
-    reloaded = readable.select(F.col("file_name").alias("source_file"))
-    rows = base_rows(scanned, local_time(run_at or datetime.now()))
-    draft.upsert(dataset.base_table, rows, ["source_file"], replaced=reloaded)
+    reloaded, _ = replace_files(draft, dataset, files, run_at or datetime.now())
     draft.commit()
     return reloaded
 
 
+def replace_files(draft: Draft, dataset: Dataset, files: DataFrame, run_at: datetime) -> tuple[DataFrame, DataFrame]:
+    """The change that ``reload_files`` commits; gives the ``source_file``s, and their new rows."""
+    scanned = materialize(gzip_csv.scan(files, list(dataset.columns)))
+    reloaded = scanned.where(F.col("kind") == gzip_csv.HEADER).select(F.col("file_name").alias("source_file"))
+    rows = base_rows(scanned, local_time(run_at))
+    return reloaded, draft.upsert(dataset.base_table, rows, ["source_file"], replaced=reloaded)
+
+
 def upsert_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current events after the landed releases were upserted, with what happened to each."""
     store = Store(spark, work_folder(spark, "events"))
-    store.replace(EVENTS, current(read_raw(spark, data_dir, DETAILS, costly=True)))
-    files = data_files(read_table(spark, data_dir, "landed_files", costly=True), DETAILS.name)
+    store.replace(EVENTS, current(read_raw(spark, data_dir, DETAILS)))
+    files = data_files(read_table(spark, data_dir, "landed_files"), DETAILS.name)
     actions = upsert_events(store, files, AS_OF)
     action = F.coalesce("action", F.lit("kept")).alias("action")
     return lookup(store.read(EVENTS), actions, ["event_id"]).select(
@@ -82,7 +83,7 @@ def reload_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the landed event files into the base table; rows per file before and after."""
     store = Store(spark, work_folder(spark, "base"))
     before = store.replace(DETAILS.base_table, read_raw(spark, data_dir, DETAILS), base_properties(DETAILS))
-    files = data_files(read_table(spark, data_dir, "landed_files", costly=True), DETAILS.name)
+    files = data_files(read_table(spark, data_dir, "landed_files"), DETAILS.name)
     reloaded = reload_files(store, DETAILS, files, AS_OF).withColumn("reloaded", F.lit(True))
 
     rows_before = before.groupBy("source_file").agg(F.count("*").alias("rows_before"))

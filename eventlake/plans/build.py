@@ -56,10 +56,10 @@ def build(
     warehouse_location: str,
     with_tests: bool = True,
     with_marts: bool = False,
-    patterns: Mapping[str, str] | None = None,
+    patterns: Mapping[str, str | DataFrame] | None = None,
     run_at: datetime | None = None,
 ) -> Build:
-    """Build all models afresh. ``patterns`` may say, per dataset name, where else its files lie.
+    """Build all models afresh. ``patterns`` may say, per dataset name, where else its files lie, or list them.
 
     A dataset without a readable file is an error and what depends on it is skipped; the others
     are still built. Anything but full success leaves the published side as it was.
@@ -143,7 +143,7 @@ def run_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_sizes(Warehouse(spark, location).published())
 
 
-def _load_all(draft: Draft, patterns: Mapping[str, str], run_at: datetime) -> dict[Dataset, Load]:
+def _load_all(draft: Draft, patterns: Mapping[str, str | DataFrame], run_at: datetime) -> dict[Dataset, Load]:
     def load(dataset: Dataset) -> Load:
         try:
             return write_base(draft, dataset, patterns[dataset.name], run_at)

@@ -1,6 +1,6 @@
 """Audits of landed files: their records, their headers, and their place in the manifest."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from eventlake.datasets import DATASETS, Dataset
 from eventlake.functions.file_names import PARTIAL_SUFFIX
 from eventlake.ingest.manifest import FILE_KEY, TABLE
+from eventlake.operators.totals import sums
 from eventlake.sources import gzip_csv
 from eventlake.sources.archive import read_raw, read_table
 from eventlake.sources.gzip_csv import HEADER, LONG, RECORD, SHORT, UNREADABLE
 from eventlake.sources.landing import data_files
-from eventlake.storage.scratch import work_folder
+from eventlake.storage.scratch import checkpoint, work_folder
 
 
 @dataclass(frozen=True)
@@ -49,43 +50,27 @@ class Split:
         )
 
 
-def split_rejects(files: DataFrame, location: str) -> Split:
-    """Write good records, rejected ones and unreadable files to a new folder, in one pass."""
-    lines = gzip_csv.scan(files, gzip_csv.header_names(files))
+def split_rejects(files: DataFrame, location: str, columns: Sequence[str] = ()) -> Split:
+    """Write good records, rejected ones and unreadable files to a new folder, in one pass.
+
+    Good records have the given ``columns``, and all their others in a map.
+    """
+    lines = gzip_csv.scan(files, columns)
     lines.write.partitionBy("kind").parquet(location)
     return Split(files.sparkSession.read.schema(lines.schema).parquet(location))
 
 
 def column_coverage(files: DataFrame) -> DataFrame:
     """Unite each source's files by column name; per column, how many files and records have it."""
-    names = gzip_csv.header_names(files)
-    filled = [f"filled_{position}" for position in range(len(names))]
-    per_file = (
-        gzip_csv.scan(files, names)
-        .groupBy(*FILE_KEY, "header")
-        .agg(
-            F.count("line_no").alias("records"),
-            *(F.count(F.col("fields")[name]).alias(count) for name, count in zip(names, filled)),
-        )
-        .select(*FILE_KEY, "header", "records", F.array(*filled).cast("array<bigint>").alias("filled"))
-        # By now a file is two rows, one with its header and one with its counts.
-        .groupBy(*FILE_KEY)
-        .agg(*(F.max(name).alias(name) for name in ("header", "records", "filled")))
-    )
-    listed = F.lit(names).cast("array<string>")
-    has_column = F.array_contains("header", F.col("column_name"))
-    values = F.col("filled")[F.col("position")]
-    return (
-        per_file.select("*", F.posexplode(listed).alias("position", "column_name"))
-        .groupBy("source_name", "column_name")
-        .agg(
-            F.count_if(has_column).alias("files"),
-            F.sum(values).alias("filled"),
-            F.sum(F.when(has_column, F.col("records") - values).otherwise(0)).alias("empty"),
-            F.sum(F.when(has_column, 0).otherwise(F.col("records"))).alias("absent"),
-        )
-        .where(F.col("files") > 0)
+    per_file = checkpoint(gzip_csv.value_counts(files))
+    per_source = per_file.groupBy("source_name").agg(F.sum("records").alias("all_records"))
+    per_column = (
+        per_file.select("source_name", "records", F.inline(F.arrays_zip("header", "filled")))
+        .groupBy("source_name", F.col("header").alias("column_name"))
+        .agg(F.count("*").alias("files"), *sums("filled", "records"))
     )
+    missing = {"empty": F.col("records") - F.col("filled"), "absent": F.col("all_records") - F.col("records")}
+    return per_column.join(per_source, "source_name").withColumns(missing).drop("records", "all_records")
 
 
 def compare_with_manifest(landed: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -148,13 +133,13 @@ def load_gaps(manifest: DataFrame, tables: Mapping[Dataset, DataFrame]) -> DataF
 
 def csv_reject_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the malformed records that a load drops silently, and count them per landed file."""
-    files = data_files(read_table(spark, data_dir, "landed_files", costly=True))
+    files = data_files(read_table(spark, data_dir, "landed_files"))
     return split_rejects(files, work_folder(spark, "split")).per_file
 
 
 def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the headers of the landed files drift: which share of files and records has a column."""
-    return column_coverage(data_files(read_table(spark, data_dir, "landed_files", costly=True)))
+    return column_coverage(data_files(read_table(spark, data_dir, "landed_files")))
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,10 @@ instead, in blocks; gzip allows no more than one task per file in either case.
 A file is *readable* if it is a complete gzip stream with a header line. Its *records* are the
 lines with as many fields as that header. Empty fields are null and nothing is trimmed.
 
+Only the end of a gzip stream shows that it is complete, and no record may be given before that. A
+task therefore inflates a file into memory and parses it there. Only one that is too large for that is
+inflated twice: once to check it, once to parse it.
+
 ``files`` has ``source_name``, ``file_name`` and either ``path`` or ``body``, and may be a stream.
 """
 
@@ -15,8 +19,10 @@ import csv
 import gzip
 import io
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +41,28 @@ HEADER, RECORD, SHORT, LONG, UNREADABLE = "header", "record", "short", "long", "
 
 # How much text is parsed at once. It grows for a file whose records are longer.
 BLOCK_BYTES = 4 << 20
+# How much of a file's text a task may hold.
+HELD_BYTES = 128 << 20
+
+# The map in which a record keeps the columns of its file that were not asked for by name.
+OTHER_COLUMNS = "other_columns"
 
 # Errors in the content. Any other error fails the task, so that Spark tries it again.
 _CORRUPT = (gzip.BadGzipFile, EOFError, zlib.error)
 
+# Opens the inflated content of one file, from its start.
+Opener = Callable[[], AbstractContextManager[BinaryIO]]
 
-def scan(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+
+def scan(files: DataFrame, columns: Sequence[str], held_bytes: int = HELD_BYTES) -> DataFrame:
     """Everything in the files, with ``kind`` saying what each row is.
 
     Each file gives one ``header`` row with its column names, or one ``unreadable`` row. A
-    ``record`` has its number in ``line_no`` and the wanted lower-case columns in the struct
-    ``fields``. A ``short`` or ``long`` line has its ``text``.
+    ``record`` has its number in ``line_no``, and in the struct ``fields`` the given lower-case
+    columns and the map of all others, null if there are none. A ``short`` or ``long`` line has its
+    ``text``. So the schema is the same whatever the headers say.
     """
+    fields = dict.fromkeys(columns, pa.string()) | {OTHER_COLUMNS: pa.map_(pa.string(), pa.string())}
     schema = pa.schema(
         {
             "source_name": pa.string(),
@@ -55,41 +71,26 @@ def scan(files: DataFrame, columns: Sequence[str]) -> DataFrame:
             "header": pa.list_(pa.string()),
             "text": pa.string(),
             "line_no": pa.int64(),
-            "fields": pa.struct(dict.fromkeys(columns or ["_"], pa.string())),
+            "fields": pa.struct(fields),
         }
     )
-    return _contents(files).mapInArrow(partial(_scan_partition, schema), from_arrow_schema(schema))
-
+    return _contents(files).mapInArrow(partial(_scan_partition, schema, held_bytes), from_arrow_schema(schema))
 
-def records(scanned: DataFrame, reserved: Iterable[str] = ()) -> DataFrame:
-    """The records of a scan: their columns, then ``source_file`` and ``line_no``.
 
-    A column that is named like one of these two, or a ``reserved`` name, counts as its repeat.
-    """
-    taken = list(dict.fromkeys(["source_file", "line_no", *reserved]))
-    names = scanned.schema["fields"].dataType.names
-    flat_names = unique_names([*taken, *names])[len(taken) :]
-    return (
-        scanned.where(F.col("kind") == RECORD)
-        .select("fields.*", "file_name", "line_no")
-        .toDF(*flat_names, "source_file", "line_no")
-    )
+def records(scanned: DataFrame) -> DataFrame:
+    """The records of a scan: their columns, then ``source_file`` and ``line_no``."""
+    return scanned.where(F.col("kind") == RECORD).select("fields.*", F.col("file_name").alias("source_file"), "line_no")
 
 
-def headers(files: DataFrame, verify: bool = True) -> DataFrame:
-    """Each file's column names as ``header``, which is empty for an unreadable file.
-
-    Without ``verify`` only the start of each file is read, so one that is cut off goes unnoticed.
-    """
-    return _contents(files).mapInArrow(
-        partial(_read_headers, verify), "source_name string, file_name string, header array<string>"
-    )
+def headers(files: DataFrame) -> DataFrame:
+    """Each file's column names as ``header``, which is empty for an unreadable file."""
+    return _contents(files).mapInArrow(_read_headers, "source_name string, file_name string, header array<string>")
 
 
-def header_names(files: DataFrame, first: Iterable[str] = ()) -> list[str]:
-    """The ``first`` names, then all others that any header has."""
-    names = headers(files, verify=False).select(F.explode("header").alias("name")).distinct()
-    return list(dict.fromkeys([*first, *sorted(row.name for row in names.collect())]))
+def value_counts(files: DataFrame) -> DataFrame:
+    """Per readable file: its ``header``, its ``records``, and how many of them have ``filled`` each column."""
+    schema = "source_name string, header array<string>, records bigint, filled array<bigint>"
+    return _contents(files).mapInArrow(_count_values, schema)
 
 
 def unique_names(header: Iterable[str]) -> list[str]:
@@ -108,30 +109,52 @@ def _contents(files: DataFrame) -> DataFrame:
     return files.select("source_name", "file_name", "body" if "body" in files.columns else "path")
 
 
-def _read_headers(verify: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = pa.array([_header(file, verify) for file in each_row([batch])], pa.list_(pa.string()))
-        yield batch.select(["source_name", "file_name"]).append_column("header", found)
+@contextmanager
+def _inflated(file: dict) -> Iterator[BinaryIO]:
+    with open_file(file) as packed, gzip.open(packed) as content:
+        yield content
 
 
-def _header(file: dict, verify: bool) -> list[str]:
-    csv.field_size_limit(2**31 - 1)
+def _open_checked(file: dict, held_bytes: int) -> tuple[list[str], Opener | None]:
+    """The header of a file, empty if it is unreadable, and the way to its content."""
+    held = io.BytesIO()
     try:
-        with open_file(file) as packed, gzip.open(packed) as content:
-            text = io.TextIOWrapper(content, "utf-8-sig", errors="replace", newline="")
-            header = next(filter(None, csv.reader(text)), [])
-            while verify and content.read(CHUNK_BYTES):
-                pass
+        with _inflated(file) as content:
+            while chunk := content.read(CHUNK_BYTES):
+                if held.tell() <= held_bytes:
+                    held.write(chunk)
     except _CORRUPT:
-        return []
-    return unique_names(header)
+        return [], None
+    opener = partial(io.BytesIO, held.getvalue()) if held.tell() <= held_bytes else partial(_inflated, file)
+
+    csv.field_size_limit(2**31 - 1)
+    with opener() as content:
+        text = io.TextIOWrapper(content, "utf-8-sig", errors="replace", newline="")
+        return unique_names(next(filter(None, csv.reader(text)), [])), opener
 
 
-def _scan_partition(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = pa.array([_open_checked(file, CHUNK_BYTES)[0] for file in each_row([batch])], pa.list_(pa.string()))
+        yield batch.select(["source_name", "file_name"]).append_column("header", found)
+
+
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in each_row(batches):
+        header, opener = _open_checked(file, HELD_BYTES)
+        if header:
+            count, empty = 0, np.zeros(len(header), np.int64)
+            for lines in (lines for kind, lines in _lines(file, opener, header) if kind == RECORD):
+                count, empty = count + len(lines), empty + [column.null_count for column in lines.columns]
+            counted = {"source_name": file["source_name"], "header": header, "records": count, "filled": count - empty}
+            yield pa.RecordBatch.from_pylist([counted])
+
+
+def _scan_partition(schema: pa.Schema, held_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Small files are sent on together, as every batch has a fixed cost per column.
     held, size = [], 0
     for file in each_row(batches):
-        for batch in _scan_file(file, schema):
+        for batch in _scan_file(file, schema, held_bytes):
             held.append(batch)
             size += batch.get_total_buffer_size()
             if size >= BLOCK_BYTES or len(held) >= 256:
@@ -141,38 +164,49 @@ def _scan_partition(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Ite
         yield pa.concat_batches(held)
 
 
-def _scan_file(file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _scan_file(file: dict, schema: pa.Schema, held_bytes: int) -> Iterator[pa.RecordBatch]:
     def rows(kind: str, count: int, **values: pa.Array) -> pa.RecordBatch:
         same = {"source_name": file["source_name"], "file_name": file["file_name"], "kind": kind}
         values |= {name: pa.repeat(pa.scalar(text, pa.string()), count) for name, text in same.items()}
         arrays = [values[f.name] if f.name in values else pa.nulls(count, f.type) for f in schema]
         return pa.record_batch(arrays, schema=schema)
 
-    header = _header(file, verify=True)
+    header, opener = _open_checked(file, held_bytes)
     if not header:
         yield rows(UNREADABLE, 1)
         return
     yield rows(HEADER, 1, header=pa.array([header]))
 
-    wanted = schema.field("fields").type.names
     read = 0
-    for kind, lines in _lines(file, header, wanted):
+    for kind, lines in _lines(file, opener, header):
         if kind == RECORD:
             numbers = pa.array(np.arange(read + 1, read + 1 + len(lines)))
-            yield rows(kind, len(lines), line_no=numbers, fields=lines)
+            yield rows(kind, len(lines), line_no=numbers, fields=_by_name(lines, schema.field("fields").type))
             read += len(lines)
         else:
             yield rows(kind, len(lines), text=lines)
 
 
-def _lines(file: dict, header: list[str], wanted: list[str]) -> Iterator[tuple[str, pa.Array]]:
+def _by_name(lines: pa.RecordBatch, fields: pa.StructType) -> pa.StructArray:
+    count, others = len(lines), dict(zip(lines.column_names, lines.columns))
+    absent = pa.nulls(count, pa.string())
+    named = [others.pop(name, absent) for name in fields.names[:-1]]
+    rest = pa.nulls(count, fields.field(OTHER_COLUMNS).type)
+    if others:
+        row, column = np.divmod(np.arange(count * len(others)), len(others))
+        values = pa.concat_arrays(list(others.values())).take(column * count + row)
+        rest = pa.MapArray.from_arrays(np.arange(count + 1) * len(others), pa.array(list(others)).take(column), values)
+    return pa.StructArray.from_arrays([*named, rest], fields=list(fields))
+
+
+def _lines(file: dict, opener: Opener, header: list[str]) -> Iterator[tuple[str, pa.RecordBatch | pa.Array]]:
     """The lines after the header by kind, starting over with larger blocks if one does not fit."""
     block_bytes = BLOCK_BYTES
     given = {RECORD: 1, SHORT: 0, LONG: 0}
     while True:
         parsed = dict.fromkeys(given, 0)
         try:
-            for kind, lines in _parse(file, header, wanted, block_bytes):
+            for kind, lines in _parse(opener, header, block_bytes):
                 parsed[kind] += len(lines)
                 if (fresh := parsed[kind] - given[kind]) > 0:
                     given[kind] = parsed[kind]
@@ -184,11 +218,8 @@ def _lines(file: dict, header: list[str], wanted: list[str]) -> Iterator[tuple[s
                 raise ValueError(f"Cannot parse {file['source_name']}/{file['file_name']}") from error
 
 
-def _parse(
-    file: dict, header: list[str], wanted: list[str], block_bytes: int
-) -> Iterator[tuple[str, pa.Array]]:
+def _parse(opener: Opener, header: list[str], block_bytes: int) -> Iterator[tuple[str, pa.RecordBatch | pa.Array]]:
     rejected = {SHORT: [], LONG: []}
-    decoder = codecs.getincrementaldecoder("utf-8-sig")(errors="replace")
 
     def reject(line: arrow_csv.InvalidRow) -> str:
         rejected[SHORT if line.actual_columns < len(header) else LONG].append(line.text)
@@ -199,23 +230,40 @@ def _parse(
             texts, rejected[kind] = rejected[kind], []
             yield kind, pa.array(texts, pa.string())
 
-    def as_valid_utf8(chunk: pa.Buffer) -> bytes:
-        return decoder.decode(chunk.to_pybytes(), final=not len(chunk)).encode()
-
-    with open_file(file) as packed, gzip.open(packed) as content:
+    with opener() as content:
         blocks = arrow_csv.open_csv(
-            pa.TransformInputStream(pa.PythonFile(content, "r"), as_valid_utf8),
+            _TextBlocks(content),
             arrow_csv.ReadOptions(column_names=header, block_size=block_bytes, use_threads=False),
             arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=reject),
             arrow_csv.ConvertOptions(
-                column_types=dict.fromkeys(wanted, pa.string()),
-                include_columns=wanted,
-                include_missing_columns=True,
-                null_values=[""],
-                strings_can_be_null=True,
+                column_types=dict.fromkeys(header, pa.string()), null_values=[""], strings_can_be_null=True
             ),
         )
         for block in blocks:
-            yield RECORD, block.to_struct_array()
+            yield RECORD, block
             yield from take_rejected()
         yield from take_rejected()
+
+
+class _TextBlocks(io.BufferedIOBase):
+    """Content as blocks of valid UTF-8, of which only the last may end in a carriage return.
+
+    Arrow would drop a line feed that follows one across a block's edge, even within quotes.
+    """
+
+    def __init__(self, content: BinaryIO):
+        self.content = content
+        self.decoder = codecs.getincrementaldecoder("utf-8-sig")(errors="replace")
+        self.held_back = ""
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        while True:
+            chunk = self.content.read(size)
+            text = self.held_back + self.decoder.decode(chunk, final=not chunk)
+            block = text.rstrip("\r") if chunk else text
+            self.held_back = text[len(block) :]
+            if block or not chunk:
+                return block.encode()

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.file_names import DATA_SUFFIX, is_plain_name
 from eventlake.operators.totals import literal_rows, sum_or_zero
-from eventlake.sources.task_io import CHUNK_BYTES, each_row, list_folder, open_file, write_whole
+from eventlake.sources.task_io import CHUNK_BYTES, each_row, list_folder, locate, open_file, write_whole
 from eventlake.storage.files import qualified
 from eventlake.storage.scratch import checkpoint_and_measure
-from eventlake.tasks import ship_with_tasks
+from eventlake.tasks import deal_out, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -71,6 +71,17 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     return find_files(spark, f"{glob.escape(folder)}/*/*")
 
 
+def locate_files(names: DataFrame, folder: str) -> DataFrame:
+    """Like ``find_files``, for the files that rows of ``source_name, file_name`` name, such as the manifest's.
+
+    Nothing is listed: all tasks look their files up at once, and leave out those that are not there.
+    """
+    plain = names.where(is_plain_name(F.col("source_name")) & is_plain_name(F.col("file_name")))
+    path = F.concat_ws("/", F.lit(qualified(names.sparkSession, folder)), "source_name", "file_name")
+    distinct = deal_out(plain.select("source_name", "file_name").distinct(), "file_name")
+    return distinct.withColumn("path", path).mapInArrow(_look_up, _LISTING).where("is_file").drop("is_file")
+
+
 def spread(files: DataFrame) -> tuple[DataFrame, int]:
     """Deal file records out to as many tasks as their ``bytes`` call for; also give their number."""
     files, total = checkpoint_and_measure(
@@ -131,6 +142,13 @@ def _list_folders(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.RecordBatch.from_pylist(some)
 
 
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [file_system.get_file_info(path) for file_system, path in map(locate, batch["path"].to_pylist())]
+        sized = batch.append_column("bytes", pa.array([entry.size for entry in found], pa.int64()))
+        yield sized.append_column("is_file", pa.array([entry.is_file for entry in found], pa.bool_()))
+
+
 def _write_bodies(racing: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     writer = writer_tag(racing)
     written = sum(write_whole(open_file(file), file["target"], writer) for file in each_row(batches))

@@ -5,12 +5,12 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.datasets import LOCATIONS
-from eventlake.models.base import load_base
-from eventlake.quality.landed import split_rejects
+from eventlake.datasets import LOAD_COLUMNS, LOCATIONS
+from eventlake.models.base import Load, load_base, write_base
+from eventlake.quality.landed import column_coverage, split_rejects
 from eventlake.sources import gzip_csv, landing
 from eventlake.storage.store import Store
-from tests.helpers import assert_rows, frame, packed
+from tests.helpers import LOADED_AT, assert_rows, frame, packed
 
 
 def files_of(spark, bodies: dict[str, bytes], source: str = "locations"):
@@ -18,9 +18,8 @@ def files_of(spark, bodies: dict[str, bytes], source: str = "locations"):
     return frame(spark, rows, "source_name string, file_name string, body binary")
 
 
-def read(spark, bodies: dict[str, bytes]):
-    files = files_of(spark, bodies)
-    return gzip_csv.records(gzip_csv.scan(files, gzip_csv.header_names(files)))
+def read(spark, bodies: dict[str, bytes], columns=("id", "note"), **options):
+    return gzip_csv.records(gzip_csv.scan(files_of(spark, bodies), columns, **options))
 
 
 def test_files_unite_by_header_name(spark):
@@ -28,20 +27,35 @@ def test_files_unite_by_header_name(spark):
         spark,
         {
             "a": packed('ID,Note\n1,"x, ""y"""\n\n2,"two\r\nlines"\n3\n4,,\n5,""\n NULL ,\\'),
-            "b": packed('\N{BYTE ORDER MARK}\r\n"note",id,NOTE\r\nn,10,again\r\n'),
+            "b": packed('\N{BYTE ORDER MARK}\r\n"note",id,NOTE,more\r\nn,10,again,\r\nm,11,,too\r\n'),
         },
     )
-    assert records.columns == ["id", "note", "note_1", "source_file", "line_no"]
+    assert records.columns == ["id", "note", "other_columns", "source_file", "line_no"]
     expected = [("1", 'x, "y"', None, "a", 1), ("2", "two\r\nlines", None, "a", 2), ("5", None, None, "a", 3)]
-    assert_rows(records, [*expected, (" NULL ", "\\", None, "a", 4), ("10", "n", "again", "b", 1)])
+    expected += [(" NULL ", "\\", None, "a", 4), ("10", "n", [("note_1", "again"), ("more", None)], "b", 1)]
+    assert_rows(records, [*expected, ("11", "m", [("note_1", None), ("more", "too")], "b", 2)])
 
 
-def test_a_damaged_file_gives_none_of_its_records(spark):
+@pytest.mark.parametrize("held_bytes", [0, gzip_csv.HELD_BYTES])
+def test_text_is_unchanged_wherever_a_block_ends(spark, held_bytes):
+    note = 'a\r\nb"c\N{CLOUD WITH TORNADO}\r\r\nd'
+    line = '2,"' + note.replace('"', '""') + '"\r\n'
+    bodies = {
+        str(shift): packed(f"id,note\n1,{'x' * (gzip_csv.BLOCK_BYTES - 11 - shift)}\n{line}3,end\r\n")
+        for shift in range(len(line.encode()) + 1)
+    }
+    later = read(spark, bodies, held_bytes=held_bytes).where("line_no > 1").select("id", "note")
+    assert_rows(later, [("2", note), ("3", "end")] * len(bodies))
+
+
+@pytest.mark.parametrize("held_bytes", [0, gzip_csv.HELD_BYTES])
+def test_a_damaged_file_gives_none_of_its_records(spark, held_bytes):
     whole = packed("id\n" + "".join(f"{number}\n" for number in range(300_000)))
     wrong_checksum = whole[:-8] + bytes(4) + whole[-4:]
     two_members = packed("id\n1\n") + packed("2\n")
     bodies = {"cut": whole[:-9], "checksum": wrong_checksum, "plain": b"id\n1\n", "members": two_members}
-    assert_rows(read(spark, bodies), [("1", "members", 1), ("2", "members", 2)])
+    records = read(spark, bodies, ["id"], held_bytes=held_bytes)
+    assert_rows(records, [("1", None, "members", 1), ("2", None, "members", 2)])
 
 
 def test_a_header_without_line_break_is_readable(spark):
@@ -68,8 +82,8 @@ def test_a_record_longer_than_a_block_is_read_whole_and_none_twice(spark):
 
 def test_rejected_records_are_kept_with_their_text(spark, tmp_path):
     files = files_of(spark, {"a": packed('id,note\n1,ok\n"only\none"\n2,a,b\n'), "b": b""})
-    split = split_rejects(files, str(tmp_path / "split"))
-    assert_rows(split.good.select("file_name", "fields.*"), [("a", "1", "ok")])
+    split = split_rejects(files, str(tmp_path / "split"), ["id"])
+    assert_rows(split.good.select("file_name", "fields.*"), [("a", "1", [("note", "ok")])])
     assert_rows(split.quarantine.drop("source_name"), [("a", '"only\none"', "short"), ("a", "2,a,b", "long")])
     assert_rows(split.unreadable_files, [("locations", "b")])
 
@@ -79,8 +93,8 @@ def test_a_base_table_keeps_every_column_and_is_replaced_by_each_load(spark, tmp
     odd_header = {"a.csv.gz": packed("EVENT_ID,Odd `name`.x,LINE_NO,\n1,a,b,c\n"), "a.txt": packed("EVENT_ID\n9\n")}
     folder = landing.unpack(files_of(spark, odd_header), str(tmp_path / "land [ing]"))
     first = load_base(store, LOCATIONS, folder)
-    assert first.columns[len(LOCATIONS.columns) : -3] == ["", "line_no_1", "odd `name`.x"]
-    assert first.first()[len(LOCATIONS.columns) : -1] == ("c", "b", "a", "a.csv.gz", 1)
+    others = {"odd `name`.x": "a", "line_no": "b", "": "c"}
+    assert first.first()[len(LOCATIONS.columns) : -1] == (others, "a.csv.gz", 1)
     properties = store.snapshot().properties("base_locations")
     assert properties == {"layer": "base", "raw_dataset": "locations", "grain": "row"}
 
@@ -88,6 +102,29 @@ def test_a_base_table_keeps_every_column_and_is_replaced_by_each_load(spark, tmp
     assert_rows(store.read("base_locations").select("event_id"), [["9"]])
 
 
+def test_thousands_of_junk_header_names_add_no_column(spark, tmp_path):
+    def junk(number: int) -> bytes:
+        return packed(",".join(f"junk{number}_{place}" for place in range(1000)) + "\n" + "x," * 999 + "\n")
+
+    bodies = {f"whole{n}.csv.gz": junk(n) for n in range(3)} | {f"cut{n}.csv.gz": junk(n)[:-4] for n in range(3, 9)}
+    folder = landing.unpack(files_of(spark, bodies), str(tmp_path / "landing"))
+    table = load_base(Store(spark, str(tmp_path / "base")), LOCATIONS, folder)
+    assert table.columns == [*LOCATIONS.columns, "other_columns", *LOAD_COLUMNS]
+    assert_rows(table.select(F.size("other_columns")), [[1000]] * 3)
+    coverage = column_coverage(files_of(spark, bodies)).groupBy("files", "filled", "empty", "absent").count()
+    assert_rows(coverage, [(1, 1, 0, 2, 2997), (1, 0, 1, 2, 3)])
+
+
+def test_a_load_takes_the_files_that_a_manifest_names(spark, tmp_path):
+    bodies = {name: packed(f"EVENT_ID\n{name}\n") for name in ("named", "stray")}
+    folder = landing.unpack(files_of(spark, bodies), str(tmp_path / "landing"))
+    names = [{"source_name": "locations", "file_name": name} for name in ("named", "named", "missing", "..", None)]
+    draft = Store(spark, str(tmp_path / "base")).begin()
+    files = landing.locate_files(frame(spark, names, "file_tracker"), folder)
+    assert write_base(draft, LOCATIONS, files, LOADED_AT) == Load(files=1, readable_files=1, records=1)
+    assert_rows(draft.read("base_locations").select("event_id"), [["named"]])
+
+
 def test_a_load_without_files_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_base(Store(spark, str(tmp_path / "base")), LOCATIONS, str(tmp_path))
