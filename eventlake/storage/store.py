@@ -21,9 +21,10 @@ from pyspark.sql.types import StructType
 from eventlake.operators.lookup import lookup
 from eventlake.storage import files
 
-# Replaced rows stay in their files and are skipped on reading. After this many upserts the table is
-# written afresh without them.
-MAX_UPSERTS = 8
+# Every append or upsert adds a part, and replaced rows are skipped on reading. Beyond this many parts
+# the newest are merged, back to one that is larger than all of them together. So the cost of keeping
+# a table short follows the size of its changes, and its bulk is left alone.
+MAX_PARTS = 8
 
 
 class ConcurrentCommit(RuntimeError):
@@ -51,17 +52,23 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise LookupError(f"There is no table {name} in {self.store.root}")
-        table, schema = self.tables[name], self.schema(name)
+        return self._read_parts(name, self.tables[name]["parts"])
+
+    def begin(self) -> "Draft":
+        """Start changes that can be committed as long as this is still the latest snapshot."""
+        return Draft(self.store, self.version, dict(self.tables), self.notes)
+
+    def _read_parts(self, name: str, parts: list[dict]) -> DataFrame:
+        schema = self.schema(name)
         # Parts that only add rows are scanned together, so each run is such parts or one upsert.
-        runs = [list(parts) for _, parts in groupby(table["parts"], lambda part: part.get("keys_path"))]
+        runs = [list(run) for _, run in groupby(parts, lambda part: part.get("keys_path"))]
         scans = [self._scan(schema, *(part["path"] for part in run)) for run in runs]
         upserts = {turn: run[0] for turn, run in enumerate(runs) if turn and "keys_path" in run[0]}
         if not upserts:
             return reduce(DataFrame.union, scans)
 
-        key = table["key"]
-        key_schema = StructType([schema[column] for column in key])
-        replaced = _in_turns({turn: self._scan(key_schema, part["keys_path"]) for turn, part in upserts.items()})
+        key = self.tables[name]["key"]
+        replaced = _in_turns({turn: self._replaced_keys(name, part) for turn, part in upserts.items()})
         rows = lookup(
             _in_turns(dict(enumerate(scans))),
             replaced.groupBy(*key).agg(F.max("_turn").alias("_replaced_in")),
@@ -71,9 +78,9 @@ class Snapshot:
         )
         return rows.where(F.col("_turn") >= F.zeroifnull("_replaced_in")).drop("_turn", "_replaced_in")
 
-    def begin(self) -> "Draft":
-        """Start changes that can be committed as long as this is still the latest snapshot."""
-        return Draft(self.store, self.version, dict(self.tables), self.notes)
+    def _replaced_keys(self, name: str, *upserts: dict) -> DataFrame:
+        key_schema = StructType([self.schema(name)[column] for column in self.tables[name]["key"]])
+        return self._scan(key_schema, *(part["keys_path"] for part in upserts))
 
     def _scan(self, schema: StructType, *paths: str) -> DataFrame:
         return self.store.spark.read.schema(schema).parquet(*paths)
@@ -82,11 +89,19 @@ class Snapshot:
 class Draft(Snapshot):
     """Changes on top of a snapshot. It reads its own writes; others see them after ``commit``."""
 
-    def write(self, name: str, rows: DataFrame, properties: Mapping | None = None) -> None:
-        """Create or replace a table. With a ``layer`` property, it goes to the folder of that layer."""
+    def write(
+        self, name: str, rows: DataFrame, properties: Mapping | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Create or replace a table, with all or some ``columns``; return the rows as stored, with all.
+
+        With a ``layer`` property, the table goes to the folder of that layer. With ``sorted_by``, all
+        its files are sorted by that column, so that a filter on it skips most of each.
+        """
         properties = dict(properties or {})
         path = self._save(name, rows, properties)
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "properties": properties, "parts": [{"path": path}]}
+        schema = (rows.select(*columns) if columns else rows).schema
+        self.tables[name] = {"schema": schema.jsonValue(), "properties": properties, "parts": [{"path": path}]}
+        return self._scan(rows.schema, path)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, and any new columns that they bring; return the added rows as stored."""
@@ -107,10 +122,7 @@ class Draft(Snapshot):
         path = self._save(name, rows)
         keys_path = path if replaced is None else self._save(name, replaced.select(*key))
         keys = self._scan(rows.select(*key).schema, keys_path).count()
-        self._add_part(name, rows, {"path": path, "keys_path": keys_path, "keys": keys})
-        self.tables[name]["key"] = list(key)
-        if sum("keys_path" in part for part in self.tables[name]["parts"]) > MAX_UPSERTS:
-            self.write(name, self.read(name), self.properties(name))
+        self._add_part(name, rows, {"path": path, "keys_path": keys_path, "keys": keys}, key=list(key))
         return self._scan(rows.schema, path)
 
     def commit(self, **notes) -> Snapshot:
@@ -128,14 +140,30 @@ class Draft(Snapshot):
             properties = self.properties(name) if name in self else {}
         part = f"{self.version + 1:06d}-{uuid4().hex[:12]}"
         path = posixpath.join(self.store.root, "data", properties.get("layer", ""), name, part)
+        if properties.get("sorted_by") in rows.columns:
+            rows = rows.sortWithinPartitions(properties["sorted_by"])
         rows.write.parquet(path)
         return path
 
-    def _add_part(self, name: str, rows: DataFrame, part: dict) -> None:
+    def _add_part(self, name: str, rows: DataFrame, part: dict, **settings) -> None:
         table = self.tables.get(name, {"properties": {}, "parts": []})
         known = self.schema(name) if name in self else StructType()
         schema = StructType([*known, *(f for f in rows.schema if f.name not in known.names)])
-        self.tables[name] = table | {"schema": schema.jsonValue(), "parts": [*table["parts"], part]}
+        self.tables[name] = table | settings | {"schema": schema.jsonValue(), "parts": [*table["parts"], part]}
+        if len(self.tables[name]["parts"]) > MAX_PARTS:
+            self._merge_newest_parts(name)
+
+    def _merge_newest_parts(self, name: str) -> None:
+        parts = self.tables[name]["parts"]
+        sizes = [files.total_bytes(self.store.spark, part["path"]) for part in parts]
+        first = len(parts) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = {"path": self._save(name, self._read_parts(name, parts[first:]).hint("rebalance"))}
+        if first and (upserts := [part for part in parts[first:] if "keys_path" in part]):
+            keys_path = self._save(name, self._replaced_keys(name, *upserts).distinct())
+            merged |= {"keys_path": keys_path, "keys": sum(part["keys"] for part in upserts)}
+        self.tables[name]["parts"] = [*parts[:first], merged]
 
 
 class Store:

@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from eventlake.storage import scratch
-from eventlake.storage.store import MAX_UPSERTS, ConcurrentCommit, Store
+from eventlake.storage import files, scratch
+from eventlake.storage.store import MAX_PARTS, ConcurrentCommit, Store
 from tests.helpers import assert_rows, frame
 
 
@@ -70,10 +70,34 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_leaves_the_old_files_alone(spa
 
 def test_many_upserts_are_compacted(spark, store):
     draft = store.begin()
-    for number in range(MAX_UPSERTS + 2):
+    for number in range(MAX_PARTS + 2):
         draft.upsert("t", pairs(spark, ("last", number), (str(number), number)), ["key"])
     assert len(draft.tables["t"]["parts"]) == 2
-    assert_rows(draft.read("t"), [("last", MAX_UPSERTS + 1), *((str(n), n) for n in range(MAX_UPSERTS + 2))])
+    assert_rows(draft.read("t"), [("last", MAX_PARTS + 1), *((str(n), n) for n in range(MAX_PARTS + 2))])
+
+
+def test_small_changes_are_merged_among_themselves_and_the_bulk_is_left_alone(spark, store):
+    def rows(*pairs):
+        return frame(spark, pairs, "id bigint, value bigint")
+
+    bulk = store.replace("t", spark.range(100_000).selectExpr("id", "xxhash64(id) AS value")).inputFiles()
+    draft = store.begin()
+    for number in range(10):
+        draft.upsert("t", rows((0, number)), ["id"], replaced=rows((0, 0), (number + 1, 0)))
+        draft.append("t", rows((number, -1)))
+        assert len(draft.tables["t"]["parts"]) <= MAX_PARTS
+    table = draft.commit().read("t")
+    assert set(bulk) <= set(table.inputFiles())
+    assert_rows(table.where("id <= 10"), [(0, 9), *((number, -1) for number in range(1, 10))])
+
+
+def test_interim_tables_are_removed_and_the_last_result_stays(spark):
+    with scratch.interim_tables(spark) as interim:
+        step = interim(spark.range(5))
+        result = scratch.materialize(step.groupBy().count())
+    assert result.first()[0] == 5
+    assert not any(files.exists(spark, path) for path in step.inputFiles())
+    assert spark.conf.get(scratch.FREE_SHUFFLES_SETTING) == "false"
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
