@@ -3,7 +3,8 @@
 Spark's stream-stream outer join needs a watermark, and would lose the matches of late files. Here
 the records of both sides are kept in a table. Each batch fetches the stored records of its own
 events, which tell both what it repeats and what its new rows match. It appends the matches, and
-moves the deaths that found one out of the table of those still alone.
+moves the deaths that found one out of the table of those still alone. Records without an event id
+can match nothing and take no part: such a death goes straight to that table, in place of any repeat.
 """
 
 from functools import partial
@@ -14,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.datasets import DETAILS, FATALITIES, LOAD_COLUMNS, RECORD_KEY
 from eventlake.models.staging import stage
-from eventlake.operators.lookup import lookup, with_match, without_match
+from eventlake.operators.lookup import lookup, without_match
 from eventlake.storage.scratch import cached
 from eventlake.storage.store import Draft, Snapshot
+from eventlake.streaming.event_state import BY_EVENT, rows_of_events
 from eventlake.streaming.runner import start_updating
 
 RECORDS = "records"
@@ -47,15 +49,17 @@ def joined_rows(tables: Snapshot) -> DataFrame:
 
 def _apply_records(days: int, draft: Draft, batch: DataFrame) -> None:
     key = ["is_death", *RECORD_KEY]
-    with cached(batch.dropDuplicates(key)) as arrived:
-        stored = draft.read(RECORDS) if RECORDS in draft else arrived.limit(0)
-        ids = arrived.select("event_id").distinct()
-        with cached(with_match(stored, ids, ["event_id"], nulls_match=True, table_rows=ids.count())) as earlier:
-            new = draft.append(RECORDS, without_match(arrived, earlier, key))
+    has_id = F.col("event_id").isNotNull()
+    with cached(batch.where(has_id | F.col("is_death")).dropDuplicates(key)) as arrived:
+        if RECORDS not in draft:
+            draft.write(RECORDS, arrived.limit(0), BY_EVENT)
+        with cached(rows_of_events(draft.read(RECORDS), arrived.where(has_id))) as earlier:
+            new = draft.append(RECORDS, without_match(arrived.where(has_id), earlier, key))
             matches = _match(new, new.unionByName(earlier), days).union(_match(earlier, new, days))
             found = draft.append(MATCHED, matches).select(*_DEATH_KEY).distinct()
-    alone = without_match(_deaths(new).select(*_DEATH), found, _DEATH_KEY)
-    draft.upsert(ALONE, alone, _DEATH_KEY, replaced=found)
+        without_id = _deaths(arrived.where(~has_id)).select(*_DEATH)
+        alone = without_match(_deaths(new).select(*_DEATH), found, _DEATH_KEY).union(without_id)
+        draft.upsert(ALONE, alone, _DEATH_KEY, replaced=found.union(without_id.select(*_DEATH_KEY)))
 
 
 def _deaths(records: DataFrame) -> DataFrame:

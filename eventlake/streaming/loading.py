@@ -1,61 +1,68 @@
 """Loading files as they land, and staging records as they are loaded."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.datasets import DETAILS, LOAD_COLUMNS, RECORD_KEY, Dataset
-from eventlake.functions.file_names import DATA_SUFFIX
+from eventlake.functions.timestamps import local_time
 from eventlake.models.base import base_rows
 from eventlake.models.events import event_records
 from eventlake.models.staging import stage, staged
-from eventlake.operators.totals import sums
-from eventlake.sources import gzip_csv
+from eventlake.operators.lookup import without_match
+from eventlake.operators.totals import literal_rows, sums
+from eventlake.sources import gzip_csv, landing
 from eventlake.sources.archive import SCHEMAS
 from eventlake.storage.files import make_folder
 from eventlake.storage.scratch import cached
-from eventlake.storage.store import Draft, Snapshot
-from eventlake.streaming.runner import BYTES_PER_BATCH, start, start_updating
+from eventlake.storage.store import Draft, Snapshot, Store
+from eventlake.streaming.runner import start_updating
 
+ANNOUNCEMENT = "source_name string, file_name string, path string, bytes bigint"
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
 
-def watch_landing(spark: SparkSession, landing_folder: str, source_name: str) -> DataFrame:
-    """A stream of the source's data files. Only paths travel; tasks read the contents themselves.
+def announce(files: DataFrame, location: str) -> None:
+    """Tell the job at a location of landed files, as ``landing`` finds or locates them; once of each.
 
-    Like all of Spark's file sources, it passes over names that start with a dot or an underscore.
+    The job follows these announcements and not the landing folder itself, in which Spark would pass
+    over names that start with a dot or an underscore. A running job picks them up with its next batch.
     """
-    folder = f"{landing_folder}/{source_name}"
+    spark, folder = files.sparkSession, f"{location}/announced"
     make_folder(spark, folder)
-    found = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("pathGlobFilter", f"*{DATA_SUFFIX}")
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        # By default Spark would ignore a file that is a week older than the newest it has seen.
-        .option("maxFileAge", "36500d")
-        .load(folder)
-    )
-    return found.select(
-        F.lit(source_name).alias("source_name"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "path",
-    )
+    new = without_match(files, spark.read.schema(ANNOUNCEMENT).parquet(folder), ["source_name", "file_name"])
+    new.write.mode("append").parquet(folder)
+
+
+def watch_landing(spark: SparkSession, landing_folder: str, source_name: str, location: str) -> DataFrame:
+    """Announce the source's data files that are there now, and give the stream of all announced ones."""
+    announce(landing.find_files(spark, landing.data_pattern(landing_folder, source_name)), location)
+    return spark.readStream.schema(ANNOUNCEMENT).parquet(f"{location}/announced")
 
 
 def start_loading(
     files: DataFrame, location: str, dataset: Dataset = DETAILS, every: str | None = None
 ) -> StreamingQuery:
-    """Append the records of each file of a stream to a base table, once, whatever its header."""
-    rows = base_rows(gzip_csv.scan(files, list(dataset.columns)), F.localtimestamp())
-    writer = rows.writeStream.format("parquet").option("path", f"{location}/{dataset.base_table}")
-    return start(files.sparkSession, writer, location, every)
+    """Append the records of each file of a stream to a base table, once, just as a batch load reads them."""
+
+    def load(draft: Draft, batch: DataFrame) -> None:
+        dealt, found = landing.spread(batch)
+        if found:
+            scanned = gzip_csv.scan(dealt, list(dataset.columns))
+            draft.append(dataset.base_table, base_rows(scanned, local_time(datetime.now())))
+
+    return start_updating(files, location, load, every)
 
 
 def read_loaded(spark: SparkSession, location: str, dataset: Dataset = DETAILS) -> DataFrame:
     """The base table that ``start_loading`` writes, as of its last finished batch."""
-    return spark.read.schema(SCHEMAS[f"raw_{dataset.name}"]).parquet(f"{location}/{dataset.base_table}")
+    tables = Store(spark, location).snapshot()
+    if dataset.base_table in tables:
+        return tables.read(dataset.base_table)
+    return literal_rows(spark, [], SCHEMAS[f"raw_{dataset.name}"])
 
 
 def totals_per_file(base: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.datasets import RECORD_KEY
 from eventlake.models.events import event_records, keep_current
-from eventlake.operators.lookup import with_match
 from eventlake.operators.totals import sums
 from eventlake.storage.scratch import cached
 from eventlake.storage.store import Draft
+from eventlake.streaming.event_state import BY_EVENT, rows_of_events
 from eventlake.streaming.runner import start_updating
 
 REGION_TOTALS = "region_totals"
@@ -33,13 +33,9 @@ def start_region_totals(records: DataFrame, location: str, every: str | None = N
 
 def _apply_shares(draft: Draft, batch: DataFrame) -> None:
     if SHARES not in draft:
-        draft.write(SHARES, keep_current(batch))
-        _write_totals(draft, draft.read(SHARES))
+        _write_totals(draft, draft.write(SHARES, keep_current(batch), BY_EVENT))
         return
-    with (
-        cached(keep_current(batch)) as arrived,
-        cached(with_match(draft.read(SHARES), arrived, ["event_id"], table_rows=arrived.count())) as stored,
-    ):
+    with cached(keep_current(batch)) as arrived, cached(rows_of_events(draft.read(SHARES), arrived)) as stored:
         # Where the stored record is still the current one, it is taken back and added again.
         shares = draft.upsert(SHARES, keep_current(arrived.unionByName(stored)), ["event_id"])
         taken_back = stored.withColumns({name: -F.col(name) for name in _AMOUNTS})

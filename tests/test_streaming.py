@@ -7,10 +7,14 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from eventlake.storage.store import Draft, Store
+from eventlake.datasets import DETAILS
+from eventlake.models.base import load_base
+from eventlake.sources.archive import SCHEMAS
+from eventlake.storage.store import MAX_PARTS, Draft, Store
 from eventlake.streaming import fatality_join, loading, monitors, totals
+from eventlake.streaming.event_state import BY_EVENT, rows_of_events
 from eventlake.streaming.runner import STATE_SETTINGS, arrivals
-from tests.helpers import LOADED_AT, arrow_table, assert_rows, loaded, packed
+from tests.helpers import LOADED_AT, arrow_table, assert_rows, frame, loaded, packed
 
 
 def day(number: int) -> datetime:
@@ -36,12 +40,13 @@ def deliver(spark, tmp_path):
 
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     def load(**bodies: bytes):
-        files = loading.watch_landing(spark, str(tmp_path / "landing"), "details")
+        (tmp_path / "landing" / "details").mkdir(parents=True, exist_ok=True)
         for name, body in bodies.items():
             path = tmp_path / "landing" / "details" / name
             path.write_bytes(body)
             if "old" in name:
                 os.utime(path, (1e9, 1e9))
+        files = loading.watch_landing(spark, str(tmp_path / "landing"), "details", str(tmp_path / "job"))
         loading.start_loading(files, str(tmp_path / "job")).awaitTermination()
         return loading.totals_per_file(loading.read_loaded(spark, str(tmp_path / "job")))
 
@@ -55,6 +60,43 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path):
     assert_rows(load(), expected)
 
 
+def test_the_stream_loads_hidden_names_and_unknown_columns_as_the_batch_load_does(spark, tmp_path):
+    folder, location = str(tmp_path / "landing"), str(tmp_path / "job")
+    os.makedirs(f"{folder}/details")
+    for name in ("a.csv.gz", "_b.csv.gz", ".c.csv.gz"):
+        (tmp_path / "landing" / "details" / name).write_bytes(packed(f"EVENT_ID,NEW\n1,{name}\n"))
+    loading.start_loading(loading.watch_landing(spark, folder, "details", location), location).awaitTermination()
+    streamed = loading.read_loaded(spark, location).drop("etl_inserted_at")
+    assert_rows(streamed.select("other_columns.new"), [["a.csv.gz"], ["_b.csv.gz"], [".c.csv.gz"]])
+    assert_rows(streamed, load_base(Store(spark, str(tmp_path / "base")), DETAILS, folder).drop("etl_inserted_at"))
+
+
+def test_thirty_small_batches_keep_the_state_short_and_its_bulk_untouched(spark, tmp_path, deliver, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    history = loaded(({"event_id": number, "state": "OLD"} for number in range(30_000)), "a")
+    bulk = deliver(totals.start_region_totals, raw_details=history).read(totals.SHARES).inputFiles()
+    for number in range(30):
+        correction = arrow_table(loaded([{"event_id": number, "state": "NEW"}], f"b{number}"), "raw_details")
+        pq.write_table(correction, tmp_path / "raw_details" / f"small{number}.parquet")
+    one_by_one = spark.readStream.schema(SCHEMAS["raw_details"]).option("maxFilesPerTrigger", 1)
+    totals.start_region_totals(one_by_one.parquet(f"{tmp_path}/raw_details"), f"{tmp_path}/job").awaitTermination()
+
+    tables = Store(spark, f"{tmp_path}/job").snapshot()
+    assert tables.version == 31 and len(tables.tables[totals.SHARES]["parts"]) <= MAX_PARTS
+    assert set(bulk) <= set(tables.read(totals.SHARES).inputFiles())
+    assert_rows(tables.read(totals.REGION_TOTALS).select("state", "events"), [("OLD", 29_970), ("NEW", 30)])
+
+
+def test_a_batch_asks_the_stored_files_only_for_its_own_ranges_of_ids(spark, tmp_path, settings, capsys):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    stored = Store(spark, str(tmp_path)).replace("state", spark.range(-10**9, 10**9, 10**5).toDF("event_id"), BY_EVENT)
+    few = rows_of_events(stored, frame(spark, [[0], [7], [500_000]], "event_id bigint"))
+    few.explain()
+    assert "And(GreaterThanOrEqual(event_id,0),LessThanOrEqual(event_id,7))" in capsys.readouterr().out
+    assert_rows(few, [[0], [500_000]])
+    assert rows_of_events(stored, stored.where("event_id % 3 = 0")).count() == 6667
+
+
 def test_records_go_once_to_the_clean_table_or_the_quarantine(deliver):
     good = {"event_id": " 1", "begin_date_time": "01-JAN-99 00:00:00", "event_type": "Hail"}
     records = loaded([good, good | {"event_id": "n/a", "event_type": " "}, good | {"event_id": 3}])
@@ -113,8 +155,9 @@ def test_deaths_find_their_events_whichever_comes_first(deliver):
     events = loaded(({"event_id": key, "etl_inserted_at": at} for key, at in loads.items()), "events")
 
     def pairs(**arriving):
-        rows = fatality_join.joined_rows(deliver(fatality_join.start_fatality_join, **arriving))
-        return rows.select("fatality_id", "details_line")
+        tables = deliver(fatality_join.start_fatality_join, **arriving)
+        assert tables.read(fatality_join.RECORDS).where("event_id IS NULL").isEmpty()
+        return fatality_join.joined_rows(tables).select("fatality_id", "details_line")
 
     assert_rows(pairs(raw_fatalities=deaths[:2], raw_details=events[1:]), [(0, None), (1, None)])
     assert_rows(pairs(raw_fatalities=deaths, raw_details=events), [(0, None), (1, 1), (2, 2), (3, None)])
