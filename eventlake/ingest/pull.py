@@ -4,6 +4,7 @@ Tasks do the downloading. Writing a file twice does no harm, so Spark may retry
 that stopped is simply started again: what it had not marked is still pending.
 """
 
+import shutil
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -28,9 +29,10 @@ from eventlake.operators.lookup import lookup, without_match
 from eventlake.sources.archive import AS_OF, read_table
 from eventlake.sources.landing import list_landing, tasks_may_race, with_checksums, writer_tag
 from eventlake.sources.servers import TRANSFER_ERRORS, RecordedServer, Server, WebServer
-from eventlake.sources.task_io import CHUNK_BYTES, each_row, write_whole
+from eventlake.sources.task_io import CHUNK_BYTES, each_row, whole_file
 from eventlake.storage.files import qualified
 from eventlake.storage.scratch import checkpoint, checkpoint_and_measure, work_folder
+from eventlake.storage.store import Snapshot
 from eventlake.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -92,19 +94,26 @@ def pull_in_waves(
     run_at: datetime,
     mark_on: Sequence[str],
     waves: int,
+    since: Snapshot | None = None,
 ) -> Iterator[Pull]:
-    """The run behind ``pull``, pausing after each committed wave."""
+    """The run behind ``pull``, pausing after each committed wave.
+
+    With ``since``, the state of the manifest that a stopped run began from, this is that same run: it
+    repeats none of its committed waves, and reports on them too.
+    """
     draft = manifest.begin()
-    before = draft.read(TABLE)
+    start = {"since": (since or draft).version, "waves": waves}
+    before = (since or draft).read(TABLE)
+    waves_done = draft.notes["waves_done"] if draft.notes.get("pull") == start else 0
     wave_of_file = F.pmod(F.xxhash64("file_name"), F.lit(waves))
     for wave in range(waves):
-        tried = download(pending(before).where(wave_of_file == wave), landing_folder, server)
-        record = draft.append if wave else draft.write
-        record(ATTEMPTS, tried.withColumn("attempted_at", local_time(run_at)))
-        attempts = draft.read(ATTEMPTS)
-        draft.write(TABLE, mark_downloaded(before, attempts, mark_on).select(*COLUMNS))
-        draft = draft.commit().begin()
-        yield Pull(before, attempts, mark_on)
+        if wave >= waves_done:
+            tried = download(pending(before).where(wave_of_file == wave), landing_folder, server)
+            record = draft.append if wave else draft.write
+            record(ATTEMPTS, tried.withColumn("attempted_at", local_time(run_at)))
+            draft.write(TABLE, mark_downloaded(before, draft.read(ATTEMPTS), mark_on).select(*COLUMNS))
+            draft = draft.commit(pull=start, waves_done=wave + 1).begin()
+        yield Pull(before, draft.read(ATTEMPTS), mark_on)
 
 
 def download(requests: DataFrame, landing_folder: str, server: Server) -> DataFrame:
@@ -115,16 +124,13 @@ def download(requests: DataFrame, landing_folder: str, server: Server) -> DataFr
     """
     requests = requests.select(*_REQUEST).distinct()
     urls_per_file = requests.groupBy(*FILE_KEY).agg((F.count("url") == 1).alias("write"))
+    only_tried = ~F.col("write") & F.col("url").isNotNull()
     tried, seen = checkpoint_and_measure(
-        _fetch(lookup(requests, urls_per_file, FILE_KEY), landing_folder, server),
-        unwritten=F.count_if(F.col("ok") & ~F.col("write")),
+        _fetch(lookup(requests, urls_per_file, FILE_KEY), landing_folder, server), unwritten=F.count_if(only_tried)
     )
     if seen["unwritten"]:
-        chosen = (
-            tried.where(F.col("ok") & ~F.col("write"))
-            .groupBy(*FILE_KEY)
-            .agg(F.max("url").alias("url"), F.lit(True).alias("write"))
-        )
+        best = F.max_by("url", F.struct("ok", "url")).alias("url")
+        chosen = tried.where(only_tried).groupBy(*FILE_KEY).agg(best, F.lit(True).alias("write"))
         written = checkpoint(_fetch(chosen, landing_folder, server))
         tried = without_match(tried, written, _REQUEST).unionByName(written)
     return tried.drop("write")
@@ -162,12 +168,13 @@ def _fetch_partition(
     def attempt(request: dict) -> tuple[int | None, str | None]:
         if request["refusal"]:
             return None, request["refusal"]
+        target = f"{folder}/{request['source_name']}/{request['file_name']}"
         try:
-            with open_request(request) as content:
-                if not request["write"]:
-                    return sum(map(len, iter(partial(content.read, CHUNK_BYTES), b""))), None
-                target = f"{folder}/{request['source_name']}/{request['file_name']}"
-                return write_whole(content, target, writer_tag(racing)), None
+            # The file is begun first. That replaces what a stopped run left of it, even if the url now fails.
+            sink = whole_file(target, writer_tag(racing)) if request["write"] else pa.MockOutputStream()
+            with sink as output, open_request(request) as content:
+                shutil.copyfileobj(content, output, CHUNK_BYTES)
+                return output.tell(), None
         except TRANSFER_ERRORS as error:
             return None, f"{type(error).__name__}: {error}"
 

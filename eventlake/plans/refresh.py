@@ -4,6 +4,7 @@ The stages share nothing but the stored manifest and the landing folder. Each ca
 a refresh that stopped is continued by starting it again.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -77,15 +78,21 @@ def refresh(
     with_tests: bool = True,
     with_marts: bool = False,
     run_at: datetime | None = None,
+    patterns: Mapping[str, str] | None = None,
+    waves: int = 1,
 ) -> Refresh:
-    """Run all stages. The directory pages are fetched from the server unless they are given."""
+    """Run all stages. The directory pages are fetched from the server unless they are given.
+
+    ``patterns`` say where a dataset's files land if its source has another name, as for ``build``.
+    ``waves`` is how often downloads are marked on the way, as for ``pull``.
+    """
     spark = catalog.sparkSession
     server, run_at = server or WebServer(), run_at or datetime.now()
     pages = fetch_pages(catalog, server, run_at) if pages is None else pages
     return Refresh(
         discover(catalog, pages, manifest_location, run_at),
-        pull(spark, manifest_location, landing_folder, server, run_at),
-        build(spark, landing_folder, warehouse_location, with_tests, with_marts, run_at=run_at),
+        pull(spark, manifest_location, landing_folder, server, run_at, waves=waves),
+        build(spark, landing_folder, warehouse_location, with_tests, with_marts, patterns, run_at),
     )
 
 
@@ -96,7 +103,7 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         Manifest.from_archive(spark, data_dir).location,
         unpack_archive(spark, data_dir),
         work_folder(spark, "warehouse"),
-        pages=read_table(spark, data_dir, "listing_pages", costly=True),
+        pages=read_table(spark, data_dir, "listing_pages"),
         server=RecordedServer(read_table(spark, data_dir, "remote_files")),
         with_tests=False,
         run_at=AS_OF,

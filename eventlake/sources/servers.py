@@ -4,6 +4,7 @@ A server deals requests (rows with a ``url``) out to tasks, and opens each of th
 """
 
 import io
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -83,6 +84,7 @@ class WholeResponse(io.BufferedIOBase):
 
     def __init__(self, response):
         self.response = response
+        self.charset = response.headers.get_content_charset()
 
     def read(self, size: int | None = None) -> bytes:
         chunk = self.response.read(size)
@@ -115,7 +117,16 @@ def _fetch_pages(open_request, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         page = {"url": request["url"]}
         try:
             with open_request(request) as response:
-                page |= {"html": response.read().decode(errors="replace"), "status": HTTP_OK}
+                page |= {"html": _decode(response.read(), getattr(response, "charset", None)), "status": HTTP_OK}
         except TRANSFER_ERRORS as error:
             page["status"] = error.code if isinstance(error, HTTPError) else None
         yield pa.RecordBatch.from_pylist([page], schema)
+
+
+def _decode(page: bytes, announced: str | None) -> str:
+    """Read a page in the charset that its server announces, else the one it declares, else as UTF-8."""
+    declared = re.search(rb"""(?i)<meta[^>]+charset=["']?([\w-]+)""", page[:1024])
+    try:
+        return page.decode(announced or (declared[1].decode() if declared else "utf-8"), errors="replace")
+    except LookupError:
+        return page.decode(errors="replace")

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 
 from eventlake.ingest.manifest import FILE_KEY, Manifest, pending
 from eventlake.ingest.pull import landed_inventory, pull, pull_in_waves
-from eventlake.sources.servers import WebServer, WholeResponse
+from eventlake.sources.servers import WebServer, WholeResponse, fetch_pages
 from eventlake.sources.task_io import CHUNK_BYTES, partial_name, write_whole
 from tests.helpers import assert_rows, frame
 
@@ -92,6 +92,22 @@ def test_a_stopped_run_is_finished_without_fetching_marked_files_again(spark, ma
     assert pending(manifest.read()).isEmpty()
 
 
+def test_a_half_written_file_whose_urls_have_vanished_leaves_nothing(spark, manifest, remote, folder):
+    track(manifest, *(("s", name, f"file://{remote}/{url}") for name, url in ("a1", "b2", "b3")))
+    (folder / "s").mkdir(parents=True)
+    for name in "ab":
+        (folder / "s" / partial_name(name)).write_bytes(b"half")
+    assert pull(spark, manifest.location, str(folder), run_at=RUN_AT).failures.count() == 3
+    assert contents(folder) == {}
+
+
+def test_a_page_is_read_in_the_charset_that_it_declares(spark, remote):
+    pages = {"latin": ('<meta charset="ISO-8859-1">é', "latin-1"), "plain": ("é", "utf-8"), "odd": ("<meta charset=x>é", "utf-8")}
+    sources = [(name, serve(remote, name, str.encode(*page)), "", [], None, "directory") for name, page in pages.items()]
+    fetched = fetch_pages(frame(spark, sources, "source_catalog"), WebServer())
+    assert_rows(fetched.select("html"), [[html] for html, _ in pages.values()])
+
+
 def test_a_worker_that_dies_while_writing_leaves_no_trace(spark, manifest, folder):
     class Dying(io.BytesIO):
         def read(self, size=-1):
