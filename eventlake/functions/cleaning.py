@@ -73,9 +73,8 @@ def finite(number: Column) -> Column:
 
 
 def _to_whole_number(text: Column, sql_type: str, digits_that_fit: int) -> Column:
-    # The decimal cast rounds exactly, but would spend minutes scaling a text like 1e-99999999.
-    rounded = F.when(F.abs(text.cast("double")) < 0.25, 0).otherwise(
-        text.try_cast("decimal(20,0)").try_cast(sql_type)
-    )
+    # The decimal cast rounds exactly, but would spend minutes on 1e-99999999 and raise on 1e2147483647.
+    size = F.abs(text.cast("double"))
+    rounded = F.when(size < 0.25, 0).when(size < 1e19, text.try_cast("decimal(20,0)").try_cast(sql_type))
     plain_digits = text.rlike(rf"^\d{{1,{digits_that_fit}}}\z")
     return F.when(plain_digits, text.cast(sql_type)).when(text.rlike(_NUMBER), rounded)

@@ -9,9 +9,6 @@ from eventlake.datasets import DETAILS, FATALITIES, LOCATIONS, Dataset
 from eventlake.operators.evaluation import compiled_apart
 from eventlake.sources.archive import read_raw
 
-# The code that stages more columns than this is too long for one generated method.
-COLUMNS_PER_METHOD = 11
-
 
 def staged(dataset: Dataset, name: str) -> Column:
     """One staged column, as an expression over the dataset's base table."""
@@ -26,12 +23,11 @@ def stage(
     keep: Sequence[str] = ("etl_inserted_at",),
 ) -> DataFrame:
     """Stage the given columns, by default all, and pass those in ``keep`` through."""
-    names = list(dataset.staged_columns if columns is None else columns)
-    values = {name: staged(dataset, name) for name in names} | {name: F.col(name) for name in keep}
-    if len(names) > COLUMNS_PER_METHOD:
-        typed = [name for name in names if dataset.staged_columns[name] in dataset.typed_columns]
-        values |= {name: compiled_apart(values[name]).alias(name) for name in (*typed, *keep)}
-    return base.select(*values.values())
+    values = {name: staged(dataset, name) for name in (dataset.staged_columns if columns is None else columns)}
+    for name in values:
+        if (source := dataset.staged_columns[name]) in dataset.typed_columns:
+            values[name] = compiled_apart(values[name], keep if source == dataset.typed_columns[-1] else ()).alias(name)
+    return base.select(*values.values(), *keep)
 
 
 def define_view(base: DataFrame, dataset: Dataset) -> DataFrame:

@@ -1,5 +1,7 @@
 """Two identities that change nothing but what Spark spends on costly expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ def evaluated_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
-def compiled_apart(value: Column) -> Column:
+def compiled_apart(value: Column, mentioning: Sequence[str] = ()) -> Column:
     """Have Spark generate a method of its own for the value, as it does for repeated expressions.
 
     Otherwise a wide projection becomes one method of over 8,000 bytes, which the JVM only ever
     interprets. Staging all columns of an event takes up to half as long again that way.
+
+    Spark also parts a projection from its scan only if that uses every input twice. ``mentioning``
+    supplies the second use of columns that are passed on bare, so that filters on them reach the scan.
     """
-    return F.greatest(value, value)
+    return F.greatest(value, value, *(F.when(F.isnull(name), value) for name in mentioning))

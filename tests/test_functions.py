@@ -37,6 +37,12 @@ def test_the_space_separators_are_those_of_unicode():
     assert cleaning.SPACE_SEPARATORS == "".join(c for c in characters if unicodedata.category(c) == "Zs")
 
 
+def test_absurd_exponents_give_null_or_zero_and_no_error(spark):
+    expected = {"1e2147483647": None, "-9.9E+99999999999": None, "1e-2147483647": 0, "0e2147483647": 0, "1e19": None}
+    for function in (cleaning.to_int, cleaning.to_bigint):
+        check(spark, function, expected)
+
+
 def test_text_loses_only_space_separators(spark):
     padding = cleaning.SPACE_SEPARATORS
     kept = {text: text for text in ("\t", "a\n", "\N{ZERO WIDTH SPACE}a", "a  b")}
