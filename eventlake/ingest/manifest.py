@@ -53,8 +53,12 @@ class Manifest:
         snapshot = self.store.snapshot()
         return snapshot.read(TABLE) if TABLE in snapshot else self._no_rows()
 
-    def replace(self, rows: DataFrame) -> None:
-        self.store.replace(TABLE, rows.select(*COLUMNS))
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make these rows the manifest, and return them as stored, with any further columns they have."""
+        draft = self.store.begin()
+        stored = draft.write(TABLE, rows, columns=COLUMNS)
+        draft.commit()
+        return stored
 
     def reset(self) -> int:
         """Delete all rows, so that everything is discovered afresh; return how many there were."""
@@ -116,8 +120,7 @@ def manifest_mark_downloaded(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = mark_downloaded(
         read_table(spark, data_dir, TABLE), read_table(spark, data_dir, "download_log")
     )
-    Manifest(spark, work_folder(spark, "manifest")).replace(marked)
-    return marked
+    return Manifest(spark, work_folder(spark, "manifest")).replace(marked)
 
 
 def manifest_reset(spark: SparkSession, data_dir: str) -> DataFrame:

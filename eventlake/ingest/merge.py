@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.timestamps import local_time
-from eventlake.ingest.manifest import COLUMNS, FILE_KEY, TABLE
+from eventlake.ingest.manifest import COLUMNS, FILE_KEY, TABLE, Manifest
 from eventlake.operators.lookup import lookup, without_match
 from eventlake.operators.ranking import top_per_group
 from eventlake.sources.archive import read_table
@@ -78,8 +78,7 @@ def replay(
 
 def store_merged(draft: Draft, merged: DataFrame) -> DataFrame:
     """Write a merged manifest and its contested rows; return it without need to merge again."""
-    merged = checkpoint(merged)
-    draft.write(TABLE, merged.select(*COLUMNS))
+    merged = draft.write(TABLE, merged, columns=COLUMNS)
     draft.write(CONFLICTS, merged.where("contested").select(*COLUMNS))
     return merged
 
@@ -97,9 +96,8 @@ def manifest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up after an outage: merge all crawls as if each had been merged on its day."""
     discovered = read_table(spark, data_dir, "discovered_files")
-    replayed = checkpoint(replay(read_table(spark, data_dir, TABLE), discovered))
-    Store(spark, work_folder(spark, "manifest")).replace(TABLE, replayed.select(*COLUMNS))
-    return replayed
+    replayed = replay(read_table(spark, data_dir, TABLE), discovered)
+    return Manifest(spark, work_folder(spark, "manifest")).replace(replayed)
 
 
 def _crawls_per_file(sightings: DataFrame) -> DataFrame:
@@ -113,6 +111,8 @@ def _crawls_per_file(sightings: DataFrame) -> DataFrame:
     crawl = [*FILE_KEY, "crawled_at"]
     best_first = [F.desc("modified"), F.desc("size_bytes")]
     offers = sightings.groupBy(*crawl, "modified", "size_bytes").agg(F.count("*").alias("copies"))
+    # Repeats are gone by now, and this one shuffle serves all the windows and both lists.
+    offers = offers.repartition(*FILE_KEY)
     for alike, needed in ((["size_bytes"], 3), (["modified"], 3), ([], 8)):
         offers = top_per_group(offers, crawl + alike, best_first, needed).drop("position")
 

@@ -48,14 +48,14 @@ ALL_COLUMNS = (*DETAILS.staged_columns, *MEASURES, *LOAD_COLUMNS)
 
 
 def event_records(base: DataFrame, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
-    """The given staged columns, measures and load columns for every row of the base table."""
+    """The given staged columns, measures and other columns for every row of the base table."""
     measures = {name: MEASURES[name] for name in columns if name in MEASURES}
     needed = {*columns, *(source for _, *sources in measures.values() for source in sources)}
     rows = stage(
         base,
         DETAILS,
         [name for name in DETAILS.staged_columns if name in needed],
-        keep=[name for name in LOAD_COLUMNS if name in needed],
+        keep=[name for name in columns if name not in DETAILS.staged_columns and name not in MEASURES],
     )
     values = {name: derive(*map(F.col, sources)) for name, (derive, *sources) in measures.items()}
     return rows.select(*(values[name].alias(name) if name in values else name for name in columns))
@@ -86,16 +86,19 @@ def current_of_types(base: DataFrame, types: Sequence[str], columns: Sequence[st
 
 def current_with_releases(base: DataFrame) -> DataFrame:
     """All columns of the current events, with how many ``releases`` held each and its first load."""
-    releases = (
-        event_records(base, ["event_id", "source_file", "etl_inserted_at"])
-        .groupBy("event_id")
+    # Records are chosen as text and typed afterwards, so those of older releases are never parsed.
+    record = F.struct(*DETAILS.columns, *LOAD_COLUMNS)
+    chosen = (
+        base.where(staged(DETAILS, "event_id").isNotNull())
+        .groupBy(staged(DETAILS, "event_id"))
         .agg(
-            F.count_distinct("source_file").alias("releases"),
+            F.max_by(record, F.struct(*RECORD_KEY)).alias("record"),
+            F.size(F.collect_set("source_file")).cast("bigint").alias("releases"),
             F.min("etl_inserted_at").alias("first_loaded_at"),
         )
+        .select("record.*", "releases", "first_loaded_at")
     )
-    # Both sides have one row per event and are partitioned by it already.
-    return current(base).join(releases.hint("merge"), "event_id")
+    return event_records(chosen, [*ALL_COLUMNS, "releases", "first_loaded_at"])
 
 
 def read_events(
@@ -141,10 +144,10 @@ def event_time_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected_times(read_raw(spark, data_dir, DETAILS))
 
 
-def current_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store one record per event, so that nothing is counted twice, and show its main columns."""
-    events = current_with_releases(read_raw(spark, data_dir, DETAILS, costly=True))
-    stored = Store(spark, work_folder(spark, "events")).replace(EVENTS, events)
+    events = current_with_releases(read_raw(spark, data_dir, DETAILS))
+    stored = Store(spark, location or work_folder(spark, "events")).replace(EVENTS, events)
     return stored.select(
         "event_id",
         *RECORD_KEY,

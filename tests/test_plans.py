@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.analytics import maps, regions, storms, trends
+from eventlake.datasets import DETAILS
 from eventlake.ingest.manifest import manifest_pending
+from eventlake.ingest.merge import merge
+from eventlake.models.events import current_with_releases
 from eventlake.models.releases import release_diff
 from eventlake.models.staging import stage_details
 from eventlake.operators.lookup import BROADCAST_ROWS, lookup
 from eventlake.quality.expectations import check_not_null
+from eventlake.sources.archive import read_raw, read_table
 from eventlake.sources.listing import listing_extract
 
 
@@ -45,6 +49,22 @@ def test_staging_is_one_generated_stage_that_the_jvm_can_compile(spark, sample,
     assert int(size) < 8000
 
 
+def test_a_filter_on_the_load_time_passes_through_staging(spark, sample, plan, settings):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    recent = stage_details(spark, sample).where("etl_inserted_at > TIMESTAMP_NTZ '2025-01-01'")
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(etl_inserted_at", plan(recent))
+
+
+def test_current_events_take_one_scan_and_one_shuffle(spark, sample, plan):
+    text = plan(current_with_releases(read_raw(spark, sample, DETAILS)))
+    assert (len(scanned_columns(text)), text.count("Exchange"), text.count("Join")) == (1, 1, 0)
+
+
+def test_the_merge_shuffles_offers_once_for_all_its_windows(spark, sample, plan):
+    merged = merge(read_table(spark, sample, "file_tracker"), read_table(spark, sample, "discovered_files"))
+    assert plan(merged).count("Exchange hashpartitioning") <= 7
+
+
 def test_pages_are_parsed_without_python(spark, sample, plan):
     assert not re.search("Python|MapInArrow|Pandas", plan(listing_extract(spark, sample)))
 
