@@ -1,77 +1,77 @@
 """Recurring themes of episode narratives, and how their weight differs by state and decade."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import ElementwiseProduct, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.timestamps import decade_of
-from eventlake.ml.features import vectorizer, words
+from eventlake.ml.features import feature_of, with_features, words
 from eventlake.models.events import read_events
+from eventlake.operators.evaluation import evaluated_once
+from eventlake.operators.ranking import commonest
 from eventlake.operators.totals import literal_rows
-from eventlake.storage.scratch import checkpoint, checkpoint_and_measure
+from eventlake.storage.scratch import checkpoint
+from eventlake.tasks import deal_out
 
-VOCABULARY = 5000
+WORD_FEATURES = 1 << 13
 TERMS_PER_TOPIC = 5
+PASSES = 20
+RARE_WORD_SHARE = 0.01
 
-# A word in more narratives than this is how reports are phrased; one in fewer is mostly a name.
-MAX_WORD_SHARE = 0.45
-MIN_WORD_SHARE = 0.005
-
-# The model is updated this often, from batches that together are at least as large as the data.
-UPDATES = 24
-SMALLEST_BATCH = 1000
-NARRATIVES_PER_TASK = 200_000
-
-_NARRATIVE = ("episode_id", "state", "decade")
-_SCHEMA = "state string, decade int, topic int, terms string, episodes bigint, weight double, lift double"
+_NARRATIVE = ("episode_id", "state", "decade", "digest")
+_SCHEMA = "state string, decade int, topic int, terms string, narratives bigint, weight double, lift double"
 
 
 def topic_weights(events: DataFrame, topics: int = 16, seed: int = 1) -> DataFrame:
-    """Fit a topic model (LDA) to the episodes; one row per state, decade and topic.
+    """Fit a topic model (LDA) to all distinct narratives of the episodes; one row per state, decade and topic.
 
-    ``terms`` are the topic's likeliest words. ``weight`` is its mean share of the narratives of
-    the ``episodes`` there and then, and ``lift`` is that weight over its weight everywhere.
+    ``terms`` are the topic's likeliest words. ``weight`` is its mean share of the ``narratives`` there
+    and then, and ``lift`` is that weight over its weight everywhere. Null is a state and a decade too.
     """
-    narratives, seen = checkpoint_and_measure(_narratives(events), rows=F.count("*"))
-    rows = seen["rows"]
-    to_features = vectorizer(narratives, VOCABULARY, max(2, rows * MIN_WORD_SHARE), rows * MAX_WORD_SHARE)
-    vocabulary = to_features.vocabulary
-    if not any(vocabulary):
+    # Inference takes far longer than the size of its input suggests, so every core gets a share.
+    # The order is fixed, for the same data to give the same topics.
+    narratives = checkpoint(deal_out(_narratives(events), *_NARRATIVE).sortWithinPartitions(*_NARRATIVE))
+    if narratives.isEmpty():
         return literal_rows(events.sparkSession, [], _SCHEMA)
 
-    # Inference takes far longer than the size of its input suggests, so every core gets a share.
-    # Batches are drawn by position, so the order is fixed for the same data to give the same topics.
-    tasks = max(events.sparkSession.sparkContext.defaultParallelism, rows // NARRATIVES_PER_TASK)
-    dealt = narratives.repartition(tasks, *_NARRATIVE).sortWithinPartitions(*_NARRATIVE)
-    documents = checkpoint(to_features.transform(dealt).drop("terms"))
+    # A word in most narratives is how reports are phrased, and one in very few is mostly a name. Both count less.
+    hashed = with_features(narratives, WORD_FEATURES).withColumnRenamed("features", "present")
+    share = hashed.select(Summarizer.mean(F.col("present"))).first()[0].toArray()
+    emphasis = (1.01 - share) ** 4 * share / (share + RARE_WORD_SHARE)
+    damping = ElementwiseProduct(scalingVec=emphasis / emphasis.max(), inputCol="present", outputCol="features")
+    documents = checkpoint(damping.transform(hashed).select("state", "decade", "features"))
     model = LDA(
         k=topics,
         seed=seed,
-        maxIter=UPDATES,
-        subsamplingRate=min(1.0, max(1 / UPDATES, SMALLEST_BATCH / rows)),
-        learningOffset=1.0,
+        maxIter=PASSES,
+        # Every pass is over all narratives, so each may all but replace what the last one found.
+        subsamplingRate=1.0,
+        learningOffset=0.001,
+        learningDecay=0.05,
         docConcentration=[0.5],
+        optimizeDocConcentration=False,
+        # Most features stand for no word. Under a larger prior they would make one topic swallow the others,
+        # and under a smaller one the weights of rare words would underflow.
+        topicConcentration=0.01,
     ).fit(documents)
-    described = model.describeTopics(TERMS_PER_TOPIC).orderBy("topic").collect()
-    labels = F.lit([" ".join(vocabulary[index] for index in row.termIndices) for row in described])
+    labels = F.lit(_name_topics(model.describeTopics(TERMS_PER_TOPIC), narratives))
 
     weights = checkpoint(
         model.transform(documents)
         .select("state", "decade", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
-        # A narrative without any known word has no topics, where others have a little of each.
-        .where(F.col("share") > 0)
         .groupBy("state", "decade", "topic")
-        .agg(F.count("*").alias("episodes"), F.avg("share").alias("weight"))
+        .agg(F.count("*").alias("narratives"), F.avg("share").alias("weight"))
     )
-    usual = (F.sum(F.col("weight") * F.col("episodes")) / F.sum("episodes")).alias("usual")
+    usual = (F.sum(F.col("weight") * F.col("narratives")) / F.sum("narratives")).alias("usual")
     return weights.join(weights.groupBy("topic").agg(usual), "topic").select(
         "state",
         "decade",
         "topic",
         labels[F.col("topic")].alias("terms"),
-        "episodes",
+        "narratives",
         "weight",
         (F.col("weight") / F.col("usual")).alias("lift"),
     )
@@ -83,12 +83,26 @@ def narrative_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _narratives(events: DataFrame) -> DataFrame:
-    """The words of each episode's narrative, which its events repeat, less the name of its state."""
+    """The words of each narrative of an episode, which its events repeat, less the name of its state."""
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    terms = F.array_except(words(F.col("narrative")), F.concat(stop_words, words(F.col("state"))))
+    unwanted = F.concat(stop_words, words(F.coalesce("state", F.lit(""))))
+    text = F.col("episode_narrative")
     return (
-        events.dropna(subset=["episode_id", "state", "begin_at", "episode_narrative"])
-        .groupBy("episode_id", "state", decade_of(F.col("begin_at")).alias("decade"))
-        .agg(F.min_by("episode_narrative", "event_id").alias("narrative"))
-        .select("episode_id", "state", "decade", terms.alias("terms"))
+        events.select("episode_id", "state", decade_of(F.col("begin_at")).alias("decade"), text)
+        .where(text.isNotNull())
+        .distinct()
+        .withColumns({"digest": F.xxhash64(text), "terms": F.array_except(words(text), unwanted)})
+        .select(*_NARRATIVE, "terms")
+        .transform(evaluated_once)
+        .where(F.size("terms") > 0)
     )
+
+
+def _name_topics(described: DataFrame, narratives: DataFrame) -> list[str]:
+    """For each topic, the commonest word of each of its leading features."""
+    leading = [row.termIndices for row in described.orderBy("topic").collect()]
+    used = narratives.select(F.explode("terms").alias("term"))
+    used = used.withColumn("feature", feature_of(F.col("term"), WORD_FEATURES))
+    counts = used.where(F.col("feature").isin(sum(leading, []))).groupBy("feature", "term").count()
+    word = dict(counts.groupBy("feature").agg(commonest("term", "count")).collect())
+    return [" ".join(word[feature] for feature in features if feature in word) for features in leading]

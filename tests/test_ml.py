@@ -1,6 +1,7 @@
 """Models are judged on events that they did not learn from."""
 
 from datetime import datetime
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -31,6 +32,16 @@ def test_types_are_learned_from_narratives(spark, sample, events):
     assert (known.predicted_type == known.event_type).mean() >= (known.event_type == trained.mode()[0]).mean() + 0.3
 
 
+def test_hundreds_of_rare_types_are_all_learned(spark):
+    # Each made-up type has a word of its own, and as few as one example.
+    names = ["".join(letters) for letters in product("abcdefghij", repeat=3)][:800]
+    rows = [(2000, name, f"Reports of {name} came in") for at, name in enumerate(names) for _ in range(1 + at % 8)]
+    rows += [(2020, name, f"More {name} came") for name in names]
+    schema = "event_id bigint, year int, event_type string, event_narrative string"
+    found = predictions.predict_types(frame(spark, [(at, *row) for at, row in enumerate(rows)], schema)).toPandas()
+    assert len(found) == 800 and (found.predicted_type == found.event_type).all()
+
+
 def test_damage_is_estimated_better_than_by_its_mean(spark, sample, events):
     found = predictions.damage_model(spark, sample).toPandas()
     assert sorted(found.event_id) == sorted(events[(events.year >= 2015) | events.property_dollars.isna()].event_id)
@@ -139,5 +150,14 @@ def test_topics_recover_the_themes_that_narratives_were_made_from(spark):
     for state, words in themes.items():
         main = found[found.state == state].nlargest(1, "weight").iloc[0]
         assert set(main.terms.split()) <= set(words)
-        assert (main.episodes, main.decade) == (60, 1990)
+        assert (main.narratives, main.decade) == (120, 1990)
         assert main.weight > 0.7 and main.lift > 2
+
+
+def test_every_distinct_narrative_is_weighed_and_null_is_a_group(spark):
+    begin = datetime(1999, 1, 1)
+    rows = [(1, "A", begin, "hail"), (1, "A", begin, "hail"), (1, "A", begin, "snow"), (None, None, None, "fog")]
+    schema = "episode_id bigint, state string, begin_at timestamp_ntz, episode_narrative string"
+    found = topics.topic_weights(frame(spark, rows, schema), topics=2).collect()
+    assert {(row.state, row.decade, row.narratives) for row in found} == {("A", 1990, 2), (None, None, 1)}
+    assert {word for row in found for word in row.terms.split()} == {"hail", "snow", "fog"}
