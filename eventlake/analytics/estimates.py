@@ -76,10 +76,10 @@ def frequent_places(events: DataFrame, one_in: int = 1000) -> DataFrame:
     return places.where(F.col("approx_events") * one_in >= total).withColumn("total_events", total)
 
 
-def approx_distinct_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_episodes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Distinct episodes and events, from stored sketches that dashboards can combine freely."""
     sketches = id_sketches(read_raw(spark, data_dir, DETAILS))
-    return distinct_counts(write_mart("id_sketches", sketches, grain="state, year"))
+    return distinct_counts(write_mart("id_sketches", sketches, "state, year", location))
 
 
 def approx_damage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

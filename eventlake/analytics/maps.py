@@ -11,7 +11,7 @@ from eventlake.models.staging import stage
 from eventlake.operators.lookup import lookup
 from eventlake.operators.ranking import commonest, last_per_key, top_per_group
 from eventlake.operators.running import running_total
-from eventlake.operators.totals import sums
+from eventlake.operators.totals import narrowed, sums, widened
 from eventlake.sources.archive import read_raw
 from eventlake.storage.scratch import checkpoint
 
@@ -31,7 +31,8 @@ def county_totals(events: DataFrame, classes: int = 5) -> DataFrame:
     """Totals per county or zone and decade, classed by the share of areas with less damage."""
     area = ["state_fips", "cz_type", "cz_fips", "decade"]
     totals = checkpoint(
-        events.withColumn("decade", decade_of(F.col("begin_at")))
+        widened(events, "damage")
+        .withColumn("decade", decade_of(F.col("begin_at")))
         .dropna(subset=area)
         .groupBy(*area, "cz_name")
         .agg(F.count("*").alias("events"), *sums("deaths", "damage"))
@@ -40,13 +41,13 @@ def county_totals(events: DataFrame, classes: int = 5) -> DataFrame:
     )
     ranks = running_total(totals.groupBy("decade", "damage").count(), ["decade"], "damage", "count")
     damage_class = (1 + F.expr(f"{classes:d} * before div total")).cast("int").alias("damage_class")
-    return lookup(totals, ranks.select("decade", "damage", damage_class), ["decade", "damage"])
+    return narrowed(lookup(totals, ranks.select("decade", "damage", damage_class), ["decade", "damage"]), "damage")
 
 
 def grid_pyramid(events: DataFrame) -> DataFrame:
     """Totals per map cell at every zoom level. Coarser levels are summed from the finest."""
     finest = CELL_DEGREES[-1]
-    cells = with_point(events).groupBy(
+    cells = widened(with_point(events), "damage").groupBy(
         F.floor(F.col("begin_lat") / finest).alias("y"),
         F.floor(F.col("begin_lon") / finest).alias("x"),
         "event_type",
@@ -60,6 +61,7 @@ def grid_pyramid(events: DataFrame) -> DataFrame:
         .agg(*sums("events", "deaths", "damage"))
         .groupBy("zoom", "cell_y", "cell_x")
         .agg(*sums("events", "deaths", "damage"), commonest("event_type", "events").alias("top_event_type"))
+        .transform(narrowed, "damage")
     )
 
 
@@ -76,24 +78,31 @@ def sample_points(events: DataFrame, per_state: int = 50, seed: int = 0) -> Data
     )
 
 
-def tracks(locations: DataFrame) -> DataFrame:
-    """One track per event from the base table of locations, using only its latest release."""
-    columns = ["event_id", "location_index", "location_name", "latitude", "longitude"]
-    rows = stage(locations, LOCATIONS, columns, RECORD_KEY).where(F.col("event_id").isNotNull())
-    # Rows that cannot be drawn stay, without an index: their release still hides the older ones.
-    index = F.when(is_point(F.col("latitude"), F.col("longitude")), F.col("location_index"))
-    point = F.struct("index", "latitude", "longitude", "location_name").alias("point")
-    points = last_per_key(
-        rows.withColumn("index", index).select("event_id", *RECORD_KEY, "index", point),
-        ["event_id", "source_file", "index"],
-        ["line_no"],
+def track_stretches(locations: DataFrame) -> DataFrame:
+    """Each event's track by its latest release, as lists of ``points`` that follow each other by ``stretch``.
+
+    A stretch also has the ``next`` point after it. Nearly every track is a single one.
+    """
+    per_event = Window.partitionBy("event_id")
+    return (
+        _indexed_points(locations)
+        .groupBy("event_id", "source_file", F.shiftright("index", _STRETCH_BITS).alias("stretch"))
+        .agg(F.sort_array(F.collect_list("point")).alias("points"))
+        .withColumn("age", F.rank().over(per_event.orderBy(F.desc("source_file"))))
+        .where((F.col("age") == 1) & F.col("stretch").isNotNull())
+        .withColumn("next", F.lead(F.col("points")[0]).over(per_event.orderBy("stretch")))
+        .drop("age")
     )
 
+
+def tracks(locations: DataFrame) -> DataFrame:
+    """One track per event from the base table of locations, using only its latest release."""
     stretch = ["event_id", "source_file", "stretch"]
     previous_point = F.lag("point").over(Window.partitionBy(*stretch).orderBy("index"))
     bounds = {"min_lat": F.min, "max_lat": F.max, "min_lon": F.min, "max_lon": F.max}
     stretches = (
-        points.withColumn("stretch", F.shiftright("index", _STRETCH_BITS))
+        _indexed_points(locations)
+        .withColumn("stretch", F.shiftright("index", _STRETCH_BITS))
         .withColumn("previous", previous_point)
         .groupBy(*stretch)
         .agg(
@@ -146,5 +155,19 @@ def event_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks(read_raw(spark, data_dir, LOCATIONS))
 
 
+def _indexed_points(locations: DataFrame) -> DataFrame:
+    """The last ``point`` of each event, release and ``index``."""
+    columns = ["event_id", "location_index", "location_name", "latitude", "longitude"]
+    rows = stage(locations, LOCATIONS, columns, RECORD_KEY).where(F.col("event_id").isNotNull())
+    # Rows that cannot be drawn stay, without an index: their release still hides the older ones.
+    index = F.when(is_point(F.col("latitude"), F.col("longitude")), F.col("location_index"))
+    point = F.struct("index", "latitude", "longitude", "location_name").alias("point")
+    return last_per_key(
+        rows.withColumn("index", index).select("event_id", *RECORD_KEY, "index", point),
+        ["event_id", "source_file", "index"],
+        ["line_no"],
+    )
+
+
 def _step_km(start: Column, end: Column) -> Column:
     return F.zeroifnull(distance_km(start["latitude"], start["longitude"], end["latitude"], end["longitude"]))

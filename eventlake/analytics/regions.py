@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from eventlake.models.events import read_events
 from eventlake.models.marts import write_mart
 from eventlake.operators.ranking import top_per_group
-from eventlake.operators.totals import literal_rows, sum_or_zero, sums
+from eventlake.operators.totals import literal_rows, narrowed, sum_or_zero, sums, widened
 
 TOLL = ("deaths", "injuries", "damage")
 
 
 def roll_up(events: DataFrame) -> DataFrame:
-    """Totals by state, year and type, and their subtotals; ``level`` says which a row is."""
+    """Totals by state, year and type, and their subtotals; ``level`` says which a row is.
+
+    A total of damage that is too large for a bigint is null, as a single amount is.
+    """
+    events = widened(events, "damage")
     keys = ("state", "year", "event_type")
     # Events collapse per episode before the rollup copies each row once per level.
     per_episode = events.groupBy(*keys, "episode_id").agg(F.count("*").alias("events"), *sums(*TOLL))
@@ -29,6 +33,7 @@ def roll_up(events: DataFrame) -> DataFrame:
         )
         .where((F.col("events") > 0) | (F.col("level") == "all"))
         .select("level", *keys, "events", "episodes", *TOLL)
+        .transform(narrowed, "damage")
     )
 
 
@@ -62,10 +67,10 @@ def costliest(events: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_rollup(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The main dashboard table, written to the marts layer."""
     events = read_events(spark, data_dir, "state", "year", "event_type", "episode_id", *TOLL)
-    return write_mart("region_rollup", roll_up(events), grain="level, state, year, event_type")
+    return write_mart("region_rollup", roll_up(events), "level, state, year, event_type", location)
 
 
 def state_top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.datasets import FATALITIES, RECORD_KEY
-from eventlake.functions.timestamps import time_from_fields
+from eventlake.functions.timestamps import time_from_fields, year_of
 from eventlake.models.events import read_events
 from eventlake.models.marts import write_mart
 from eventlake.models.staging import stage
@@ -51,16 +51,25 @@ def fatality_facts(fatalities: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def times_of_death(base: DataFrame) -> DataFrame:
-    """``died_at`` per record: its date text if that has a full year, else its separate date fields."""
-    written = F.col("fatality_date_time")
-    from_text = F.when(F.year(written) >= 100, written)
-    from_fields = time_from_fields(F.col("fat_yearmonth"), F.col("fat_day"), F.col("fat_time_hhmm"))
-    return stage(base, FATALITIES, keep=RECORD_KEY).select(
+    """``died_at`` per record, beside the date text and what the time is ``taken_from``.
+
+    That is the ``text`` if its year has four digits. With a shorter year it is ``both``: the text, in the
+    year of ``fat_yearmonth``. Without a readable text it is the separate date ``fields``.
+    """
+    written, yearmonth = F.col("fatality_date_time"), F.col("fat_yearmonth")
+    full_year = F.when(yearmonth.between(100_000, 999_999), year_of(yearmonth))
+    rest = (part(written) for part in (F.month, F.day, F.hour, F.minute, F.second))
+    times = {
+        "text": F.when(F.year(written) >= 1000, written),
+        "both": F.try_make_timestamp_ntz(full_year, *rest),
+        "fields": time_from_fields(yearmonth, F.col("fat_day"), F.col("fat_time_hhmm")),
+    }
+    return stage(base, FATALITIES, keep=[*RECORD_KEY, "fatality_date"]).select(
         *RECORD_KEY,
         "fatality_id",
-        written,
-        F.coalesce(from_text, from_fields).alias("died_at"),
-        F.when(from_text.isNotNull(), "text").when(from_fields.isNotNull(), "fields").alias("taken_from"),
+        "fatality_date",
+        F.coalesce(*times.values()).alias("died_at"),
+        F.coalesce(*(F.when(time.isNotNull(), origin) for origin, time in times.items())).alias("taken_from"),
     )
 
 
@@ -69,9 +78,9 @@ def fatality_time_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return times_of_death(read_raw(spark, data_dir, FATALITIES))
 
 
-def fct_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fatalities mart, written to the marts layer."""
+def fct_fatalities(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The fatalities mart, written to the marts layer of the store at ``location`` in place of the last."""
     facts = fatality_facts(
         read_fatalities(spark, data_dir, *DEATH_COLUMNS), read_events(spark, data_dir, *EVENT_COLUMNS)
     )
-    return write_mart("fct_fatalities", facts, grain="fatality")
+    return write_mart("fct_fatalities", facts, "fatality", location)

@@ -1,16 +1,19 @@
 """The marts layer: tables that dashboards read."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from eventlake.storage.scratch import work_folder
 from eventlake.storage.store import Store
 
 
-def mart_properties(grain: str) -> dict[str, str]:
-    return {"layer": "marts", "grain": grain}
+def mart_properties(grain: str, built_from: Iterable[str] = ()) -> dict:
+    """What a mart records about itself: what one row stands for, and the base tables that it derives from."""
+    return {"layer": "marts", "grain": grain, "built_from": sorted(set(built_from))}
 
 
-def write_mart(name: str, rows: DataFrame, grain: str, store: Store | None = None) -> DataFrame:
-    """Replace one mart, by default in a store in the work folder, and return it as stored."""
-    store = store or Store(rows.sparkSession, work_folder(rows.sparkSession, "marts"))
+def write_mart(name: str, rows: DataFrame, grain: str, location: str | None = None) -> DataFrame:
+    """Replace one mart in the store at a location, by default a new one in the work folder; return it as stored."""
+    store = Store(rows.sparkSession, location or work_folder(rows.sparkSession, "marts"))
     return store.replace(name, rows, mart_properties(grain))

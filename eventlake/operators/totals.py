@@ -15,6 +15,16 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def widened(rows: DataFrame, name: str) -> DataFrame:
+    """Make a bigint column decimal, so that no sum of it overflows; ``narrowed`` undoes that."""
+    return rows.withColumn(name, F.col(name).cast("decimal(19,0)"))
+
+
+def narrowed(rows: DataFrame, name: str) -> DataFrame:
+    """Make a column a bigint again, null where it is too large for that."""
+    return rows.withColumn(name, F.col(name).try_cast("bigint"))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few rows of configuration as a DataFrame that needs no Python worker to be read."""
     structs = [F.struct(*(F.lit(value) for value in row.values())) for row in rows]

@@ -33,7 +33,9 @@ MARTS = {
 
 def write_marts(draft: Draft) -> list[str]:
     """Build the current events and all marts from the draft's base tables; return their names."""
-    draft.write(EVENTS, current(draft.read(DETAILS.base_table)), {"layer": "intermediate", "grain": "event"})
+    properties = {"layer": "intermediate", "grain": "event", "built_from": [DETAILS.base_table]}
+    draft.write(EVENTS, current(draft.read(DETAILS.base_table)), properties)
+    base_of = {"events": DETAILS.base_table, "fatalities": FATALITIES.base_table}
     inputs = {
         "events": draft.read(EVENTS),
         "fatalities": current_fatalities(draft.read(FATALITIES.base_table)),
@@ -42,7 +44,8 @@ def write_marts(draft: Draft) -> list[str]:
 
     def write(name: str) -> None:
         grain, make, *sources = MARTS[name]
-        draft.write(name, make(*(inputs[source] for source in sources)), mart_properties(grain))
+        built_from = (base_of.get(source, source) for source in sources)
+        draft.write(name, make(*(inputs[source] for source in sources)), mart_properties(grain, built_from))
 
     side_by_side(draft.store.spark, *(partial(write, name) for name in MARTS))
     return [EVENTS, *MARTS]

@@ -111,10 +111,10 @@ def check_not_null(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return report
 
 
-def failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def failing_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the event records that fail a not-null test, for someone to look at."""
     failures = null_test_failures(read_raw(spark, data_dir, DETAILS), DETAILS)
-    return Store(spark, work_folder(spark, "audit")).replace("failing_rows", failures)
+    return Store(spark, location or work_folder(spark, "audit")).replace("failing_rows", failures)
 
 
 def expect_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
