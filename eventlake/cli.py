@@ -11,6 +11,7 @@ from eventlake.ingest.manifest import FILE_KEY, NAME_ONLY, Manifest, progress
 from eventlake.ingest.pull import Pull, pull
 from eventlake.plans.build import Build, build, run_tests
 from eventlake.plans.refresh import refresh
+from eventlake.plans.schemas import define_schemas
 from eventlake.plans.warehouse import Warehouse
 from eventlake.session import open_session
 from eventlake.sources.catalog import read_catalog
@@ -69,6 +70,8 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
         server=WebServer(args.connections),
         with_tests=not args.no_tests,
         with_marts=args.marts,
+        patterns=dict(args.files),
+        waves=args.waves,
     )
     return all([_report_discovery(done.discovery), _report_pull(done.pull), _report_build(done.build)])
 
@@ -80,8 +83,10 @@ def run_models(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run Spark SQL over the published models."""
-    Warehouse(spark, args.warehouse).published().register()
+    """Run Spark SQL over the published models, by their names or as raw, staging or marts.name."""
+    models = Warehouse(spark, args.warehouse).published()
+    models.register()
+    define_schemas(models)
     spark.sql(args.query).show(SHOWN_ROWS, truncate=False)
     return True
 
@@ -99,7 +104,7 @@ OPTIONS = {
     "--landing": {"required": True, "help": "folder that files are downloaded to"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--connections": {"type": int, "help": "requests at a time (default: one per core)"},
-    "--waves": {"type": int, "default": 1, "help": "how often to commit the manifest on the way"},
+    "--waves": {"type": int, "default": 4, "help": "how often to commit the manifest on the way (default: 4)"},
     "--mark-own-source": {"action": "store_true", "help": "do not mark namesakes in other sources"},
     "--no-tests": {"action": "store_true", "help": "publish without running the tests"},
     "--marts": {"action": "store_true", "help": "also build the current events and the marts"},
@@ -120,7 +125,10 @@ JOBS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], bool], str]]
     "reset": (run_reset, "--manifest"),
     "build": (run_build, "--landing --warehouse --no-tests --marts --files"),
     "test": (run_test, "--warehouse"),
-    "refresh": (run_refresh, "--catalog --manifest --landing --warehouse --connections --no-tests --marts"),
+    "refresh": (
+        run_refresh,
+        "--catalog --manifest --landing --warehouse --connections --waves --no-tests --marts --files",
+    ),
     "models": (run_models, "--warehouse"),
     "sql": (run_sql, "--warehouse query"),
 }

@@ -50,7 +50,7 @@ class Models:
         return {name: self.read(name) for name in self.names if self.describe(name)["layer"] == layer}
 
     def register(self) -> None:
-        """Make every model available to ``spark.sql`` under its name."""
+        """Make every model available to ``spark.sql`` under its bare name; ``schemas`` adds their layers."""
         for name in self.names:
             self.read(name).createOrReplaceTempView(name)
 

@@ -7,16 +7,20 @@ from pathlib import Path
 import pytest
 
 from eventlake.cli import main
-from eventlake.datasets import DETAILS, FATALITIES
+from eventlake.datasets import DATASETS, DETAILS, FATALITIES
 from eventlake.models.events import EVENTS
+from eventlake.models.fatalities import fct_fatalities
+from eventlake.models.staging import stage
 from eventlake.models.updates import reload_files, upsert_events
 from eventlake.plans.build import build
 from eventlake.plans.marts import MARTS
+from eventlake.plans.schemas import warehouse_catalog
 from eventlake.plans.snapshot import publish_staged, rows_per_year, write_staged
 from eventlake.plans.warehouse import Warehouse
 from eventlake.quality.expectations import ExpectationsFailed, check_not_null
+from eventlake.sources.archive import read_raw
 from eventlake.storage.store import Store
-from tests.helpers import LOADED_AT, assert_rows, frame, loaded, packed, tuples
+from tests.helpers import LOADED_AT, assert_rows, frame, loaded, packed, tuples, write_archive
 
 HEADER = "EVENT_ID,BEGIN_DATE_TIME,EVENT_TYPE,STATE\n"
 FILES = {
@@ -72,16 +76,19 @@ def test_the_command_line_takes_files_from_a_directory_page_to_marts(spark, tmp_
     # A file stands in for the directory page; the urls of the listed files extend its name.
     (tmp_path / "index-").write_text(rows)
     url = f"file://{tmp_path}/index-"
-    sources = [{"name": name, "url": url, "prefix": name, "suffixes": [".gz"]} for name in FILES]
+    sources = [{"name": f"own {name}", "url": url, "prefix": name, "suffixes": [".gz"]} for name in FILES]
     (tmp_path / "catalog.json").write_text(json.dumps({"sources": sources}))
     catalog = f"--catalog={tmp_path}/catalog.json"
     manifest, landing, warehouse = (f"--{name}={tmp_path}/{name}" for name in ("manifest", "landing", "warehouse"))
 
     assert main(["test", warehouse]) == 1
-    assert main(["refresh", catalog, manifest, landing, warehouse, "--marts"]) == 0
+    patterns = [f"--files={name}={tmp_path}/landing/own {name}/*" for name in FILES]
+    assert main(["refresh", catalog, manifest, landing, warehouse, *patterns, "--waves=2", "--marts"]) == 0
+    assert Store(spark, f"{tmp_path}/manifest").snapshot().notes["waves_done"] == 2
     assert {*MARTS, EVENTS, "stg_details"} < set(Warehouse(spark, location).published().names)
     for arguments, shown in (
         (["sql", warehouse, "SELECT fatality_id || event_type || year(begin_at) FROM fct_fatalities"], "5Tornado1957"),
+        (["sql", warehouse, "SELECT max(event_id) || 'nd' FROM staging.stg_details"], "2nd"),
         (["models", warehouse], "staging"),
         (["test", warehouse], "not_null_event_id: ok"),
         (["status", manifest], "downloaded"),
@@ -121,6 +128,8 @@ def test_upserting_the_same_or_older_files_changes_no_stored_value(spark, locati
     assert_rows(upsert_events(store, newer, datetime(2024, 3, 1)), [(1, "updated")])
     assert_rows(store.read(EVENTS), stored)
     assert "LAST" in stored[0]
+    upsert_events(store, release("b.csv.gz", "1,CHANGED IN PLACE"), datetime(2024, 4, 1))
+    assert_rows(store.read(EVENTS).select("state", "etl_inserted_at"), [("CHANGED IN PLACE", datetime(2024, 4, 1))])
 
 
 def test_a_reload_touches_only_the_rows_of_readable_files(spark, location):
@@ -133,3 +142,29 @@ def test_a_reload_touches_only_the_rows_of_readable_files(spark, location):
         reload_files(store, FATALITIES, files, run_at)
         rows = store.read("base_fatalities").select("source_file", "event_id", "etl_inserted_at")
         assert_rows(rows, [("again", "new", run_at), ("broken", "old", LOADED_AT)])
+
+
+def test_a_second_mart_in_one_location_replaces_the_first(spark, tmp_path, location):
+    for ids in ([1, 2], [3]):
+        deaths = loaded({"fatality_id": number} for number in ids)
+        fct_fatalities(spark, write_archive(tmp_path / str(len(ids)), raw_fatalities=deaths), location)
+    assert_rows(Store(spark, location).read("fct_fatalities").select("fatality_id"), [[3]])
+
+
+def test_the_layers_are_sql_schemas_and_the_catalog_describes_them(spark, empty, awkward, location):
+    assert {row.row_count for row in warehouse_catalog(spark, empty, location).collect()} == {0}
+    catalog = warehouse_catalog(spark, awkward, location)
+
+    bases = {dataset: read_raw(spark, awkward, dataset) for dataset in DATASETS.values()}
+    models = [("raw", dataset.base_table, "table", rows, []) for dataset, rows in bases.items()]
+    models += [("staging", d.staging_view, "view", stage(bases[d], d), [d.base_table]) for d in (DETAILS, FATALITIES)]
+    models += [("marts", "fct_fatalities", "table", fct_fatalities(spark, awkward), ["base_details", "base_fatalities"])]
+    tested, expected = {("stg_details", column) for column in ("event_id", "begin_date_time", "event_type")}, []
+    for schema, model, kind, rows, built_from in models:
+        as_text = rows.selectExpr("to_json(struct(*))").toArrow()
+        assert_rows(spark.sql(f"SELECT to_json(struct(*)) FROM {schema}.{model}"), as_text)
+        expected += [
+            (schema, model, column, kind, position, data_type, len(as_text), built_from, (model, column) in tested)
+            for position, (column, data_type) in enumerate(rows.dtypes, 1)
+        ]
+    assert_rows(catalog, expected)
