@@ -5,8 +5,10 @@ lists. Within a list, table lookups give each query's distance from each code. A
 unless that distance, less the code's own error, rules a link out, so quantisation loses no pair: only
 one whose lists were not probed is missed.
 
-A list is cut into tiles of bounded size, so a dense spot spreads over many tasks. A tile returns one
-count and one link per node, never the pairs.
+A list is cut into tiles of bounded size, so a long one spreads over many tasks. A tile returns one count
+and one link per node, never the pairs. A large group of near copies would still cost the square of its
+size. But nodes within half the linking angle of one centre all link, so such a spot is just counted,
+and no tile pairs it with itself.
 """
 
 import math
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.arrays import as_bytes
 from eventlake.llm.corpus import attach, read_corpus, uniform, with_fields
+from eventlake.llm.meetings import with_component
 from eventlake.llm.quantizer import BLOCK_ROWS, Quantizer, fit_quantizer
 from eventlake.operators.components import connected_components, least_reachable
 from eventlake.operators.lookup import lookup
@@ -29,7 +32,9 @@ ship_with_tasks(__name__)
 
 LIST = ["label", "dims", "list"]
 SAMPLE_ROWS_PER_LIST = 16
-# Room for the rounding of single-precision squared distances.
+# A spot has at least this many of the sample's first rows, so there are few; this stands for none.
+SPOT_ROWS, NO_SPOT = 32, -1
+# Room for the rounding of single-precision squared distances and cosines.
 SLACK = 1e-3
 
 
@@ -58,14 +63,15 @@ def mark_near_vectors(
         nodes = nodes.agg(F.min(own_id).alias("least_id"), F.count("*").alias("copies"))
         nodes = interim(nodes.withColumns({"node": F.monotonically_increasing_id(), "dims": F.size("vector")}))
 
-        quantizer = _fit(nodes, cosine, recall, sample_rows)
-        tiles = _tiles(interim(_index(nodes, quantizer)), tile_side).groupBy(*LIST, "row", "column")
+        quantizer, centres = _fit(nodes, cosine, recall, sample_rows)
+        indexed = interim(_index(nodes, quantizer, centres, cosine))
+        tiles = _tiles(indexed, tile_side).groupBy(*LIST, "spots", "row", "column")
         schema = "node bigint, links bigint, leader bigint"
-        found = interim(tiles.applyInArrow(lambda tile: _link_tile(quantizer, cosine, tile), schema))
+        found = tiles.applyInArrow(lambda tile: _link_tile(quantizer, cosine, tile), schema)
+        found = interim(found.union(_links_within_spots(indexed)))
 
         components = connected_components(found.selectExpr("node AS a", "leader AS b").where("a != b").distinct())
-        labelled = lookup(nodes.select("node", "least_id"), components, ["node"])
-        labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+        labelled = with_component(nodes.select("node", "least_id"), components)
         least = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         verdicts = lookup(nodes, lookup(lookup(labelled, least, ["component"]), degrees, ["node"]), ["node"])
@@ -89,50 +95,79 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda part: F.abs(part) < math.inf) & F.exists(vector, lambda part: part != 0)
 
 
-def _fit(nodes: DataFrame, cosine: float, recall: float, sample_rows: int) -> Quantizer | None:
-    """A quantiser with about as many lists as each then has members in the largest label; none without nodes."""
+def _fit(nodes: DataFrame, cosine: float, recall: float, sample_rows: int) -> tuple[Quantizer | None, np.ndarray]:
+    """A quantiser with about as many lists as each then has members in the largest label, and the spots' centres."""
     total, largest = nodes.groupBy("label", "dims").count().select(F.sum("count"), F.max("count")).first()
     if not total:
-        return None
+        return None, np.zeros((0, 0))
     sample = nodes.where(uniform("vector", "label") < (1.25 * sample_rows + 50) / total).select("vector")
     sample = sample.orderBy(F.hash("vector"), "vector").limit(sample_rows).toArrow()["vector"].combine_chunks()
     lists = max(min(math.isqrt(largest), len(sample) // SAMPLE_ROWS_PER_LIST), 1)
-    return fit_quantizer(sample, lists, cosine, recall)
+    quantizer = fit_quantizer(sample, lists, cosine, recall)
 
+    units, centres = quantizer.fit_in(sample[:BLOCK_ROWS]), []
+    is_close = units @ units.T >= _half_angle(cosine)
+    while is_close.sum(axis=1).max() >= SPOT_ROWS:
+        spot = is_close[is_close.sum(axis=1).argmax()].copy()
+        centres.append(units[spot].sum(axis=0) / np.linalg.norm(units[spot].sum(axis=0)))
+        is_close[:, spot] = False
+    return quantizer, np.reshape(centres, (-1, units.shape[1]))
 
-def _index(nodes: DataFrame, quantizer: Quantizer) -> DataFrame:
-    @F.arrow_udf("lists array<bigint>, code binary, error float")
+
+def _half_angle(cosine: float) -> float:
+    return math.sqrt((1 + cosine) / 2) + SLACK
+
+
+def _index(nodes: DataFrame, quantizer: Quantizer, centres: np.ndarray, cosine: float) -> DataFrame:
+    @F.arrow_udf("lists array<bigint>, code binary, error float, spot bigint")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
             for start in range(0, len(vectors), BLOCK_ROWS):
-                nearest, codes, errors = quantizer.encode(quantizer.fit_in(vectors.slice(start, BLOCK_ROWS)))
+                units = quantizer.fit_in(vectors.slice(start, BLOCK_ROWS))
+                nearest, codes, errors = quantizer.encode(units)
+                spots = np.where(units @ centres.T >= _half_angle(cosine), np.arange(len(centres)), NO_SPOT)
                 coded = {"lists": list(nearest), "code": [code.tobytes() for code in codes], "error": errors}
-                yield pa.record_batch(coded).to_struct_array()
+                yield pa.record_batch(coded | {"spot": spots.max(axis=1, initial=NO_SPOT)}).to_struct_array()
 
     return with_fields(nodes, encode("vector"))
 
 
+def _links_within_spots(indexed: DataFrame) -> DataFrame:
+    spot, inside = ["label", "dims", "spot"], indexed.where(F.col("spot") != NO_SPOT)
+    totals = inside.groupBy(*spot).agg(F.sum("copies").alias("rows"), F.min("node").alias("leader"))
+    return lookup(inside, totals, spot).select("node", F.col("rows") - F.col("copies"), "leader")
+
+
 def _tiles(indexed: DataFrame, tile_side: int) -> DataFrame:
     """Members of a list fall into the rows of its tiles, and the queries that probe it into the columns.
 
-    A node probes no list of a lower number than its own, so that each pair is looked at only once.
+    A list has such a grid for each two ``spots`` that need comparing. A node probes no list of a lower
+    number than its own, so that each pair is looked at only once.
     """
-    home, is_member = F.col("lists")[0], F.col("position") == 0
+    home, is_member = F.col("lists")[0], F.col("is_member")
     visits = F.array_prepend(F.filter("lists", lambda number: number >= home), home)
-    entries = indexed.select("*", home.alias("home"), F.posexplode(visits).alias("position", "list")).drop("lists")
-    sides = {"rows": is_member, "columns": ~is_member}
-    grids = entries.groupBy(*LIST).agg(*(F.ceil(F.count_if(side) / tile_side).alias(n) for n, side in sides.items()))
+    entries = indexed.select("*", home.alias("home"), F.posexplode(visits).alias("position", "list"))
+    entries = entries.withColumn("is_member", F.col("position") == 0).drop("lists", "position")
+
+    blocks = entries.groupBy(*LIST, "is_member", "spot").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
+    rows = blocks.where(is_member).select(*LIST, "spot", "blocks").toDF(*LIST, "row_spot", "rows")
+    columns = blocks.where(~is_member).select(*LIST, "spot", "blocks").toDF(*LIST, "column_spot", "columns")
+    both_sides = F.stack(F.lit(2), F.lit(True), "row_spot", F.lit(False), "column_spot").alias("is_member", "spot")
+    grids = (
+        rows.join(columns.hint("merge"), LIST)
+        .where((F.col("row_spot") != F.col("column_spot")) | (F.col("row_spot") == NO_SPOT))
+        .select(*LIST, "rows", "columns", F.struct("row_spot", "column_spot").alias("spots"), both_sides)
+    )
 
-    def places(side: str) -> Column:
-        return F.when(sides[side], F.array(F.pmod(F.xxhash64("node"), side))).otherwise(
-            F.sequence(F.lit(0), F.col(side) - 1)
-        )
+    def places(blocks: str, is_own_side: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("node"), blocks))
+        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(blocks) - 1)))
 
     return (
-        lookup(entries, grids.where(F.col("rows") > 0), LIST, "inner")
-        .withColumn("row", F.explode(places("rows")))
-        .withColumn("column", F.explode(places("columns")))
-        .select(*LIST, "row", "column", is_member.alias("is_member"), "node", "copies", "home", "code", "error", "vector")
+        lookup(entries, grids, [*LIST, "is_member", "spot"], "inner")
+        .withColumn("row", places("rows", is_member))
+        .withColumn("column", places("columns", ~is_member))
+        .drop("rows", "columns", "spot", "least_id")
     )
 
 

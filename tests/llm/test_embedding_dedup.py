@@ -44,6 +44,18 @@ def test_a_dense_spot_over_many_tiles_equals_brute_force(spark):
     assert [row.component_id for row in marked] == least_linked(500, lambda one, other: links[one, other])
 
 
+def test_near_copies_that_hold_a_third_of_the_rows_equal_brute_force(spark):
+    draw = np.random.default_rng(4)
+    centre = np.repeat(units(draw.normal(size=(1, 16))), 400, axis=0)
+    beside = np.repeat(turned(draw, centre[:1], 0.92), 200, axis=0)
+    groups = [turned(draw, centre, 0.995), turned(draw, beside, 0.99), turned(draw, centre[:100], 0.94)]
+    vectors = np.concatenate([*groups, draw.normal(size=(500, 16))])
+    marked, links = marked_and_true_links(spark, vectors, draw.integers(0, 2, 1200), tile_side=64, recall=1.0)
+    found = np.array([row.n_links for row in marked])
+    assert (found <= links.sum(axis=1)).all() and found.sum() >= 0.99 * links.sum()
+    assert [row.component_id for row in marked] == least_linked(1200, lambda one, other: links[one, other])
+
+
 def test_a_table_distance_is_off_by_no_more_than_the_code_error():
     vectors = pa.array(list(np.random.default_rng(3).normal(size=(1000, 30))))
     quantizer = fit_quantizer(vectors, 1, 0.93, 0.999)
