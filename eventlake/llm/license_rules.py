@@ -117,7 +117,7 @@ SENTENCES = {
     "gpl-2-title": r"gnu general public license version 2 june 1991",
     "gpl-3-title": r"gnu general public license version 3 29 june 2007",
     "verbatim-copies": r"everyone is permitted to copy and distribute verbatim copies of this license document",
-    "public-domain": r"(?<!not |never )(?:dedicated to|placed in(?:to)?|released in(?:to)?|work is in) the public domain",
+    "public-domain": r"(?<!not |never )(?:dedicated to|(?:placed|released) in(?:to)?|work is in) the public domain",
     "rights-reserved": r"all rights reserved",
     **{f"under-{license}": _GRANT + name for license, (_, name) in _NAMED.items()},
 }

@@ -79,7 +79,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for lists in (batch[rows] for rows in slices(batch.value_lengths(), SLICE_PIECES)):
                 ids = lists.flatten().fill_null(unknown).to_numpy()
                 parts = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
-                joined = pc.binary_join(pa.ListArray.from_arrays(bounds_of(lists.value_lengths().fill_null(0)), parts), b"")
+                bounds = bounds_of(lists.value_lengths().fill_null(0))
+                joined = pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
                 texts = [text.removeprefix(prefix).decode(errors="replace") for text in as_bytes(joined)]
                 yield pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
@@ -90,7 +91,8 @@ def apply_edits(pieces: Column, edits: Column) -> Column:
     """The ids of an alternative: each edit replaces ``length`` pieces from ``start`` on, counted from 0."""
 
     def splice(ids: Column, edit: Column) -> Column:
-        return F.concat(F.slice(ids, 1, edit.start), edit.pieces, F.slice(ids, edit.start + edit.length + 1, F.size(ids)))
+        rest = F.slice(ids, edit.start + edit.length + 1, F.size(ids))
+        return F.concat(F.slice(ids, 1, edit.start), edit.pieces, rest)
 
     return F.aggregate(F.reverse(edits), pieces, splice)
 

@@ -3,10 +3,13 @@ WITH RECURSIVE texts AS (
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS length, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[start + 1:start + 4], ' ') FOR start IN range(greatest(len(words) - 3, 1))]) AS shingle
-    FROM texts WHERE len(words) > 0
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM words
+    QUALIFY place <= greatest(length - 3, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (

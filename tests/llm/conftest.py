@@ -9,8 +9,10 @@ from tests.llm.corpora import edited, prose, write_corpus
 def odd_corpus(spark, tmp_path_factory) -> str:
     """A made-up corpus of copies, nulls, blanks, ties and one very long text."""
     base, passage, page = prose(1, 200), prose(2, 60), f"<p>{prose(3, 300)}é</p>"
-    texts = [None, "", " \t\n", "12 34", "Kato", "kato", base, base, base.replace(" ", "\n ") + "\x0b", edited(base, 1, 2)]
-    texts += [f"{prose(4, 90)} {passage}", f"{passage} {prose(5, 90)}", "ka " * 500, "a b \x1c c\x85", prose(6, 40_000)]
+    texts = [None, "", " \t\n", "12 34", "Kato", "kato"]
+    texts += [base, base, base.replace(" ", "\n ") + "\x0b", edited(base, 1, 2)]
+    texts += [f"{prose(4, 90)} {passage}", f"{passage} {prose(5, 90)}"]
+    texts += ["ka " * 500, "a b \x1c c\x85", prose(6, 40_000)]
     documents = [(n, text, "ka" if n % 4 else None, [None, "a", "b"][n % 3], None) for n, text in enumerate(texts)]
     documents += [(n, prose(n, 80, "sh"), "sh", "a", 0) for n in range(100, 130)]
     documents += [(n, prose(n, 80, "ka"), "ka", "c", 0) for n in range(200, 230)]

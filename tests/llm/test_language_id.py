@@ -41,7 +41,10 @@ def test_cross_entropy_follows_the_definition_in_blocks_of_any_size(spark, monke
     models = fit_models(frame(spark, rows, "language int, text string"), 2, 3, 10_000)
     counts = [Counter(gram for text in texts for gram in trigrams(text)) for texts in learned]
     asked = [prose(4, 12), prose(5, 7, "ru"), "q", "kato даxyz"]
-    expected = [[-sum(math.log2(plain_chance(g, seen)) for g in trigrams(t)) / (len(t) + 2) for seen in counts] for t in asked]
+    expected = [
+        [-sum(math.log2(plain_chance(gram, seen)) for gram in trigrams(text)) / (len(text) + 2) for seen in counts]
+        for text in asked
+    ]
 
     entropies, _ = cross_entropies(models, pa.array([text.upper().replace(" ", ", 12\n") for text in asked]))
     assert entropies.tolist() == [pytest.approx(row, rel=1e-5) for row in expected]

@@ -11,13 +11,14 @@ BSD_SOURCE = " * 1. Redistributions of source code must retain the above copyrig
 BSD_BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
 BSD_NAME = " * 3. The name may not be used to endorse or promote products derived from this software without leave.\n"
 MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\r\n# obtaining a copy of this software.\n"
+MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
 
 # Notices made up for the test, from the wording of the public licences.
 CASES = [
     (BSD_HEAD + BSD_SOURCE + BSD_BINARY + BSD_NAME, ["BSD-3-Clause", "All-Rights-Reserved"], "permissive"),
-    (BSD_HEAD + BSD_SOURCE + "See the licence FAQ. " + BSD_BINARY, ["BSD-2-Clause", "All-Rights-Reserved"], "permissive"),
+    (BSD_HEAD + BSD_SOURCE + "See the licence. " + BSD_BINARY, ["BSD-2-Clause", "All-Rights-Reserved"], "permissive"),
     (BSD_HEAD + BSD_BINARY + BSD_SOURCE, ["All-Rights-Reserved"], "proprietary"),
-    (MIT_GRANT + "The above copyright notice and this permission notice shall be included in all copies.", ["MIT"], "permissive"),
+    (MIT_GRANT + MIT_NOTICE, ["MIT"], "permissive"),
     (MIT_GRANT + 'THE SOFTWARE IS PROVIDED "AS IS".', ["MIT-0"], "permissive"),
     (MIT_GRANT, [], None),
     ("no stop before this\nReleased under the MIT Licence", ["MIT"], "permissive"),
@@ -49,7 +50,7 @@ CASES = [
 def test_notices_are_recognised(spark):
     rows = scan_licenses(texts_frame(spark, [case[0] for case in CASES])).drop("text").orderBy("doc_id").collect()
     assert [(row.licenses, row.terms) for row in rows] == [case[1:] for case in CASES]
-    assert rows[1].license_sentences == ["unknown", "rights-reserved", "bsd-grant", "bsd-source", "unknown", "bsd-binary"]
+    assert rows[1].license_sentences == "unknown rights-reserved bsd-grant bsd-source unknown bsd-binary".split()
     assert rows[-1].license_sentences == []
 
 

@@ -20,7 +20,9 @@ ODD_TEXTS = ["", " ", "  two  spaces ", "a\tb\r\nc\0", "▁ as written", "<s> <0
 def unigram_model(scores: dict[str, float]) -> bytes:
     """A model file, written field by field: the unknown piece, then normal ones."""
     pieces = [(b"<unk>", 0, 2), *((piece.encode(), score, 1) for piece, score in scores.items())]
-    entries = [b"\n%c%s\x15%s\x18%c" % (len(name), name, struct.pack("<f", score), kind) for name, score, kind in pieces]
+    entries = [
+        b"\n%c%s\x15%s\x18%c" % (len(name), name, struct.pack("<f", score), kind) for name, score, kind in pieces
+    ]
     return b"".join(b"\n%c%s" % (len(entry), entry) for entry in entries)
 
 

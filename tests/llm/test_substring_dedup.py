@@ -38,7 +38,7 @@ def test_equals_brute_force(spark, window):
     draw, base = random.Random(window), prose(1, 400)
     texts = [" ".join(draw.choices("ab", k=draw.randint(0, 150))) for _ in range(30)]
     texts += [edited(base, n, n % 7) for n in range(12)]
-    texts += [f"{prose(n, n)} {' '.join(words_of(prose(2, 200))[n : 2 * n + 20])} {prose(n + 50, 9)}" for n in range(40)]
+    texts += [f"{prose(n, n)} {' '.join(prose(2, 200).split()[n : 2 * n + 20])} {prose(n + 50, 9)}" for n in range(40)]
     texts += ["x " * 35, "y " * 36, "p q r " * 40, f"{prose(99, 30)} {'z ' * 30} {prose(98, 30)}", None, "", " "]
     expected = [
         (n, len(words_of(text)), len(words_of(text)) - len(words_of(kept)), kept)

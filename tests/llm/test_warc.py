@@ -50,7 +50,8 @@ def test_a_revisit_names_its_response_and_holds_no_payload(spark, tmp_path):
 def test_odd_pages_come_back(spark, tmp_path):
     # The first url and html are made up to look like headers and like the start of another record.
     forged, huge = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n\0é", prose(1, 2_000_000)
-    pages = [(-1, "http://a/\r\nWARC-Type: é", forged), (None, None, None), (3, "", huge), (3, "", huge), (None, "u", huge)]
+    pages = [(-1, "http://a/\r\nWARC-Type: é", forged), (None, None, None)]
+    pages += [(3, "", huge), (3, "", huge), (None, "u", huge)]
     extra = frame(spark, pages, PAGES).withColumns({name: F.lit(0) for name in ("content", "payload", "original")})
     write_warc(extra, str(tmp_path / "odd folder"))
     expected = [
