@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.components import connected_components
+from eventlake.operators.components import compose_components, connected_components
 from eventlake.operators.grid import (
     DEEPEST_LEVEL,
     SITE,
@@ -71,7 +71,8 @@ def _connect_cells(grid: Grid, sites: DataFrame, boxes: DataFrame, direct_compar
         for side in "ab":
             compared = grid.with_sites(compared, side, sites, level)
         edges = linked.select(*ends).union(compared.where(neighbours).select(*ends)).distinct()
-        components = connected_components((edges.union(components) if level else edges).toDF("a", "b"))
+        joined = connected_components(edges.toDF("a", "b"))
+        components = checkpoint(compose_components(components, joined)) if level else joined
         if not seen["crowded"]:
             return components
 

@@ -50,6 +50,13 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     return lookup(leaders, least, ["leader"]).select("node", "component")
 
 
+def compose_components(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The components after further edges, whose ``later`` components were found between the earlier ones."""
+    renamed = lookup(earlier, later.toDF("component", "joined"), ["component"])
+    moved = renamed.select("node", F.coalesce("joined", "component").alias("component"))
+    return moved.union(later).distinct()
+
+
 def least_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Within a task: for nodes numbered from 0, the least node that the edges connect each with."""
     # Union-find on whole arrays: hook each root under its least neighbour, then flatten the trees.

@@ -16,7 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.tasks import deal_out
+
 BROADCAST_ROWS = 500_000
+PAIRS_PER_SALT = 20_000
 
 
 def lookup(
@@ -26,8 +29,12 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
     table_rows: int | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
-    """Add the other columns of ``table`` to the rows with the same keys, which must be of one type."""
+    """Add the other columns of ``table`` to the rows with the same keys, which must be of one type.
+
+    A ``bounded`` table, like one by the calendar, does not grow with the data, and Spark may go by its size.
+    """
     own_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(own_types[key] != table_types[key] for key in keys):
         raise TypeError(f"The keys {list(keys)} differ in type, so their hashes would never match")
@@ -37,8 +44,26 @@ def lookup(
     for key, other in renamed.items():
         same.append(F.equal_null(key, other) if nulls_match else F.col(key) == F.col(other))
     is_small = table_rows is not None and table_rows <= BROADCAST_ROWS
-    table = table.withColumnsRenamed(renamed).hint("broadcast" if is_small else "merge")
-    return rows.join(table, same, how).drop(*renamed.values())
+    if not bounded:
+        table = table.hint("broadcast" if is_small else "merge")
+    return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, pairs_per_salt: int = PAIRS_PER_SALT) -> DataFrame:
+    """An inner join in which a key may have any number of rows, and each of those up to thousands of matches.
+
+    Adaptive execution goes by the bytes that enter a join and cannot see such fan-out. So a key's rows
+    are salted by the pairs that they will make, and its matches are repeated for every salt. Both sides
+    are read twice.
+    """
+    sides = rows.select(key, F.lit(True).alias("left")).union(table.select(key, F.lit(False)))
+    pairs = F.count_if("left") * F.count_if(~F.col("left"))
+    salts = sides.groupBy(key).agg(F.ceil(pairs / pairs_per_salt).alias("_salt")).where(F.col("_salt") > 0)
+    salted = lookup(rows, salts, [key], "inner").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
+    repeated = lookup(table, salts, [key], "inner").withColumn("_salt", every_salt)
+    joined = deal_out(salted, key, "_salt").join(deal_out(repeated, key, "_salt").hint("merge"), [key, "_salt"])
+    return joined.drop("_salt")
 
 
 def with_match(rows: DataFrame, table: DataFrame, keys: Sequence[str], **options) -> DataFrame:

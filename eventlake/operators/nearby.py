@@ -3,6 +3,9 @@
 Probes meet cells of reports, not reports. A cell wholly in range counts by its totals, and one
 wholly out of range is dropped. Only a cell on the edge of the range, or one that might hold the
 nearest report, is opened: into its reports if it is small, else into the cells of the next level.
+
+Which cells a probe meets at all is decided for its whole cell. The two joins that fan out, to those
+cells and to single reports, are salted by their work, so a dense spot is shared by all tasks.
 """
 
 from functools import reduce
@@ -22,11 +25,12 @@ from eventlake.operators.grid import (
     located,
     squared_chord,
 )
-from eventlake.operators.lookup import lookup
-from eventlake.storage.scratch import checkpoint_and_measure
+from eventlake.operators.lookup import lookup, spread_join
+from eventlake.storage.scratch import checkpoint, checkpoint_and_measure
 
 # Comparing a probe with this many sites costs about as much as splitting their cell once more.
 DIRECT_SITES = 1024
+COMPARISONS_PER_SALT = 1_000_000
 
 
 def summarize_preceding(
@@ -45,8 +49,8 @@ def summarize_preceding(
 
     a, b = F.col("a"), F.col("b")
     in_range = (a["t"] - b["t"]).between(0, seconds) & grid.reaches(squared_chord(a, b))
-    probe_sites = probes.select(*SITE).distinct().select(F.struct(*SITE).alias("a"))
-    pairs = grid.pair_up(probe_sites, a, a, grid.boxes(sites, 0, *totals)).withColumn("counted", F.lit(False))
+    pairs = _cells_in_reach(grid, probes.select(*SITE).distinct(), grid.boxes(sites, 0, *totals))
+    pairs = pairs.withColumn("counted", F.lit(False))
 
     findings = []
     for level in count():
@@ -57,7 +61,9 @@ def summarize_preceding(
         findings.append(_findings(pairs.where(F.col("inside") & ~F.col("counted")), b["lo"]["t"]))
 
         opened = pairs.where("open").select("a", "b", F.col("inside").alias("counted"))
-        compared = grid.with_sites(opened.where(small), "b", sites, level)
+        placed = sites.select(grid.cell(level).alias("cell"), F.struct("*").alias("b"))
+        direct = opened.where(small).select("a", "b.cell", "counted")
+        compared = spread_join(direct, placed, "cell", COMPARISONS_PER_SALT)
         findings.append(_findings(compared.where(in_range), b["t"]))
         if not seen["crowded"]:
             break
@@ -74,6 +80,16 @@ def summarize_preceding(
     return lookup(probes, summaries, SITE).drop(*SPACE).fillna(0, ["reports"])
 
 
+def _cells_in_reach(grid: Grid, probes: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Each probe ``a`` with the boxes ``b`` that are in range of any part of its own box."""
+    a, b = F.col("a"), F.col("b")
+    in_time = (b["lo"]["t"] <= a["hi"]["t"]) & (b["hi"]["t"] >= a["lo"]["t"] - grid.seconds)
+    in_space = grid.reaches(least_squared_chord(a["lo"], a["hi"], b))
+    near = grid.pair_up(grid.boxes(probes, 0).toDF("a"), a["lo"], a["hi"], boxes)
+    near = checkpoint(near.where(in_time & in_space).select("a.cell", "b"))
+    return spread_join(probes.select(grid.cell(0).alias("cell"), F.struct("*").alias("a")), near, "cell").drop("cell")
+
+
 def _judge_cells(grid: Grid, pairs: DataFrame, sample_in_range: Column) -> DataFrame:
     """Keep the cells that touch their probe's range; add ``inside`` and whether to ``open`` them."""
     a, b = F.col("a"), F.col("b")

@@ -41,7 +41,7 @@ def running_total(
     )
     in_block = F.sum(value).over(Window.partitionBy(*keys, "_block").orderBy(order)) - F.col(value)
     return (
-        lookup(blocked.withColumn("before", in_block), offsets, [*keys, "_block"], nulls_match=True)
+        lookup(blocked.withColumn("before", in_block), offsets, [*keys, "_block"], nulls_match=True, bounded=True)
         .withColumn("before", F.col("before") + F.col("_offset"))
         .drop("_block", "_offset")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.clusters import cluster_points
 from eventlake.operators.components import connected_components
-from eventlake.operators.lookup import lookup, with_match, without_match
+from eventlake.operators.lookup import lookup, spread_join, with_match, without_match
 from eventlake.operators.nearby import summarize_preceding
 from eventlake.operators.running import exact_percentiles, running_total
 from tests import brute_force
@@ -43,6 +43,14 @@ def test_null_keys_match_only_on_request(spark):
     assert_rows(without_match(rows, table, ["k", "n"]), [("a", None), ("b", 1)])
 
 
+def test_a_key_that_fans_out_is_joined_whole_and_by_all_tasks(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") < 2000, 0).otherwise(F.col("id")).alias("k"), "id")
+    table = spark.range(100).select(F.when(F.col("id") < 99, 0).otherwise(2500).cast("bigint").alias("k"))
+    per_task = spread_join(rows, table, "k", 1000).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == 2000 * 99 + 1
+    assert len(per_task) == 8 and per_task.max() < 1.6 * per_task.mean()
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         lookup(frame(spark, [], "k int"), frame(spark, [], "k bigint"), ["k"])
