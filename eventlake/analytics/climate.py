@@ -69,14 +69,14 @@ def yearly_trends(events: DataFrame) -> DataFrame:
     calendar = F.sequence(F.lit(seen["first"]), F.lit(seen["last"]))
     ties = F.aggregate(F.array_distinct(counts), F.lit(0), lambda total, value: total + ties_of(value))
     score = F.aggregate(slopes, F.lit(0.0), lambda total, slope: total + F.signum(slope)).cast("bigint")
-    pairs, z = n * (n - 1) // 2, F.col("z")
+    pairs, deviation, z = n * (n - 1) // 2, F.sqrt((_spread(n) - ties) / 18), F.col("z")
     return (
         yearly.groupBy(*group)
         .agg(F.sum("count").alias("events"), F.map_from_entries(F.collect_list(F.struct("year", "count"))).alias("of"))
         .withColumn("counts", F.transform(calendar, lambda year: F.zeroifnull(F.col("of")[year])))
         .withColumn("slopes", F.sort_array(F.flatten(F.transform(counts, slopes_to))))
         .withColumns({"score": score, "slope": (F.get(slopes, (pairs - 1) // 2) + F.get(slopes, pairs // 2)) / 2})
-        .withColumn("z", F.zeroifnull(F.try_divide(F.col("score") - F.signum("score"), F.sqrt((_spread(n) - ties) / 18))))
+        .withColumn("z", F.zeroifnull(F.try_divide(F.col("score") - F.signum("score"), deviation)))
         .withColumn("trend", F.when(z > SIGNIFICANT_Z, "rising").when(z < -SIGNIFICANT_Z, "falling").otherwise("none"))
         .drop("of", "counts", "slopes")
     )

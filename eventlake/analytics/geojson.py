@@ -69,8 +69,8 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     lines = spark.read.text(Store(spark, location).snapshot().notes["features"], recursiveFileLookup=True)
     parsed = lines.select(F.inline(F.array(F.from_json("value", schema, {"mode": "FAILFAST"}))))
 
-    kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
-    listed = F.when(kind == "Point", F.format_string("[%s]", coordinates)).otherwise(F.coalesce(coordinates, F.lit("[]")))
+    kind, coordinates = F.col("geometry.type"), F.coalesce("geometry.coordinates", F.lit("[]"))
+    listed = F.when(kind == "Point", F.format_string("[%s]", coordinates)).otherwise(coordinates)
     return parsed.withColumn("positions", F.from_json(listed, "array<array<double>>")).select(
         "properties.*",
         kind.alias("geometry_type"),

@@ -58,13 +58,14 @@ class Schedule:
 
     def _run(self, draft: Draft, crawl: DataFrame, moment: datetime) -> None:
         merged = self._merge_once(crawl, moment)
-        *_, pulled = pull_in_waves(self.manifest, self.landing_folder, self.server, moment, NAME_ONLY, self.waves, merged)
+        waves = pull_in_waves(self.manifest, self.landing_folder, self.server, moment, NAME_ONLY, self.waves, merged)
+        *_, pulled = waves
         outcomes = self._count(pulled.outcomes, landed="outcome = 'landed'", failed="outcome = 'failed'")
-        base_rows = dict(draft.notes.get("base_rows", {}))
+        actions, base_rows = merged.notes["run"]["actions"], dict(draft.notes.get("base_rows", {}))
 
         def load(dataset: Dataset) -> dict:
             source = self._source(dataset)
-            counts = dict.fromkeys(_COUNTS, 0) | merged.notes["run"]["actions"].get(source, {}) | outcomes.get(source, {})
+            counts = dict.fromkeys(_COUNTS, 0) | actions.get(source, {}) | outcomes.get(source, {})
             if counts["landed"]:
                 names = landing.data_files(pulled.attempts.where("ok"), source)
                 files, _ = landing.spread(landing.locate_files(names, self.landing_folder))

@@ -13,6 +13,8 @@ from eventlake.quality import landed, points
 from eventlake.storage.store import Store
 from tests.helpers import assert_rows, event_time, loaded, write_archive
 
+AREA = "state_fips cz_type cz_fips"
+
 
 def day(number: int, hour: int = 0) -> datetime:
     return datetime(2024, 3, number, hour)
@@ -36,7 +38,8 @@ def run(spark, tmp_path):
 
 def test_the_rollup_tells_null_groups_from_subtotals(run):
     columns = "state year event_type episode_id deaths_direct damage_crops"
-    events = records(columns, ("A", 2000, "Hail", 7, 1, "1K"), ("A", None, "Hail", 7, 2, "x"), (None, 2000, None, None, 0, "5"))
+    rows = [("A", 2000, "Hail", 7, 1, "1K"), ("A", None, "Hail", 7, 2, "x"), (None, 2000, None, None, 0, "5")]
+    events = records(columns, *rows)
     expected = [
         ("type", "A", 2000, "Hail", 1, 1, 1, 0, 1000),
         ("type", "A", None, "Hail", 1, 1, 2, 0, 0),
@@ -62,7 +65,7 @@ def test_equal_damage_gets_one_colour_and_a_tie_of_names_goes_to_the_first(run):
     last, next_decade = datetime(1999, 12, 31, 23, 59, 59), datetime(2000, 1, 1)
     rows = [(1, "b", last, "1"), (1, "B", last, "1"), (1, None, last, "3"), (2, None, last, "5"), (3, "C", last, "9")]
     rows += [(1, "b", next_decade, "1"), (None, "X", last, "1"), (4, "X", None, "1")]
-    events = records("state_fips cz_type cz_fips cz_name begin_date_time damage_crops", *((1, "C", *row) for row in rows))
+    events = records(f"{AREA} cz_name begin_date_time damage_crops", *((1, "C", *row) for row in rows))
     expected = [(1, 1990, "B", 3, 5, 1), (2, 1990, None, 1, 5, 1), (3, 1990, "C", 1, 9, 4), (1, 2000, "b", 1, 1, 1)]
     assert_rows(run(maps.county_map_totals, raw_details=events).drop("state_fips", "cz_type", "deaths"), expected)
 
@@ -81,7 +84,7 @@ def test_the_costliest_ten_break_ties_by_id_and_share_in_all_damage(run):
 
 
 def test_the_worst_event_of_an_episode_goes_by_deaths_then_damage_then_id(run):
-    columns = "episode_id state_fips cz_type cz_fips event_type begin_date_time end_date_time deaths_indirect damage_crops"
+    columns = f"episode_id {AREA} event_type begin_date_time end_date_time deaths_indirect damage_crops"
     events = records(
         columns,
         (1, 1, "C", 1, "hail", day(2), day(9), 0, "9K"),
@@ -109,7 +112,8 @@ def test_a_trend_counts_years_without_events_and_allows_for_ties(run):
     rows = [("A", "Hail", datetime(2000 + year, 1, 1)) for year in range(5) for _ in range(year)]
     rows += [("B", "Hail", datetime(2000, 1, 1)), (None, "Hail", datetime(1980, 1, 1))]
     found = run(climate.trend_significance, raw_details=records("state event_type begin_date_time", *rows))
-    assert_rows(found, [("A", "Hail", 10, 10, 1.0, 9 / math.sqrt(300 / 18), "rising"), ("B", "Hail", 1, -4, 0.0, -3 / math.sqrt(8), "none")])
+    rising = ("A", "Hail", 10, 10, 1.0, 9 / math.sqrt(300 / 18), "rising")
+    assert_rows(found, [rising, ("B", "Hail", 1, -4, 0.0, -3 / math.sqrt(8), "none")])
     one_year = run(climate.trend_significance, raw_details=records("state event_type begin_date_time", rows[0]))
     assert_rows(one_year, [("A", "Hail", 1, 0, None, 0.0, "none")])
 
@@ -130,11 +134,14 @@ def test_a_file_that_skips_a_crawl_vanishes_and_appears_but_keeps_its_version(ru
 
 
 def test_changes_that_the_merge_overlooks(run):
-    listed = {"date": (day(2), 0), "size": (day(1), 7), "null": (day(1), 0), "both": (day(1, 9), 7), "same": (day(1, 9), 0)}
+    listed = {"date": (day(2), 0), "size": (day(1), 7), "null": (day(1), 0)}
+    listed |= {"both": (day(1, 9), 7), "same": (day(1, 9), 0)}
     tracked = [(name, "u", date(2024, 3, 1), "s", None if name == "null" else 0) for name in listed]
-    sightings = [(name, "s", "u", *state, day(9)) for name, state in listed.items()] + [("same", "s", "u", day(2), 0, day(8))]
+    sightings = [(name, "s", "u", *state, day(9)) for name, state in listed.items()]
+    sightings += [("same", "s", "u", day(2), 0, day(8))]
     missed = run(history.missed_file_changes, file_tracker=tracked * 2, discovered_files=sightings)
-    assert_rows(missed.select("file_name", "reason"), [("date", "date_only"), ("size", "size_only"), ("null", "unknown")])
+    expected = [("date", "date_only"), ("size", "size_only"), ("null", "unknown")]
+    assert_rows(missed.select("file_name", "reason"), expected)
 
 
 def test_retries_are_ordered_by_time_then_id(run):
@@ -156,7 +163,8 @@ def test_a_landed_file_gets_the_first_status_that_applies(run):
         "unsized": ([(0, True), (None, True)], "ok"),
     }
     tracked = [(name, "u", None, "s", size, None, marked) for name, (rows, _) in cases.items() for size, marked in rows]
-    audit = run(landed.landing_audit, file_tracker=tracked, landed_files=[(name, "s", day(1), b"abc") for name in cases])
+    files = [(name, "s", day(1), b"abc") for name in cases]
+    audit = run(landed.landing_audit, file_tracker=tracked, landed_files=files)
     assert_rows(audit, [("s", name, 3, len(rows), status) for name, (rows, status) in cases.items()])
 
 
@@ -168,8 +176,9 @@ def test_an_event_is_withdrawn_only_by_a_newer_release_of_its_own_batch(run):
 
 
 def test_a_point_far_from_its_county_is_repaired_if_a_sign_explains_it(run):
-    rows = [(1, 35.1, -97.1), (1, 35.9, -97.9), (1, 35.5, 97.5), (1, 38.1, -97.5), (1, 38.3, -97.5), (2, 10, 10), (2, 50, 50)]
-    events = records("state_fips cz_type cz_fips begin_lat begin_lon", *((1, "C", *row) for row in rows))
+    rows = [(1, 35.1, -97.1), (1, 35.9, -97.9), (1, 35.5, 97.5), (1, 38.1, -97.5), (1, 38.3, -97.5)]
+    rows += [(2, 10, 10), (2, 50, 50)]
+    events = records(f"{AREA} begin_lat begin_lon", *((1, "C", *row) for row in rows))
     found = run(points.misplaced_points, raw_details=events).select("event_id", "cause", "repaired_lat", "repaired_lon")
     assert_rows(found, [(3, "longitude_sign", 35.5, -97.5), (5, "unexplained", None, None)])
 
@@ -189,7 +198,8 @@ def test_a_short_year_of_death_is_taken_from_the_yearmonth(run):
 
 
 def test_only_a_newer_and_different_record_begins_a_version(spark, tmp_path):
-    loads = [("b", 1, "A", "NaN", None), ("c", 2, " A", "nan", None), ("a", 3, "OLD", 1, None), ("d", 4, "a", "NaN", 930)]
+    loads = [("b", 1, "A", "NaN", None), ("c", 2, " A", "nan", None), ("a", 3, "OLD", 1, None)]
+    loads += [("d", 4, "a", "NaN", 930)]
     events = [
         row | {"etl_inserted_at": day(loaded_on)}
         for file, loaded_on, *values in loads

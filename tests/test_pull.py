@@ -102,8 +102,10 @@ def test_a_half_written_file_whose_urls_have_vanished_leaves_nothing(spark, mani
 
 
 def test_a_page_is_read_in_the_charset_that_it_declares(spark, remote):
-    pages = {"latin": ('<meta charset="ISO-8859-1">é', "latin-1"), "plain": ("é", "utf-8"), "odd": ("<meta charset=x>é", "utf-8")}
-    sources = [(name, serve(remote, name, str.encode(*page)), "", [], None, "directory") for name, page in pages.items()]
+    pages = {"latin": ('<meta charset="ISO-8859-1">é', "latin-1"), "plain": ("é", "utf-8")}
+    pages |= {"odd": ("<meta charset=x>é", "utf-8")}
+    urls = [serve(remote, name, str.encode(*page)) for name, page in pages.items()]
+    sources = [(url, url, "", [], None, "directory") for url in urls]
     fetched = fetch_pages(frame(spark, sources, "source_catalog"), WebServer())
     assert_rows(fetched.select("html"), [[html] for html, _ in pages.values()])
 

@@ -158,7 +158,8 @@ def test_the_layers_are_sql_schemas_and_the_catalog_describes_them(spark, empty,
     bases = {dataset: read_raw(spark, awkward, dataset) for dataset in DATASETS.values()}
     models = [("raw", dataset.base_table, "table", rows, []) for dataset, rows in bases.items()]
     models += [("staging", d.staging_view, "view", stage(bases[d], d), [d.base_table]) for d in (DETAILS, FATALITIES)]
-    models += [("marts", "fct_fatalities", "table", fct_fatalities(spark, awkward), ["base_details", "base_fatalities"])]
+    facts = fct_fatalities(spark, awkward)
+    models += [("marts", "fct_fatalities", "table", facts, ["base_details", "base_fatalities"])]
     tested, expected = {("stg_details", column) for column in ("event_id", "begin_date_time", "event_type")}, []
     for schema, model, kind, rows, built_from in models:
         as_text = rows.selectExpr("to_json(struct(*))").toArrow()
