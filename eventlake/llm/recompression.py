@@ -30,7 +30,7 @@ class Symbols(NamedTuple):
 
 
 class Stretches(NamedTuple):
-    """Runs of ``windows`` from a ``first`` one that have one ``anchor``; ``content`` names all their words."""
+    """Runs of ``windows`` from a ``first`` one that have one ``anchor``; equal ``content`` means equal windows."""
 
     anchor: np.ndarray
     content: np.ndarray
@@ -70,15 +70,25 @@ def anchor_windows(words: np.ndarray, bounds: np.ndarray, window: int) -> Stretc
 
     starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0))
     chosen = _least_covering(len(words), np.maximum(high - window, 0), low + 1, ranked)[starts]
-    heads = np.flatnonzero(changes(chosen) | (chosen == NO_SYMBOL))
+    heads = np.flatnonzero(np.where(chosen == NO_SYMBOL, ~_deep_in_run(words, starts, window), changes(chosen)))
     first, windows, chosen = starts[heads], np.diff(heads, append=len(starts)), chosen[heads]
 
-    content = span(first, first + windows + window - 1)
     # A window's own name is that of the pair of its halves.
     middle, has_symbol = first + window // 2, chosen != NO_SYMBOL
     anchor = scramble(span(first, middle)) + span(middle, first + window)
     anchor[has_symbol] = names[chosen[has_symbol] & POSITION_MASK]
-    return Stretches(anchor, content, first, windows)
+    return Stretches(anchor, span(first, first + window + has_symbol * (windows - 1)), first, windows)
+
+
+def _deep_in_run(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """Whether each window equals the two before it in its text.
+
+    So a run of one word makes two stretches however long it is, and those find each other as repeats.
+    """
+    run = np.cumsum(changes(words), dtype=np.int32)
+    is_deep = np.zeros(len(starts), bool)
+    is_deep[2:] = (starts[2:] - starts[:-2] == 2) & (run[starts[:-2]] == run[starts[2:] + window - 1])
+    return is_deep
 
 
 def _name_runs(symbols: Symbols) -> Symbols:
