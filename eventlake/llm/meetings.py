@@ -53,19 +53,19 @@ class Meetings:
     def components(self, members: DataFrame) -> DataFrame:
         """For each ``node`` of a ``size`` in a ``bucket`` with a ``leader``: the ``component`` of those that link."""
         links = self._hold(self._in_blocks(self.interim(_meet_leaders(members))), guests_mingle=False)
+        # One step along the links stands in for components at first. It splits few of them, and merges none.
+        components = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
         crowd_before = math.inf
         while True:
-            components = connected_components(links)
             labelled = self.interim(with_component(members.drop("leader"), components))
             unsettled = self.interim(self._in_blocks(_meet_largest(labelled)))
-            attending, crowd = unsettled.select(F.count("*"), F.count_if(_is_crowded() & ~_is_host())).first()
+            crowd = unsettled.where(_is_crowded() & ~_is_host()).count()
             if not 0 < crowd < crowd_before / 2:
                 break
             few_hosts = unsettled.where(_is_crowded() & (_block() <= F.col("guests"))).withColumn("hosts", F.lit(1))
-            links, crowd_before = links.union(self._hold(few_hosts, guests_mingle=False)), crowd
+            links = links.union(self._hold(few_hosts, guests_mingle=False))
+            components, crowd_before = connected_components(links), crowd
 
-        if not attending:
-            return components
         if crowd:
             thinned = self._in_blocks(self.interim(self._thin_out(unsettled.where(_is_crowded()))))
             unsettled = unsettled.where(~_is_crowded()).unionByName(thinned)

@@ -1,29 +1,22 @@
 """Near-duplicate documents: fast similarity sketches, banding, and exact verification.
 
 Texts with the same set of shingles become one node. Nodes that agree in a band of their sketches share
-a bucket, and may be similar. Only components are wanted, so the pairs of a bucket are never listed:
-
-1. Each node meets the one that leads most of its buckets. That joins a group of any size in linear time.
-2. Buckets that still hold several components are settled exhaustively: the nodes outside the largest
-   component meet it and each other. Nodes of that component are not compared among themselves again.
-
-A meeting is cut into tiles of bounded size. A task compares the full sets of a tile, and returns just
-enough links to connect what it found similar.
+a bucket, and may be similar. ``meetings`` decides that on their full sets.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.arrays import bounds_of, scramble, text_slices
 from eventlake.llm.corpus import KEY, KEY_SCHEMA, WHITESPACE, attach, document_key, keep_once, keyed_texts, read_corpus
-from eventlake.llm.similarity_sketch import band_hashes, overlaps, shingle_sets, sketch
-from eventlake.operators.components import connected_components, least_reachable
+from eventlake.llm.meetings import BLOCK_NODES, Meetings, with_component
+from eventlake.llm.similarity_sketch import band_hashes, shingle_sets, sketch
 from eventlake.operators.lookup import lookup, with_match
 from eventlake.storage.scratch import interim_tables, materialize
 from eventlake.tasks import ship_with_tasks
@@ -33,14 +26,6 @@ ship_with_tasks(__name__)
 # A set is known by its size and by 128 bits of hashes over all its shingles.
 SET = ["size", "digest", "check"]
 
-# A tile has two blocks, each with about this many nodes or shingles at most.
-BLOCK_NODES = 512
-BLOCK_SHINGLES = 300_000
-# A meeting with more blocks of guests than this is thinned out first, which then costs less than its tiles.
-CROWDED_BLOCKS = 4
-
-Interim = Callable[[DataFrame], DataFrame]
-
 
 def mark_near_copies(docs: DataFrame, **options) -> DataFrame:
     """Add ``n_shingles``, ``component_id``, the least id reachable by links, and if a row is that one, ``kept``.
@@ -81,7 +66,7 @@ def _verdicts(
 ) -> DataFrame:
     if not 0 < threshold <= 1 or min(shingle_words, bands, band_rows) < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and all sizes at least 1")
-    texts, least = keyed_texts(docs), Fraction(threshold).limit_denominator()
+    texts, similar = keyed_texts(docs), Fraction(threshold).limit_denominator()
     standing = F.struct(F.isnull("id").alias("no_id"), *KEY)
 
     with interim_tables(docs.sparkSession) as interim:
@@ -90,27 +75,15 @@ def _verdicts(
         sets = sketched.groupBy(*SET).agg(F.min(standing).alias("first"), F.any_value("buckets").alias("buckets"))
         sets = interim(sets.withColumn("node", F.monotonically_increasing_id()))
 
-        placed = sets.select("node", F.explode("buckets").alias("bucket"))
+        placed = sets.select("node", "size", F.explode("buckets").alias("bucket"))
         shared = placed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
         members = interim(lookup(placed, shared.where(F.col("nodes") > 1).drop("nodes"), ["bucket"], "inner"))
-        wanted = with_match(sets, members.select("node").distinct(), ["node"]).select("first.*", "node", "size")
-        candidates = lookup(texts, wanted, KEY, "inner", nulls_match=True).groupBy("node", "size")
+        wanted = with_match(sets, members.select("node").distinct(), ["node"]).select("first.*", "node")
+        candidates = lookup(texts, wanted, KEY, "inner", nulls_match=True).groupBy("node")
         candidates = interim(candidates.agg(F.any_value("text").alias("text")))
+        components = Meetings(candidates, shingle_words, similar, interim, block_nodes).components(members)
 
-        def hold(meetings: DataFrame) -> DataFrame:
-            tiles = _tiles(lookup(meetings, candidates.drop("size"), ["node"])).groupBy("meeting", "row", "column")
-            return interim(tiles.applyInArrow(lambda tile: _link_tile(shingle_words, least, tile), "a long, b long"))
-
-        sizes = candidates.drop("text")
-        links = hold(_in_blocks(interim(lookup(_meet_leaders(members), sizes, ["node"])), block_nodes, False))
-        components = connected_components(links)
-
-        unsettled = interim(lookup(_meet_largest(members, components, interim), sizes, ["node"]))
-        if not unsettled.isEmpty():
-            unsettled = _thin_out(unsettled, candidates, shingle_words, least, block_nodes, interim)
-            components = connected_components(links.union(hold(_in_blocks(unsettled, block_nodes))))
-
-        labelled = _with_component(sets.drop("buckets"), components)
+        labelled = interim(with_component(sets.drop("buckets"), components))
         firsts = labelled.groupBy("component").agg(F.min("first").alias("best"))
         best = lookup(labelled, firsts, ["component"]).select(*SET, "best")
         verdicts = lookup(sketched.select(*KEY, *SET).distinct(), best, SET)
@@ -118,104 +91,11 @@ def _verdicts(
         return materialize(verdicts.withColumns(found).select(*KEY, *found))
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
-
-
-def _meet_leaders(members: DataFrame) -> DataFrame:
-    """Meetings as ``(meeting, node, component)``; hosts are the nodes whose component names the meeting."""
-    votes = members.where(F.col("node") != F.col("leader")).groupBy("node", "leader").count()
-    chosen = votes.groupBy("node").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("meeting"))
-    attending = chosen.select("meeting", F.explode(F.array("node", "meeting")).alias("node")).distinct()
-    return attending.withColumn("component", F.col("node"))
-
-
-def _meet_largest(members: DataFrame, components: DataFrame, interim: Interim) -> DataFrame:
-    """One meeting for all the unsettled buckets with the same largest component, so that bands repeat no work."""
-    labelled = interim(_with_component(members.drop("leader"), components))
-    parties = labelled.groupBy("bucket", "component").count().groupBy("bucket")
-    largest = F.max_by("component", F.struct("count", -F.col("component")))
-    unsettled = parties.agg(largest.alias("meeting"), F.count("*").alias("parties")).where(F.col("parties") > 1)
-    return lookup(labelled, unsettled, ["bucket"], "inner").select("meeting", "node", "component").distinct()
-
-
-def _in_blocks(meetings: DataFrame, block_nodes: int, guests_mingle: bool = True) -> DataFrame:
-    """Add how many blocks of ``guests`` and ``hosts`` a meeting needs, and leave it out if it has no guests."""
-
-    def blocks(chosen: Column) -> Column:
-        weight = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / block_nodes))
-        return F.ceil(F.sum(F.when(chosen, weight).otherwise(0.0)))
-
-    counted = meetings.groupBy("meeting").agg(blocks(~_is_host()).alias("guests"), blocks(_is_host()).alias("hosts"))
-    counted = counted.where(F.col("guests") > 0).withColumn("mingle", F.lit(guests_mingle))
-    return lookup(meetings, counted, ["meeting"], "inner")
-
-
-def _is_host() -> Column:
-    return F.col("component") == F.col("meeting")
-
-
-def _tiles(meetings: DataFrame) -> DataFrame:
-    """A copy of each node for every tile, by ``row`` and ``column``, that its ``block`` takes part in.
-
-    A block of guests is paired with each block of hosts, and if they ``mingle`` with each other block of
-    guests. They are compared among themselves in every tile.
-    """
-    guests, blocks, block = F.col("guests"), F.col("guests") + F.greatest("hosts", F.lit(1)), F.col("block")
-    draw = F.xxhash64("node")
-    own = F.when(_is_host(), guests + F.pmod(draw, "hosts")).otherwise(F.pmod(draw, guests))
-    first = F.when(_is_host() | F.col("mingle"), 0).otherwise(guests)
-    partners = F.array_remove(F.sequence(first, F.when(_is_host(), guests).otherwise(blocks) - 1), block)
-    paired = meetings.withColumn("block", own).withColumn("partner", F.explode(partners))
-    tile = (F.least(block, "partner").alias("row"), F.greatest(block, "partner").alias("column"))
-    return paired.select("meeting", *tile, "block", "node", "text")
-
-
-def _thin_out(
-    meetings: DataFrame, candidates: DataFrame, width: int, least: Fraction, block_nodes: int, interim: Interim
-) -> DataFrame:
-    """Send home from crowded meetings the nodes that provably link with no other component there.
-
-    A node has at most those shingles in common with a partner that any other component of the meeting
-    holds. Texts that share a passage and little else fall short by that count, in time linear in them.
-    """
-    crowded = _in_blocks(meetings, block_nodes).where(F.col("guests") > CROWDED_BLOCKS).select(meetings.columns)
-    crowded = interim(crowded)
-    if crowded.isEmpty():
-        return meetings
-
-    @F.arrow_udf("array<bigint>")
-    def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in text_slices(pa.record_batch({"text": texts}) for texts in batches):
-            shingles, sizes = shingle_sets(batch["text"], width)
-            yield pa.ListArray.from_arrays(bounds_of(sizes), shingles.view(np.int64))
-
-    held = lookup(crowded, candidates.drop("size"), ["node"]).withColumn("text", shingles_of("text"))
-    held = held.withColumn("shingle", F.explode("text")).drop("text")
-    spread = held.groupBy("meeting", "shingle").agg((F.min("component") != F.max("component")).alias("is_spread"))
-    reach = with_match(held, spread.where("is_spread"), ["meeting", "shingle"]).groupBy(meetings.columns).count()
-    bounded = lookup(reach, crowded.groupBy("meeting").agg(F.min("size").alias("smallest")), ["meeting"])
-    union = F.col("size") + F.greatest(F.col("smallest") - F.col("count"), F.lit(0))
-    staying = bounded.where(F.col("count") * least.denominator >= union * least.numerator).select(meetings.columns)
-    return interim(meetings.exceptAll(crowded).union(staying))
-
-
-def _sketch_texts(width: int, bands: int, band_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_texts(width: int, bands: int, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         shingles, sizes = shingle_sets(batch["text"], width)
         key, sizes = batch.select(KEY).filter(sizes > 0), sizes[sizes > 0]
         digests = (np.add.reduceat(scramble(shingles, -seed), bounds_of(sizes)[:-1]).view(np.int64) for seed in (1, 2))
-        buckets = band_hashes(sketch(shingles, sizes, bands * band_rows), bands)
+        buckets = band_hashes(sketch(shingles, sizes, bands * rows), bands)
         buckets = pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * bands, buckets.ravel())
         yield pa.record_batch([*key.columns, sizes, *digests, buckets], [*KEY, *SET, "buckets"])
-
-
-def _link_tile(width: int, least: Fraction, tile: pa.Table) -> pa.Table:
-    nodes = tile["node"].to_numpy()
-    guests = np.flatnonzero(tile["block"].to_numpy() == tile["row"].to_numpy())
-    shingles, sizes = shingle_sets(tile["text"].combine_chunks(), width)
-    common = overlaps(shingles, sizes, guests)
-    union = sizes[guests, None] + sizes - common
-    left, right = np.nonzero(common * least.denominator >= union * least.numerator)
-    leaders = nodes[least_reachable(len(nodes), guests[left], right)]
-    return pa.table({"a": nodes[nodes != leaders], "b": leaders[nodes != leaders]})

@@ -3,9 +3,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake.llm import similarity_sketch
 from eventlake.llm.arrays import scramble
+from eventlake.llm.meetings import Meetings
 from eventlake.llm.near_dedup import drop_near_copies, mark_near_copies
 from eventlake.llm.similarity_sketch import EMPTY, band_hashes, overlaps, shingle_sets, sketch
 from tests.helpers import assert_rows, frame
@@ -56,3 +58,17 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     long = prose(1, 200_000)
     rows = [(None, "a b"), (7, "A b"), (7, "A b"), (None, "c"), (8, ""), (8, None), (3, long), (2, edited(long, 1, 50))]
     assert_rows(drop_near_copies(frame(spark, rows, TEXTS)), [rows[1], *rows[3:6], rows[7]])
+
+
+def test_two_large_groups_that_share_buckets_are_told_apart_in_linear_work(spark, monkeypatch):
+    words, attendance, hold = prose(1, 240).split(), [], Meetings._hold
+
+    def count_and_hold(meetings, attending, guests_mingle):
+        attendance.append(attending.where(F.lit(guests_mingle)).count())
+        return hold(meetings, attending, guests_mingle)
+
+    monkeypatch.setattr(Meetings, "_hold", count_and_hold)
+    texts = [edited(" ".join(words[n % 2 * 40 :][:200]), n, 1) for n in range(600)]
+    marked = mark_near_copies(texts_frame(spark, texts), block_nodes=16)
+    assert_rows(marked.select("doc_id", "component_id"), [(n, n % 2) for n in range(600)])
+    assert len(attendance) > 1 and sum(attendance) == 0
