@@ -71,20 +71,12 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null gives null, and control pieces give nothing. An id that is null or not in the model counts as the
     unknown piece, and bytes that are no UTF-8 become replacement characters.
     """
-    surfaces, unknown, prefix = pa.array(vocabulary.surfaces), vocabulary.unknown, vocabulary.prefix
+    return rows.withColumn("decoded", _decoded(vocabulary))
 
-    @F.arrow_udf("string")
-    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for lists in (batch[rows] for rows in slices(batch.value_lengths(), SLICE_PIECES)):
-                ids = lists.flatten().fill_null(unknown).to_numpy()
-                parts = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
-                bounds = bounds_of(lists.value_lengths().fill_null(0))
-                joined = pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
-                texts = [text.removeprefix(prefix).decode(errors="replace") for text in as_bytes(joined)]
-                yield pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
-    return rows.withColumn("decoded", join("pieces"))
+def check_round_trip(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``round_trip``: whether ``pieces`` decode to the very ``text``, as they do unless the model normalises it."""
+    return encoded.withColumn("round_trip", _decoded(vocabulary).eqNullSafe(F.col("text")))
 
 
 def apply_edits(pieces: Column, edits: Column) -> Column:
@@ -100,9 +92,26 @@ def apply_edits(pieces: Column, edits: Column) -> Column:
 def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The four best segmentations of each document, and whether the best decodes to the very same text."""
     vocabulary = load_vocabulary(model_path)
-    decoded = decode(encode(read_corpus(spark, data_dir), vocabulary), vocabulary)
-    checked = {"n_pieces": F.array_size("pieces"), "round_trip": F.col("decoded").eqNullSafe(F.col("text"))}
-    return decoded.withColumns(checked).select("doc_id", "n_pieces", "pieces", "score", "alternatives", "round_trip")
+    checked = check_round_trip(encode(read_corpus(spark, data_dir), vocabulary), vocabulary)
+    n_pieces = F.array_size("pieces").alias("n_pieces")
+    return checked.select("doc_id", n_pieces, "pieces", "score", "alternatives", "round_trip")
+
+
+def _decoded(vocabulary: Vocabulary) -> Column:
+    surfaces, unknown, prefix = pa.array(vocabulary.surfaces), vocabulary.unknown, vocabulary.prefix
+
+    @F.arrow_udf("string")
+    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for lists in (batch[rows] for rows in slices(batch.value_lengths(), SLICE_PIECES)):
+                ids = lists.flatten().fill_null(unknown).to_numpy()
+                parts = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
+                bounds = bounds_of(lists.value_lengths().fill_null(0))
+                joined = pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
+                texts = [text.removeprefix(prefix).decode(errors="replace") for text in as_bytes(joined)]
+                yield pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+    return join("pieces")
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array, n_best: int) -> pa.StructArray:

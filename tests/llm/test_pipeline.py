@@ -34,7 +34,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
 def test_a_run_over_an_odd_corpus(spark, odd_corpus):
     texts = {doc["doc_id"]: doc["text"] for doc in table_rows(odd_corpus, "documents")}
     rows = decode(corpus_pipeline.run(spark, odd_corpus), load_vocabulary()).collect()
-    assert len(rows) > 60 and all(row.decoded == texts[row.doc_id] for row in rows)
+    assert len(rows) > 60 and all(row.round_trip and row.decoded == texts[row.doc_id] for row in rows)
     assert not {row.doc_id for row in rows} & {0, 1, 2, 3, 5, 6, 7, 9}
 
 
