@@ -3,6 +3,8 @@
 Intermediate results go there and not to executors' disks, so losing an executor loses none.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -87,6 +89,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if not runs_locally(spark):
             raise RuntimeError(f"Set {WORK_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="eventlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
