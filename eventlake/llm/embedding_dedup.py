@@ -54,7 +54,7 @@ def mark_near_vectors(
     """
     if not 0 < cosine <= 1:
         raise ValueError("The cosine must be above 0 and at most 1")
-    key = {"label": F.col("label"), "vector": F.col("embedding").cast("array<double>")}
+    key = {"label": F.col("label"), "vector": F.col("embedding")}
     own_id = F.col("vec_id").cast("bigint")
 
     with interim_tables(vectors.sparkSession) as interim:
@@ -146,8 +146,8 @@ def _tiles(indexed: DataFrame, tile_side: int) -> DataFrame:
     """
     home, is_member = F.col("lists")[0], F.col("is_member")
     visits = F.array_prepend(F.filter("lists", lambda number: number >= home), home)
-    entries = indexed.select("*", home.alias("home"), F.posexplode(visits).alias("position", "list"))
-    entries = entries.withColumn("is_member", F.col("position") == 0).drop("lists", "position")
+    entries = indexed.select("node", "label", "dims", "spot", F.posexplode(visits).alias("position", "list"))
+    entries = entries.withColumn("is_member", F.col("position") == 0).drop("position")
 
     blocks = entries.groupBy(*LIST, "is_member", "spot").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
     rows = blocks.where(is_member).select(*LIST, "spot", "blocks").toDF(*LIST, "row_spot", "rows")
@@ -163,12 +163,15 @@ def _tiles(indexed: DataFrame, tile_side: int) -> DataFrame:
         own = F.array(F.pmod(F.xxhash64("node"), blocks))
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(blocks) - 1)))
 
-    return (
+    placed = (
         lookup(entries, grids, [*LIST, "is_member", "spot"], "inner")
         .withColumn("row", places("rows", is_member))
         .withColumn("column", places("columns", ~is_member))
-        .drop("rows", "columns", "spot", "least_id")
+        .drop("rows", "columns", "spot")
     )
+    # Vectors are added last, so that their copies pass through only the one shuffle into tiles.
+    contents = indexed.select("node", "copies", home.alias("home"), "code", "error", "vector")
+    return lookup(placed, contents, ["node"]).withColumn("code", F.when(is_member, F.col("code")))
 
 
 def _link_tile(quantizer: Quantizer, cosine: float, tile: pa.Table) -> pa.Table:
@@ -186,7 +189,7 @@ def _link_tile(quantizer: Quantizer, cosine: float, tile: pa.Table) -> pa.Table:
 
         rows, columns = shortlist.any(axis=1), shortlist.any(axis=0)
         members, queries = members[rows], queries[columns]
-        exact = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        exact = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
         left, right = np.nonzero(shortlist[rows][:, columns] & (_cosines(exact[members], exact[queries]) >= cosine))
         left, right = members[left], queries[right]
 

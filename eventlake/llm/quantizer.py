@@ -62,7 +62,7 @@ def fit_quantizer(sample: pa.Array, lists: int, cosine: float, recall: float) ->
 def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     """Vectors scaled to length 1, then padded or cut to a width. Neither makes any distance greater."""
     lengths = vectors.value_lengths().to_numpy()
-    values, starts = vectors.flatten().to_numpy(), bounds_of(lengths)[:-1]
+    values, starts = vectors.flatten().to_numpy().astype(np.float64), bounds_of(lengths)[:-1]
     values = values / np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
     values /= np.repeat(np.sqrt(np.add.reduceat(np.square(values), starts)), lengths)
     units = np.zeros((len(vectors), width), np.float32)
