@@ -42,23 +42,25 @@ ATTENDANCE = ["meeting", "node", "component", "size"]
 
 @dataclass(frozen=True)
 class Meetings:
-    """Compares the ``text`` of each ``node`` of ``texts``, linking sets that are at least that ``similar``."""
+    """Links the ``nodes`` whose sets are at least that ``similar``.
 
-    texts: DataFrame
+    A ``node`` has a ``text`` and its set's ``size``, the ``buckets`` that it shares, and their usual ``leader``.
+    """
+
+    nodes: DataFrame
     shingle_words: int
     similar: Fraction
     interim: Callable[[DataFrame], DataFrame]
     block_nodes: int = BLOCK_NODES
 
-    def components(self, members: DataFrame) -> DataFrame:
-        """For each ``node`` of a ``size`` in a ``bucket`` with a ``leader``: the ``component`` of those that link."""
-        links = self._hold(self._in_blocks(self.interim(_meet_leaders(members))), guests_mingle=False)
+    def components(self) -> DataFrame:
+        """The ``component`` of each ``node`` that has a link."""
+        links = self._hold(self._in_blocks(_meet_leaders(self.nodes)), guests_mingle=False)
         # One step along the links stands in for components at first. It splits few of them, and merges none.
         components = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
         crowd_before = math.inf
         while True:
-            labelled = self.interim(with_component(members.drop("leader"), components))
-            unsettled = self.interim(self._in_blocks(_meet_largest(labelled)))
+            unsettled = self.interim(self._in_blocks(_meet_largest(with_component(self.nodes, components))))
             crowd = unsettled.where(_is_crowded() & ~_is_host()).count()
             if not 0 < crowd < crowd_before / 2:
                 break
@@ -89,7 +91,7 @@ class Meetings:
         partners = F.when(_is_host(), F.sequence(F.lit(0), guests - 1)).otherwise(F.array_remove(of_guests, block))
         tile = (F.least(block, "partner").alias("row"), F.greatest(block, "partner").alias("column"))
         return self.interim(
-            lookup(meetings, self.texts, ["node"])
+            lookup(meetings, self.nodes.select("node", "text"), ["node"])
             .withColumn("block", _block())
             .withColumn("partner", F.explode(partners))
             .select("meeting", *tile, "block", "node", "text")
@@ -110,8 +112,9 @@ class Meetings:
                 shingles, sizes = shingle_sets(batch["text"], width)
                 yield pa.ListArray.from_arrays(bounds_of(sizes), shingles.view(np.int64))
 
-        held = lookup(crowded, self.texts, ["node"]).select(*ATTENDANCE, shingles_of("text").alias("shingle"))
-        held = self.interim(held).withColumn("shingle", F.explode("shingle"))
+        texts = lookup(crowded, self.nodes.select("node", "text"), ["node"])
+        held = self.interim(texts.select(*ATTENDANCE, shingles_of("text").alias("shingle")))
+        held = held.withColumn("shingle", F.explode("shingle"))
         spread = held.groupBy("meeting", "shingle").agg((F.min("component") != F.max("component")).alias("is_spread"))
         reach = with_match(held, spread.where("is_spread"), ["meeting", "shingle"]).groupBy(*ATTENDANCE).count()
         bounded = lookup(reach, crowded.groupBy("meeting").agg(F.min("size").alias("smallest")), ["meeting"])
@@ -125,15 +128,15 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
-def _meet_leaders(members: DataFrame) -> DataFrame:
-    votes = members.where(F.col("node") != F.col("leader")).groupBy("node", "size", "leader").count()
-    guests = votes.groupBy("node", "size").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("meeting"))
+def _meet_leaders(nodes: DataFrame) -> DataFrame:
+    guests = nodes.select(F.col("leader").alias("meeting"), "node", "size").dropna()
     # A leader has a block to itself, whatever its size.
     hosts = guests.select("meeting").distinct().withColumns({"node": F.col("meeting"), "size": F.lit(1)})
     return guests.unionByName(hosts).withColumn("component", F.col("node"))
 
 
-def _meet_largest(labelled: DataFrame) -> DataFrame:
+def _meet_largest(nodes: DataFrame) -> DataFrame:
+    labelled = nodes.select("node", "component", "size", F.explode("buckets").alias("bucket"))
     parties = labelled.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.max_by("component", F.struct("count", -F.col("component")))
     unsettled = parties.agg(largest.alias("meeting"), F.count("*").alias("parties")).where(F.col("parties") > 1)

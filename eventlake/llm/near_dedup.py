@@ -75,15 +75,11 @@ def _verdicts(
         sets = sketched.groupBy(*SET).agg(F.min(standing).alias("first"), F.any_value("buckets").alias("buckets"))
         sets = interim(sets.withColumn("node", F.monotonically_increasing_id()))
 
-        placed = sets.select("node", "size", F.explode("buckets").alias("bucket"))
-        shared = placed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-        members = interim(lookup(placed, shared.where(F.col("nodes") > 1).drop("nodes"), ["bucket"], "inner"))
-        wanted = with_match(sets, members.select("node").distinct(), ["node"]).select("first.*", "node")
-        candidates = lookup(texts, wanted, KEY, "inner", nulls_match=True).groupBy("node")
-        candidates = interim(candidates.agg(F.any_value("text").alias("text")))
-        components = Meetings(candidates, shingle_words, similar, interim, block_nodes).components(members)
-
-        labelled = interim(with_component(sets.drop("buckets"), components))
+        wanted = lookup(sets.select("first.*", "node", "size"), _shared_buckets(sets), ["node"], "inner")
+        candidates = interim(lookup(texts, wanted, KEY, "inner", nulls_match=True).drop(*KEY).dropDuplicates(["node"]))
+        components = Meetings(candidates, shingle_words, similar, interim, block_nodes).components()
+
+        labelled = with_component(sets.drop("buckets"), components)
         firsts = labelled.groupBy("component").agg(F.min("first").alias("best"))
         best = lookup(labelled, firsts, ["component"]).select(*SET, "best")
         verdicts = lookup(sketched.select(*KEY, *SET).distinct(), best, SET)
@@ -91,6 +87,15 @@ def _verdicts(
         return materialize(verdicts.withColumns(found).select(*KEY, *found))
 
 
+def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """Each node that shares any ``buckets``, with those and the other node that is the least in most of them."""
+    placed = sets.select("node", F.explode("buckets").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("nodes"))
+    leader = F.mode(F.nullif("least", "node"), deterministic=True).alias("leader")
+    members = lookup(placed, shared.where(F.col("nodes") > 1), ["bucket"], "inner")
+    return members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), leader)
+
+
 def _sketch_texts(width: int, bands: int, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         shingles, sizes = shingle_sets(batch["text"], width)
