@@ -40,8 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its best SentencePiece segmentations, checked by decoding; a null text has none."""
-    vocabulary = sentence_pieces.load_vocabulary()
-    return sentence_pieces.check_round_trip(sentence_pieces.encode(docs, vocabulary), vocabulary).drop("text")
+    return sentence_pieces.encode(docs, sentence_pieces.load_vocabulary(), verify=True).drop("text")
 
 
 STAGES = [

@@ -10,7 +10,7 @@ search runs over just those, however long the text is.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -34,6 +34,7 @@ PIECES = pa.list_(pa.int32())
 EDITS = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "pieces": PIECES}))
 ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": EDITS}))
 ENCODING = pa.struct({"pieces": PIECES, "score": pa.float64(), "alternatives": ALTERNATIVES})
+VERIFIED = pa.struct([*ENCODING, pa.field("round_trip", pa.bool_())])
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -42,12 +43,13 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         return Vocabulary(model.read())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4, verify: bool = False) -> DataFrame:
     """Add the ids of the best segmentation as ``pieces``, its ``score``, and the next best as ``alternatives``.
 
     There are ``n_best - 1`` of those, or as many as exist, in order. Each has its score and the edits that
     ``apply_edits`` makes to ``pieces`` to give it. Ties fall the same way in every run. A character without
-    a piece becomes its bytes, or the unknown piece in a model without them.
+    a piece becomes its bytes, or the unknown piece in a model without them. With ``verify`` the same task
+    decodes ``pieces`` again, and ``round_trip`` says whether that gave the very text.
 
     A null text gives nulls, and an empty one no pieces. A text of any length is encoded whole. Only ``text``
     is read, so repeated rows get equal results, and no rows give no rows. Other columns are kept, but for
@@ -55,12 +57,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFram
     """
     if n_best < 1:
         raise ValueError("At least the best segmentation is needed")
+    to_texts = _decoder(vocabulary)
 
-    @F.arrow_udf(from_arrow_type(ENCODING))
+    @F.arrow_udf(from_arrow_type(VERIFIED if verify else ENCODING))
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in slices(pc.binary_length(texts)):
-                yield _encode(vocabulary, texts[rows], n_best)
+                encoded = _encode(vocabulary, texts[rows], n_best)
+                yield _verified(encoded, to_texts(encoded.field("pieces")), texts[rows]) if verify else encoded
 
     return with_fields(docs, segment("text"))
 
@@ -71,12 +75,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null gives null, and control pieces give nothing. An id that is null or not in the model counts as the
     unknown piece, and bytes that are no UTF-8 become replacement characters.
     """
-    return rows.withColumn("decoded", _decoded(vocabulary))
+    to_texts = _decoder(vocabulary)
 
+    @F.arrow_udf("string")
+    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for part in slices(lists.value_lengths(), SLICE_PIECES):
+                yield to_texts(lists[part])
 
-def check_round_trip(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``round_trip``: whether ``pieces`` decode to the very ``text``, as they do unless the model normalises it."""
-    return encoded.withColumn("round_trip", _decoded(vocabulary).eqNullSafe(F.col("text")))
+    return rows.withColumn("decoded", join("pieces"))
 
 
 def apply_edits(pieces: Column, edits: Column) -> Column:
@@ -92,26 +99,26 @@ def apply_edits(pieces: Column, edits: Column) -> Column:
 def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The four best segmentations of each document, and whether the best decodes to the very same text."""
     vocabulary = load_vocabulary(model_path)
-    checked = check_round_trip(encode(read_corpus(spark, data_dir), vocabulary), vocabulary)
-    n_pieces = F.array_size("pieces").alias("n_pieces")
-    return checked.select("doc_id", n_pieces, "pieces", "score", "alternatives", "round_trip")
+    decoded = decode(encode(read_corpus(spark, data_dir), vocabulary), vocabulary)
+    checked = {"n_pieces": F.array_size("pieces"), "round_trip": F.col("decoded").eqNullSafe(F.col("text"))}
+    return decoded.withColumns(checked).select("doc_id", "n_pieces", "pieces", "score", "alternatives", "round_trip")
 
 
-def _decoded(vocabulary: Vocabulary) -> Column:
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     surfaces, unknown, prefix = pa.array(vocabulary.surfaces), vocabulary.unknown, vocabulary.prefix
 
-    @F.arrow_udf("string")
-    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for lists in (batch[rows] for rows in slices(batch.value_lengths(), SLICE_PIECES)):
-                ids = lists.flatten().fill_null(unknown).to_numpy()
-                parts = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
-                bounds = bounds_of(lists.value_lengths().fill_null(0))
-                joined = pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
-                texts = [text.removeprefix(prefix).decode(errors="replace") for text in as_bytes(joined)]
-                yield pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
-
-    return join("pieces")
+    def to_texts(lists: pa.Array) -> pa.Array:
+        ids, bounds = lists.flatten().fill_null(unknown).to_numpy(), bounds_of(lists.value_lengths().fill_null(0))
+        parts = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
+        texts = [text.removeprefix(prefix).decode(errors="replace") for text in as_bytes(joined)]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+    return to_texts
+
+
+def _verified(encoded: pa.StructArray, decoded: pa.Array, texts: pa.Array) -> pa.StructArray:
+    return pa.StructArray.from_arrays([*encoded.flatten(), pc.equal(decoded, texts).fill_null(True)], type=VERIFIED)
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array, n_best: int) -> pa.StructArray:
