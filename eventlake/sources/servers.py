@@ -8,12 +8,12 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 from http.client import HTTPException, IncompleteRead
 from typing import BinaryIO, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
-from urllib.request import urlopen
+from urllib.request import OpenerDirector, build_opener
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.timestamps import local_time
 from eventlake.operators.lookup import lookup, without_match
 from eventlake.sources.catalog import directory_sources
+from eventlake.sources.connections import KeepAlive
 from eventlake.sources.listing import HTTP_OK
 from eventlake.sources.task_io import each_row
 from eventlake.storage.scratch import checkpoint, checkpoint_and_measure
@@ -43,18 +44,28 @@ class Server(Protocol):
 
 @dataclass(frozen=True)
 class WebServer:
-    """Fetches ``http``, ``https``, ``ftp`` and ``file`` URLs, over at most ``connections`` at once."""
+    """Fetches ``http``, ``https``, ``ftp`` and ``file`` URLs, over at most ``connections`` at once.
+
+    Each task has a copy of its own, which keeps its connection open from one file to the next.
+    """
 
     connections: int | None = None
     timeout_seconds: float = 60
 
     def deal(self, requests: DataFrame) -> DataFrame:
         cores = requests.sparkSession.sparkContext.defaultParallelism
-        return requests.repartition(self.connections or cores, *requests.columns)
+        return requests.repartition(self.connections or cores, *requests.columns).sortWithinPartitions("url")
 
     def open(self, request: dict) -> BinaryIO:
         url = quote(request["url"], safe="%/:?#[]@!$&'()*+,;=")
-        return WholeResponse(urlopen(url, timeout=self.timeout_seconds))
+        return WholeResponse(self._opener.open(url, timeout=self.timeout_seconds))
+
+    @cached_property
+    def _opener(self) -> OpenerDirector:
+        return build_opener(KeepAlive)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_opener"}
 
 
 @dataclass(frozen=True)
