@@ -40,14 +40,15 @@ def roll_up(events: DataFrame) -> DataFrame:
 def top_types(events: DataFrame, limit: int = 3) -> DataFrame:
     """The event types that cost each state most, with their share of its damage."""
     per_type = (
-        events.dropna(subset=["state", "event_type"])
+        widened(events, "damage")
+        .dropna(subset=["state", "event_type"])
         .groupBy("state", "event_type")
         .agg(F.count("*").alias("events"), *sums("damage"))
     )
     order = [F.desc("damage"), F.desc("events"), "event_type"]
     top = top_per_group(per_type, ["state"], order, limit).join(_state_damage(per_type), "state")
     share = F.try_divide("damage", "state_damage").alias("damage_share")
-    return top.select("state", "position", "event_type", "events", "damage", share)
+    return narrowed(top.select("state", "position", "event_type", "events", "damage", share), "damage")
 
 
 def costliest(events: DataFrame, limit: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from eventlake.functions.timestamps import to_seconds
 from eventlake.models.events import read_events
 from eventlake.operators.clusters import cluster_points
 from eventlake.operators.running import running_total
-from eventlake.operators.totals import sums
+from eventlake.operators.totals import narrowed, sums, widened
 
 AREA = ("state_fips", "cz_type", "cz_fips")
 
@@ -18,7 +18,8 @@ def episodes(events: DataFrame) -> DataFrame:
     """The extent, kinds, duration and toll of each episode, and its worst event."""
     severity = F.struct(-F.col("deaths"), -F.col("damage"), "event_id")
     return (
-        events.where(F.col("episode_id").isNotNull())
+        widened(events, "damage")
+        .where(F.col("episode_id").isNotNull())
         .groupBy("episode_id")
         .agg(
             F.count("*").alias("events"),
@@ -29,6 +30,7 @@ def episodes(events: DataFrame) -> DataFrame:
             *sums(*TOLL),
             F.min_by("event_id", severity).alias("worst_event_id"),
         )
+        .transform(narrowed, "damage")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventlake.models.events import read_events
 from eventlake.operators.lookup import lookup, without_match
 from eventlake.operators.ranking import commonest
-from eventlake.operators.totals import sum_or_zero, sums
+from eventlake.operators.totals import sum_or_zero, sums, widened
 from eventlake.storage.scratch import checkpoint, checkpoint_and_measure
 
 # Shared episodes make a match only if they are this many, and most of the zone's.
@@ -68,7 +68,7 @@ def totals_by_county(events: DataFrame) -> DataFrame:
     """
     amounts = ("events", "deaths", "damage")
     events = checkpoint(_on_land(events))
-    areas = events.groupBy("state_fips", "kind", "cz_fips").agg(
+    areas = widened(events, "damage").groupBy("state_fips", "kind", "cz_fips").agg(
         F.count("*").alias("events"), *sums("deaths", "damage")
     )
     shares = match_zones(events).select(

@@ -8,7 +8,7 @@ from eventlake.functions.file_names import series_of
 from eventlake.models.events import current, event_records
 from eventlake.operators.lookup import lookup
 from eventlake.operators.ranking import last_per_key
-from eventlake.operators.totals import sum_or_zero, sums
+from eventlake.operators.totals import narrowed, sum_or_zero, sums, widened
 from eventlake.sources.archive import read_raw
 
 
@@ -36,7 +36,8 @@ def compare_releases(base: DataFrame) -> DataFrame:
     # Records without an id count for nothing, but their file is still a release.
     has_id = F.col("event_id").isNotNull()
     files = (
-        followed.groupBy("series", "source_file", "last_held_by")
+        widened(followed, "damage")
+        .groupBy("series", "source_file", "last_held_by")
         .agg(
             F.count_if(has_id).alias("events"),
             F.count_if(has_id & F.col("same")).alias("unchanged"),
@@ -66,6 +67,7 @@ def compare_releases(base: DataFrame) -> DataFrame:
             unchanged.alias("unchanged"),
             (F.col("damage") - F.col("previous.damage")).alias("damage_change"),
         )
+        .transform(narrowed, "damage_change")
     )
 
 

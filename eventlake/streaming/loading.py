@@ -12,7 +12,7 @@ from eventlake.models.base import base_rows
 from eventlake.models.events import event_records
 from eventlake.models.staging import stage, staged
 from eventlake.operators.lookup import without_match
-from eventlake.operators.totals import literal_rows, sums
+from eventlake.operators.totals import literal_rows, narrowed, sums, widened
 from eventlake.sources import gzip_csv, landing
 from eventlake.sources.archive import SCHEMAS
 from eventlake.storage.files import make_folder
@@ -69,12 +69,14 @@ def totals_per_file(base: DataFrame) -> DataFrame:
     """Records, distinct events and damage of each loaded event file."""
     return (
         event_records(base, ["source_file", "event_id", "damage"])
+        .transform(widened, "damage")
         .groupBy("source_file")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("event_id").alias("event_ids"),
             *sums("damage"),
         )
+        .transform(narrowed, "damage")
     )
 
 

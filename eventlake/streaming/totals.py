@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.datasets import RECORD_KEY
 from eventlake.models.events import event_records, keep_current
-from eventlake.operators.totals import sums
+from eventlake.operators.totals import narrowed, sums
 from eventlake.storage.scratch import cached
-from eventlake.storage.store import Draft
+from eventlake.storage.store import Draft, Snapshot
 from eventlake.streaming.event_state import BY_EVENT, rows_of_events
 from eventlake.streaming.runner import start_updating
 
@@ -31,6 +31,11 @@ def start_region_totals(records: DataFrame, location: str, every: str | None = N
     return start_updating(shares, location, _apply_shares, every)
 
 
+def read_region_totals(tables: Snapshot) -> DataFrame:
+    """The totals as dashboards show them: damage is null for as long as it is too large for a bigint."""
+    return narrowed(tables.read(REGION_TOTALS), "damage")
+
+
 def _apply_shares(draft: Draft, batch: DataFrame) -> None:
     if SHARES not in draft:
         _write_totals(draft, draft.write(SHARES, keep_current(batch), BY_EVENT))
@@ -44,5 +49,7 @@ def _apply_shares(draft: Draft, batch: DataFrame) -> None:
 
 
 def _write_totals(draft: Draft, amounts: DataFrame) -> None:
-    totals = amounts.groupBy(*_GROUP).agg(*sums(*_AMOUNTS))
+    # Damage is stored as a decimal, so that an absurd amount stops no batch and can be taken back exactly.
+    exact = amounts.withColumn("damage", F.col("damage").cast("decimal(38,0)"))
+    totals = exact.groupBy(*_GROUP).agg(*sums(*_AMOUNTS))
     draft.write(REGION_TOTALS, totals.where(F.col("events") > 0))

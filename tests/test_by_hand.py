@@ -6,7 +6,7 @@ from itertools import count
 
 import pytest
 
-from eventlake.analytics import climate, maps, regions, storms, trends
+from eventlake.analytics import climate, maps, regions, storms, tornadoes, trends, zones
 from eventlake.ingest import history
 from eventlake.models import fatalities, releases, versions
 from eventlake.quality import landed, points
@@ -54,11 +54,37 @@ def test_the_rollup_tells_null_groups_from_subtotals(run):
     assert_rows(run(regions.region_rollup, raw_details=events * 2), expected)
 
 
-@pytest.mark.parametrize("query", [regions.region_rollup, maps.county_map_totals, maps.map_grid_pyramid])
-def test_a_total_too_large_for_a_bigint_is_null(run, query):
-    columns = "state_fips cz_type cz_fips begin_date_time begin_lat begin_lon damage_property"
-    events = records(columns, *[(1, "C", 1, day(1), 35, -97, "9000000000B")] * 2)
-    assert {(row.events, row.damage) for row in run(query, raw_details=events).collect()} == {(2, None)}
+def absurd_tornadoes(file: str = "f") -> list[dict]:
+    """Six segments of one path, each with nearly as many dollars as a bigint holds."""
+    columns = f"{AREA} state episode_id event_type damage_property"
+    ends = "begin_date_time begin_lat begin_lon end_date_time end_lat end_lon"
+    row = (1, "C", 1, "A", 1, "Tornado", "9000000000B", *(day(1), 35, -97) * 2)
+    return records(f"{columns} {ends}", *[row] * 6, file=file)
+
+
+@pytest.mark.parametrize(
+    "query, counted",
+    [
+        (regions.region_rollup, "events"),
+        (regions.state_top_event_types, "events"),
+        (maps.county_map_totals, "events"),
+        (maps.map_grid_pyramid, "events"),
+        (storms.episode_summary, "events"),
+        (trends.state_monthly_trend, "events"),
+        (tornadoes.tornado_scale_summary, "events"),
+        (tornadoes.tornado_outbreaks, "events"),
+        (tornadoes.tornado_paths, "segments"),
+    ],
+)
+def test_a_total_too_large_for_a_bigint_is_null(run, query, counted):
+    assert {(row[counted], row.damage) for row in run(query, raw_details=absurd_tornadoes()).collect()} == {(6, None)}
+
+
+def test_shares_and_changes_of_a_total_too_large_for_a_bigint_are_exact(run):
+    assert run(zones.county_totals_with_zones, raw_details=absurd_tornadoes()).first().damage == 5.4e19
+    assert run(regions.state_top_event_types, raw_details=absurd_tornadoes()).first().damage_share == 1.0
+    events = absurd_tornadoes("f_c20240110_b1.csv.gz") + absurd_tornadoes("f_c20240210_b1.csv.gz")[1:]
+    assert_rows(run(releases.release_diff, raw_details=events).select("withdrawn", "damage_change"), [(1, -9 * 10**18)])
 
 
 def test_equal_damage_gets_one_colour_and_a_tie_of_names_goes_to_the_first(run):

@@ -145,7 +145,18 @@ def test_a_correction_moves_an_event_and_an_old_release_does_not_move_it_back(de
 
     deliver(totals.start_region_totals, raw_details=release("b", (1, "GONE", 5), (2, None, 1), (None, "NO ID", 1)))
     tables = deliver(totals.start_region_totals, raw_details=release("c", (1, "NEW", 2)) + release("a", (2, "OLD", 9)))
-    assert_rows(tables.read(totals.REGION_TOTALS), [("NEW", None, 1, 2, 0, 0), (None, None, 1, 1, 0, 0)])
+    assert_rows(totals.read_region_totals(tables), [("NEW", None, 1, 2, 0, 0), (None, None, 1, 1, 0, 0)])
+
+
+def test_absurd_damage_stops_no_batch_and_a_correction_takes_it_back(spark, deliver):
+    def release(name: str, damage: str) -> list[dict]:
+        return loaded(({"event_id": number, "damage_property": damage} for number in (1, 2)), name)
+
+    absurd = release("a", "9000000000B")
+    assert_rows(loading.totals_per_file(frame(spark, absurd, "raw_details")), [("a", 2, 2, None)])
+    for records, damage in [(absurd, None), (release("b", "1K"), 2000)]:
+        tables = deliver(totals.start_region_totals, raw_details=records)
+        assert_rows(totals.read_region_totals(tables).select("events", "damage"), [(2, damage)])
 
 
 def test_deaths_find_their_events_whichever_comes_first(deliver):
