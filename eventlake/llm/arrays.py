@@ -11,8 +11,8 @@ from eventlake.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Working arrays are some fifty times the size of the text, so batches are taken in slices.
-SLICE_BYTES = 1 << 21
+# Working arrays are up to a hundred times the size of the text, so batches are taken in slices.
+SLICE_BYTES = 1 << 20
 
 # The constants of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
