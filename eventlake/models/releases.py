@@ -1,5 +1,7 @@
 """What each release of a batch added, withdrew and corrected."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def compare_releases(base: DataFrame) -> DataFrame:
     release: of one event, and of one series.
     """
     records = event_records(base, [*DETAILS.staged_columns, "damage", *RECORD_KEY]).select(
-        *RECORD_KEY, "event_id", "damage", _fingerprint().alias("content")
+        *RECORD_KEY, "event_id", "damage", fingerprint(DETAILS.staged_columns).alias("content")
     )
     per_event = Window.partitionBy("series", "event_id").orderBy("source_file")
     followed = (
@@ -95,7 +97,7 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_releases(read_raw(spark, data_dir, DETAILS))
 
 
-def _fingerprint() -> Column:
-    """128 bits over all staged columns. Hashing skips nulls, so each value is followed by a mark."""
-    values = [part for name in DETAILS.staged_columns for part in (name, F.isnull(name))]
+def fingerprint(columns: Iterable[str]) -> Column:
+    """128 bits over the given columns. Hashing skips nulls, so each value is followed by a mark."""
+    values = [part for name in columns for part in (name, F.isnull(name))]
     return F.struct(*(F.xxhash64(F.lit(seed), *values) for seed in (1, 2)))

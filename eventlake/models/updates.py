@@ -9,8 +9,9 @@ from eventlake.datasets import DETAILS, Dataset
 from eventlake.functions.timestamps import local_time
 from eventlake.models.base import base_properties, base_rows
 from eventlake.models.events import EVENTS, current
+from eventlake.models.releases import fingerprint
 from eventlake.models.staging import staged
-from eventlake.operators.lookup import lookup, with_match
+from eventlake.operators.lookup import lookup
 from eventlake.operators.totals import sum_or_zero
 from eventlake.sources import gzip_csv
 from eventlake.sources.archive import AS_OF, read_raw, read_table
@@ -25,25 +26,26 @@ def upsert_events(store: Store, files: DataFrame, run_at: datetime | None = None
     A record replaces the stored one unless that came from a later release, so an old release that
     lands late does no harm. A row keeps its load time if nothing else in it changes, so applying the
     same files again changes no stored value. Nothing is deleted.
+
+    Stored records are compared by a fingerprint, so their narratives are never shuffled.
     """
     draft = store.begin()
     scanned = gzip_csv.scan(files, list(DETAILS.columns))
-    updates = materialize(current(base_rows(scanned, local_time(run_at or datetime.now()))))
+    updates = current(base_rows(scanned, local_time(run_at or datetime.now())))
     table = draft.read(EVENTS) if EVENTS in draft else updates.limit(0)
-    values = F.struct(*updates.drop("etl_inserted_at").columns)
-    stored = with_match(table, updates, ["event_id"], table_rows=updates.count()).select(
-        "event_id", values.alias("stored"), F.col("etl_inserted_at").alias("stored_at")
-    )
-    is_new = F.col("stored").isNull()
-    loaded_at = F.when(values == F.col("stored"), F.col("stored_at")).otherwise(F.col("etl_inserted_at"))
+    content = fingerprint(updates.drop("etl_inserted_at").columns)
+    stored = table.select("event_id", F.struct("source_file", "etl_inserted_at", content.alias("content")).alias("old"))
+    loaded_at = F.when(content == F.col("old.content"), F.col("old.etl_inserted_at"))
+    # Ids are unique on both sides, so none is hot, and the join can use the shuffle that chose the updates.
     changes = (
-        lookup(updates, stored, ["event_id"])
-        .where(is_new | (F.col("source_file") >= F.col("stored.source_file")))
-        .withColumn("etl_inserted_at", loaded_at)
+        updates.join(stored.hint("merge"), "event_id", "left")
+        .where(F.col("old").isNull() | (F.col("source_file") >= F.col("old.source_file")))
+        .withColumn("etl_inserted_at", loaded_at.otherwise(F.col("etl_inserted_at")))
     )
-    draft.upsert(EVENTS, changes.select(updates.columns), ["event_id"])
+    written = draft.upsert(EVENTS, changes.select(updates.columns), ["event_id"])
     draft.commit()
-    return changes.select("event_id", F.when(is_new, "inserted").otherwise("updated").alias("action"))
+    known = table.select("event_id", F.lit("updated").alias("action"))
+    return lookup(written.select("event_id"), known, ["event_id"]).fillna("inserted")
 
 
 def reload_files(

@@ -1,6 +1,7 @@
 """Building, publishing and updating a warehouse from a few made-up files."""
 
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from eventlake.plans.snapshot import publish_staged, rows_per_year, write_staged
 from eventlake.plans.warehouse import Warehouse
 from eventlake.quality.expectations import ExpectationsFailed, check_not_null
 from eventlake.sources.archive import read_raw
-from eventlake.storage.store import Store
+from eventlake.storage.store import Draft, Store
 from tests.helpers import LOADED_AT, assert_rows, frame, loaded, packed, tuples, write_archive
 
 HEADER = "EVENT_ID,BEGIN_DATE_TIME,EVENT_TYPE,STATE\n"
@@ -132,6 +133,29 @@ def test_upserting_the_same_or_older_files_changes_no_stored_value(spark, locati
     assert_rows(store.read(EVENTS).select("state", "etl_inserted_at"), [("CHANGED IN PLACE", datetime(2024, 4, 1))])
 
 
+def test_a_large_upsert_shuffles_no_stored_narrative(spark, location, monkeypatch, capsys):
+    def release(*lines: str):
+        text = "EVENT_ID,EPISODE_NARRATIVE,EVENT_NARRATIVE\n" + "\n".join(lines)
+        return frame(spark, [("details", "a.csv.gz", packed(text))], FILE_ROWS)
+
+    def explain_and_upsert(draft, name, rows, key):
+        rows.explain("formatted")
+        return upsert(draft, name, rows, key)
+
+    store, upsert, first, second = Store(spark, location), Draft.upsert, datetime(2024, 1, 1), datetime(2024, 2, 1)
+    upsert_events(store, release("1,same,", "2,moved,", "3,kept,"), first)
+    monkeypatch.setattr("eventlake.operators.lookup.BROADCAST_ROWS", 0)
+    monkeypatch.setattr(Draft, "upsert", explain_and_upsert)
+    actions = upsert_events(store, release("1,same,", "2,,moved", "4,new,"), second)
+    assert_rows(actions, [(1, "updated"), (2, "updated"), (4, "inserted")])
+    load_times = store.read(EVENTS).select("event_id", "etl_inserted_at")
+    assert_rows(load_times, [(1, first), (2, second), (3, first), (4, second)])
+
+    actions.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("narrative" in columns for columns in shuffled)
+
+
 def test_a_reload_touches_only_the_rows_of_readable_files(spark, location):
     old_rows = [row for name in ("again", "emptied", "broken") for row in loaded([{"event_id": "old"}], name)]
     bodies = {"again": packed("EVENT_ID\nnew\n"), "emptied": packed("EVENT_ID\n"), "broken": b"x"}
