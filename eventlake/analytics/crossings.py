@@ -20,6 +20,8 @@ from eventlake.tasks import deal_out
 CELL_DEGREES = 0.5
 # A county without a track point is listed if the track runs at least this far in it.
 LEAST_KM = 0.001
+# The box around a county is this much wider on every side, so that rounding keeps no leg from it.
+MARGIN_DEGREES = 1e-9
 
 # A leg starts at x, y and goes dx, dy further. The last point of a track has a leg without length.
 _LEG = ("event_id", "index", "x", "y", "dx", "dy")
@@ -34,12 +36,11 @@ def county_crossings(locations: DataFrame, outlines: DataFrame) -> DataFrame:
     cells, cells_seen = checkpoint_and_measure(_cells_of_regions(counties), rows=F.count("*"))
     # All that follows is per leg, so while the map is small enough to broadcast this is the only shuffle of legs.
     legs = deal_out(_legs(locations), "event_id", "index")
-    near = lookup(_cells_of_legs(legs), cells, ["column", "row"], table_rows=cells_seen["rows"])
-    near = lookup(near.select(*_LEG, "county_id").distinct(), counties, ["county_id"], table_rows=seen["edges"])
+    near = _near_counties(lookup(_cells_of_legs(legs), cells, ["column", "row"], table_rows=cells_seen["rows"]))
+    near = lookup(near, counties, ["county_id"], table_rows=seen["edges"])
 
     crossings = F.col("crossings")
-    holds_start = (F.size(F.filter(crossings, lambda at: at <= 0)) % 2).cast("bigint").alias("points")
-    visit = F.struct("county_id", F.col("cz_name").alias("county_name"), holds_start, _spans(crossings).alias("spans"))
+    visit = F.struct("county_id", F.col("cz_name").alias("county_name"), "points", _spans(crossings).alias("spans"))
     visits = F.col("visits")
     outside = F.struct(
         F.lit(None).cast("bigint").alias("county_id"),
@@ -49,7 +50,7 @@ def county_crossings(locations: DataFrame, outlines: DataFrame) -> DataFrame:
     )
     x, y = F.col("x"), F.col("y")
     return (
-        near.withColumn("crossings", _crossings(F.col("edges")))
+        _crossings(near)
         .groupBy(*_LEG)
         .agg(F.collect_list(F.when(F.size(crossings) > 0, visit)).alias("visits"))
         .select(*_LEG, F.inline(F.array_append(visits, outside)))
@@ -92,10 +93,12 @@ def _cells(one: Column, other: Column) -> Column:
 
 
 def _cells_of_regions(counties: DataFrame) -> DataFrame:
-    for name, axis in (("column", "lon"), ("row", "lat")):
-        corners = F.col("edges.a")[axis]
-        counties = counties.withColumn(name, _cells(F.array_min(corners), F.array_max(corners)))
-    return counties.select("column", "row", "county_id")
+    """The cells of the box around each county, with the sides of that box."""
+    for name, axis, low, high in (("column", "lon", "west", "east"), ("row", "lat", "south", "north")):
+        least, most = (bound(F.col("edges.a")[axis]) for bound in (F.array_min, F.array_max))
+        sides = {low: least - MARGIN_DEGREES, high: most + MARGIN_DEGREES}
+        counties = counties.withColumns(sides).withColumn(name, _cells(least, most))
+    return counties.drop("cz_name", "edges")
 
 
 def _cells_of_legs(legs: DataFrame) -> DataFrame:
@@ -105,9 +108,19 @@ def _cells_of_legs(legs: DataFrame) -> DataFrame:
     return legs.withColumn("column", _cells(x, x + dx)).withColumn("row", _cells(*(y + dy * _clip(at) for at in sides)))
 
 
-def _crossings(edges: Column) -> Column:
-    """Where the leg's endless line crosses the edges, in order, counted in legs from its start.
+def _near_counties(in_cells: DataFrame) -> DataFrame:
+    """Each leg once with every county whose box overlaps its own. A null id stands for the rest, so no leg is lost."""
+    overlaps = F.lit(True)
+    for start, step, low, high in (("x", "dx", "west", "east"), ("y", "dy", "south", "north")):
+        ends = F.col(start), F.col(start) + F.col(step)
+        overlaps &= (F.greatest(*ends) >= F.col(low)) & (F.least(*ends) <= F.col(high))
+    return in_cells.select(*_LEG, F.when(overlaps, F.col("county_id")).alias("county_id")).distinct()
 
+
+def _crossings(near: DataFrame) -> DataFrame:
+    """Per leg and county, the ``crossings`` into and out of it, in order, as shares of the leg.
+
+    If the leg's endless line has crossed into the county by the start, ``points`` is 1 and the first crossing is 0.
     A corner on the line counts as lying on one side of it, so a ring is always crossed an even number of times.
     """
     x, y, dy = F.col("x"), F.col("y"), F.col("dy")
@@ -119,18 +132,26 @@ def _crossings(edges: Column) -> Column:
     def along(corner: Column) -> Column:
         return ((corner["lon"] - x) * dx + (corner["lat"] - y) * dy) / (dx * dx + dy * dy)
 
-    def crossing(edge: Column) -> Column:
-        a, b = edge["a"], edge["b"]
-        return (along(a) * aside(b) - along(b) * aside(a)) / (aside(b) - aside(a))
-
-    crossed = F.filter(edges, lambda edge: (aside(edge["a"]) > 0) != (aside(edge["b"]) > 0))
-    return F.sort_array(F.transform(crossed, crossing))
+    a, b, at = F.col("edge.a"), F.col("edge.b"), F.col("at")
+    crossed = (aside(a) > 0) != (aside(b) > 0)
+    crossing = (along(a) * aside(b) - along(b) * aside(a)) / (aside(b) - aside(a))
+    holds_start = F.count_if(at <= 0) % 2
+    on_leg = F.sort_array(F.collect_list(F.when((at > 0) & (at < 1), at)))
+    from_start = F.when(holds_start == 1, F.array_prepend(on_leg, 0.0)).otherwise(on_leg)
+    # Spark compiles a test of rows, but interprets one of an array's elements. The first edge stays to keep the leg.
+    return (
+        near.select(*_LEG, "county_id", "cz_name", F.posexplode_outer("edges").alias("number", "edge"))
+        .where(crossed | (F.zeroifnull("number") == 0))
+        .withColumn("at", F.when(crossed, crossing))
+        .groupBy(*_LEG, "county_id", "cz_name")
+        .agg(holds_start.alias("points"), from_start.alias("crossings"))
+    )
 
 
 def _spans(crossings: Column) -> Column:
     """The parts of the leg, from 0 to 1, that lie between a crossing into the region and the next one out of it."""
     entries = F.filter(crossings, lambda _, at: at % 2 == 0)
-    return F.transform(entries, lambda entry, at: _span(_clip(entry), _clip(crossings[2 * at + 1])))
+    return F.transform(entries, lambda entry, at: _span(entry, F.coalesce(F.get(crossings, 2 * at + 1), F.lit(1.0))))
 
 
 def _covered(spans: Column) -> Column:
