@@ -78,9 +78,12 @@ def pending(manifest: DataFrame) -> DataFrame:
 
 
 def mark_downloaded(
-    manifest: DataFrame, attempts: DataFrame, match_on: Sequence[str] = NAME_ONLY
+    manifest: DataFrame, attempts: DataFrame, match_on: Sequence[str] = NAME_ONLY, successes: int | None = None
 ) -> DataFrame:
-    """Mark the rows with a successful attempt as of the latest one, and add ``newly_marked``."""
+    """Mark the rows with a successful attempt as of the latest one, and add ``newly_marked``.
+
+    If the caller has counted the ``successes`` and they are few, the manifest is not shuffled.
+    """
     arrivals = attempts.where("ok").groupBy(*match_on).agg(F.max("attempted_at").alias("arrived_at"))
     arrived = F.col("arrived_at").isNotNull()
     changes = {
@@ -88,7 +91,7 @@ def mark_downloaded(
         "date_downloaded": F.coalesce("arrived_at", "date_downloaded"),
         "newly_marked": arrived & ~F.col("downloaded").eqNullSafe(True),
     }
-    return lookup(manifest, arrivals, match_on).withColumns(changes).drop("arrived_at")
+    return lookup(manifest, arrivals, match_on, table_rows=successes).withColumns(changes).drop("arrived_at")
 
 
 def progress(manifest: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.timestamps import local_time
 from eventlake.ingest.manifest import COLUMNS, FILE_KEY, TABLE, Manifest
-from eventlake.operators.lookup import lookup, without_match
+from eventlake.operators.lookup import BROADCAST_ROWS, lookup, with_match, without_match
 from eventlake.operators.ranking import top_per_group
 from eventlake.sources.archive import read_table
-from eventlake.storage.scratch import checkpoint, work_folder
+from eventlake.storage.scratch import checkpoint, checkpoint_and_measure, work_folder
 from eventlake.storage.store import Draft, Store
 
 CONFLICTS = "merge_conflicts"
@@ -65,6 +65,25 @@ def merge(manifest: DataFrame, sightings: DataFrame) -> DataFrame:
     return merged.select(*COLUMNS, "updates", inserted.alias("inserted"), "after.contested")
 
 
+def merge_crawl(manifest: DataFrame, crawl: DataFrame) -> DataFrame:
+    """``merge`` for the sightings of one ``crawled_at``, in which ``updates`` is 0 or 1.
+
+    A sighting with the size that all rows of its file have can neither insert nor update. Only the
+    others are ranked, and while they are few, the rows of all other files are passed on unshuffled.
+    """
+    manifest, size = manifest.select(*COLUMNS), F.col("size_bytes")
+    sizes = manifest.groupBy(*FILE_KEY).agg(F.when(F.min(size) == F.max(size), F.min(size)).alias("known_size"))
+    sightings = lookup(crawl.withColumnRenamed("source", "source_name"), sizes, FILE_KEY)
+    news, seen = checkpoint_and_measure(
+        sightings.where(F.coalesce(size != F.col("known_size"), F.lit(True))), rows=F.count("*")
+    )
+    if seen["rows"] > BROADCAST_ROWS:
+        return merge(manifest, news)
+    unchanged = {"updates": F.lit(0), "inserted": F.lit(False), "contested": F.lit(False)}
+    others = without_match(manifest, news, FILE_KEY, table_rows=seen["rows"]).withColumns(unchanged)
+    return merge(with_match(manifest, news, FILE_KEY, table_rows=seen["rows"]), news).unionByName(others)
+
+
 def replay(
     manifest: DataFrame, discovered: DataFrame, crawls_per_step: int = CRAWLS_PER_STEP
 ) -> DataFrame:

@@ -57,9 +57,17 @@ class Pull:
     @property
     def outcomes(self) -> DataFrame:
         """The manifest afterwards, with ``outcome`` and ``landed_bytes`` on rows that were pending."""
+        marked = mark_downloaded(self._with_outcome(self.before), self.attempts, self.mark_on)
+        return marked.select(*COLUMNS, "outcome", "landed_bytes")
+
+    @property
+    def pending_outcomes(self) -> DataFrame:
+        """File, url, ``outcome`` and ``landed_bytes`` of the rows that were pending, without joining the others."""
+        return self._with_outcome(self.before.where(~F.col("downloaded"))).select(*_REQUEST, "outcome", "landed_bytes")
+
+    def _with_outcome(self, rows: DataFrame) -> DataFrame:
         tried = self.attempts.select(*_REQUEST, "ok", "bytes", F.lit(False).alias("downloaded"))
-        rows = lookup(self.before, tried, [*_REQUEST, "downloaded"], nulls_match=True)
-        return mark_downloaded(rows, self.attempts, self.mark_on).select(
+        return lookup(rows, tried, [*_REQUEST, "downloaded"], nulls_match=True).select(
             *COLUMNS,
             F.when(F.col("ok"), "landed").when(~F.col("ok"), "failed").alias("outcome"),
             F.col("bytes").alias("landed_bytes"),
@@ -111,7 +119,9 @@ def pull_in_waves(
             tried = download(pending(before).where(wave_of_file == wave), landing_folder, server)
             record = draft.append if wave else draft.write
             record(ATTEMPTS, tried.withColumn("attempted_at", local_time(run_at)))
-            draft.write(TABLE, mark_downloaded(before, draft.read(ATTEMPTS), mark_on).select(*COLUMNS))
+            attempts = draft.read(ATTEMPTS)
+            marked = mark_downloaded(before, attempts, mark_on, successes=attempts.where("ok").count())
+            draft.write(TABLE, marked.select(*COLUMNS))
             draft = draft.commit(pull=start, waves_done=wave + 1).begin()
         yield Pull(before, draft.read(ATTEMPTS), mark_on)
 

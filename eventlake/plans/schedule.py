@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventlake.datasets import DATASETS, Dataset
 from eventlake.functions.timestamps import local_time
 from eventlake.ingest.manifest import NAME_ONLY, TABLE, Manifest
-from eventlake.ingest.merge import merge, store_merged
+from eventlake.ingest.merge import merge_crawl, store_merged
 from eventlake.ingest.pull import pull_in_waves
 from eventlake.models.updates import replace_files
 from eventlake.operators.totals import literal_rows
@@ -60,7 +60,7 @@ class Schedule:
         merged = self._merge_once(crawl, moment)
         waves = pull_in_waves(self.manifest, self.landing_folder, self.server, moment, NAME_ONLY, self.waves, merged)
         *_, pulled = waves
-        outcomes = self._count(pulled.outcomes, landed="outcome = 'landed'", failed="outcome = 'failed'")
+        outcomes = self._count(pulled.pending_outcomes, landed="outcome = 'landed'", failed="outcome = 'failed'")
         actions, base_rows = merged.notes["run"]["actions"], dict(draft.notes.get("base_rows", {}))
 
         def load(dataset: Dataset) -> dict:
@@ -83,7 +83,7 @@ class Schedule:
         draft = self.manifest.begin()
         if (run := draft.notes.get("run")) and run["crawled_at"] == moment.isoformat():
             return self.manifest.store.snapshot(run["version"])
-        merged = store_merged(draft, merge(draft.read(TABLE), crawl))
+        merged = store_merged(draft, merge_crawl(draft.read(TABLE), crawl))
         actions = self._count(merged, inserted="inserted", updated="updates > 0")
         return draft.commit(run={"crawled_at": moment.isoformat(), "version": draft.version + 1, "actions": actions})
 

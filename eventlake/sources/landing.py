@@ -23,7 +23,7 @@ from eventlake.operators.totals import literal_rows, sum_or_zero
 from eventlake.sources.task_io import CHUNK_BYTES, each_row, list_folder, locate, open_file, write_whole
 from eventlake.storage.files import qualified
 from eventlake.storage.scratch import checkpoint_and_measure
-from eventlake.tasks import deal_out, ship_with_tasks
+from eventlake.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -78,7 +78,9 @@ def locate_files(names: DataFrame, folder: str) -> DataFrame:
     """
     plain = names.where(is_plain_name(F.col("source_name")) & is_plain_name(F.col("file_name")))
     path = F.concat_ws("/", F.lit(qualified(names.sparkSession, folder)), "source_name", "file_name")
-    distinct = deal_out(plain.select("source_name", "file_name").distinct(), "file_name")
+    # All look-ups cost the same, and far less than starting a task, so each core gets one share.
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    distinct = plain.select("source_name", "file_name").distinct().repartition(cores, "file_name")
     return distinct.withColumn("path", path).mapInArrow(_look_up, _LISTING).where("is_file").drop("is_file")
 
 

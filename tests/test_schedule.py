@@ -4,12 +4,16 @@ from datetime import date, datetime
 
 import pytest
 
-from eventlake.ingest.manifest import Manifest
+from eventlake.ingest.manifest import NAME_ONLY, TABLE, Manifest
+from eventlake.ingest.merge import merge, merge_crawl, newest_crawl
+from eventlake.ingest.pull import pull_in_waves
+from eventlake.operators.lookup import BROADCAST_ROWS
 from eventlake.plans.schedule import Schedule, scheduled_runs
 from eventlake.sources.archive import read_table
+from eventlake.sources.landing import locate_files
 from eventlake.sources.servers import RecordedServer
 from eventlake.storage.store import Draft, Store
-from tests.helpers import assert_rows, packed, write_archive
+from tests.helpers import assert_rows, frame, packed, write_archive
 
 FIRST, SECOND = datetime(2024, 3, 9, 2, 30), datetime(2024, 3, 10, 2, 30)
 
@@ -62,3 +66,33 @@ def test_a_job_that_stops_after_every_commit_ends_with_the_same_log(spark, tmp_p
     assert_rows(schedule.catch_up(crawls), LOG)
     rows = tables.read("base_details").select("source_file", "etl_inserted_at")
     assert_rows(rows, [("a.csv.gz", SECOND), ("a.csv.gz", SECOND), ("b.csv.gz", SECOND)])
+
+
+@pytest.mark.parametrize("few", [BROADCAST_ROWS, 0])
+def test_merging_only_the_news_of_a_crawl_equals_merging_all_of_it(spark, awkward, monkeypatch, few):
+    monkeypatch.setattr("eventlake.ingest.merge.BROADCAST_ROWS", few)
+    manifest, crawl = read_table(spark, awkward, TABLE), newest_crawl(read_table(spark, awkward, "discovered_files"))
+    assert_rows(merge_crawl(manifest, crawl), merge(manifest, crawl))
+
+
+def test_a_wave_marks_its_files_without_shuffling_the_manifest(spark, tmp_path, monkeypatch, capsys):
+    archive, write = archive_with(tmp_path, "details"), Draft.write
+    manifest, server = Manifest.from_archive(spark, archive), RecordedServer(read_table(spark, archive, "remote_files"))
+
+    def explain_and_write(draft, name, rows):
+        if name == TABLE:
+            rows.explain()
+        return write(draft, name, rows)
+
+    monkeypatch.setattr(Draft, "write", explain_and_write)
+    (pulled,) = pull_in_waves(manifest, str(tmp_path / "landing"), server, FIRST, NAME_ONLY, waves=1)
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert_rows(manifest.read().select("downloaded", "date_downloaded"), [(True, FIRST)] * 2)
+    assert_rows(pulled.pending_outcomes.select("file_name", "outcome"), [("a.csv.gz", "landed")] * 2)
+
+
+def test_landed_files_are_looked_up_by_one_task_per_core(spark, tmp_path, settings):
+    cores = spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(5 * cores)})
+    names = frame(spark, [("details", "a.csv.gz")], "source_name string, file_name string")
+    assert locate_files(names, str(tmp_path)).rdd.getNumPartitions() == cores
