@@ -1,14 +1,14 @@
 """Recurring themes of episode narratives, and how their weight differs by state and decade."""
 
-from pyspark.ml.clustering import LDA
+import numpy as np
 from pyspark.ml.feature import ElementwiseProduct, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.timestamps import decade_of
 from eventlake.ml.features import feature_of, with_features, words
+from eventlake.ml.lda import Lda, as_documents
 from eventlake.models.events import read_events
 from eventlake.operators.evaluation import evaluated_once
 from eventlake.operators.ranking import commonest
@@ -42,26 +42,26 @@ def topic_weights(events: DataFrame, topics: int = 16, seed: int = 1) -> DataFra
     share = hashed.select(Summarizer.mean(F.col("present"))).first()[0].toArray()
     emphasis = (1.01 - share) ** 4 * share / (share + RARE_WORD_SHARE)
     damping = ElementwiseProduct(scalingVec=emphasis / emphasis.max(), inputCol="present", outputCol="features")
-    documents = checkpoint(damping.transform(hashed).select("state", "decade", "features"))
-    model = LDA(
-        k=topics,
+    documents = as_documents(damping.transform(hashed).select("state", "decade", "features"))
+    lda = Lda(
+        topics=topics,
+        width=WORD_FEATURES,
         seed=seed,
-        maxIter=PASSES,
+        passes=PASSES,
         # Every pass is over all narratives, so each may all but replace what the last one found.
-        subsamplingRate=1.0,
-        learningOffset=0.001,
-        learningDecay=0.05,
-        docConcentration=[0.5],
-        optimizeDocConcentration=False,
+        learning_offset=0.001,
+        learning_decay=0.05,
+        doc_concentration=0.5,
         # Most features stand for no word. Under a larger prior they would make one topic swallow the others,
         # and under a smaller one the weights of rare words would underflow.
-        topicConcentration=0.01,
-    ).fit(documents)
-    labels = F.lit(_name_topics(model.describeTopics(TERMS_PER_TOPIC), narratives))
+        topic_concentration=0.01,
+    )
+    model = lda.fit(documents)
+    labels = F.lit(_name_topics(model, narratives))
 
     weights = checkpoint(
-        model.transform(documents)
-        .select("state", "decade", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
+        lda.shares(documents, model, "state", "decade")
+        .select("state", "decade", F.posexplode("shares").alias("topic", "share"))
         .groupBy("state", "decade", "topic")
         .agg(F.count("*").alias("narratives"), F.avg("share").alias("weight"))
     )
@@ -98,9 +98,10 @@ def _narratives(events: DataFrame) -> DataFrame:
     )
 
 
-def _name_topics(described: DataFrame, narratives: DataFrame) -> list[str]:
+def _name_topics(model: np.ndarray, narratives: DataFrame) -> list[str]:
     """For each topic, the commonest word of each of its leading features."""
-    leading = [row.termIndices for row in described.orderBy("topic").collect()]
+    likelihoods = model / model.sum(axis=1, keepdims=True)
+    leading = np.argsort(-likelihoods, kind="stable")[:, :TERMS_PER_TOPIC].tolist()
     used = narratives.select(F.explode("terms").alias("term"))
     used = used.withColumn("feature", feature_of(F.col("term"), WORD_FEATURES))
     counts = used.where(F.col("feature").isin(sum(leading, []))).groupBy("feature", "term").count()

@@ -161,3 +161,19 @@ def test_every_distinct_narrative_is_weighed_and_null_is_a_group(spark):
     found = topics.topic_weights(frame(spark, rows, schema), topics=2).collect()
     assert {(row.state, row.decade, row.narratives) for row in found} == {("A", 1990, 2), (None, None, 1)}
     assert {word for row in found for word in row.terms.split()} == {"hail", "snow", "fog"}
+
+
+def test_a_pass_over_the_narratives_does_not_load_the_model_once_per_partition(spark, settings):
+    partitions = 16 * spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(partitions)})
+    # Made-up narratives.
+    rows = [(episode, "A", datetime(1999, 1, 1), text) for episode, text in enumerate(["hail fell", "deep snow"] * 50)]
+    schema = "episode_id bigint, state string, begin_at timestamp_ntz, episode_narrative string"
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    found = topics.topic_weights(frame(spark, rows, schema), topics=2).collect()
+
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    stages = {tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    assert [row.narratives for row in found] == [100, 100]
+    assert partitions < sum(stage.numCompletedTasks for stage in stages if stage) < topics.PASSES * partitions
