@@ -28,14 +28,18 @@ def newest_crawl(discovered: DataFrame) -> DataFrame:
     return discovered.where(F.col("crawled_at") == discovered.select(F.max("crawled_at")).scalar())
 
 
-def merge(manifest: DataFrame, sightings: DataFrame) -> DataFrame:
+def merge(manifest: DataFrame, sightings: DataFrame, unknown: DataFrame | None = None) -> DataFrame:
     """The manifest after the sightings, each ``crawled_at`` merged in its turn, in one join.
 
     Adds ``inserted``, ``updates`` (how many crawls updated the row, on top of any count it came
     with) and ``contested`` (several sightings of one crawl qualified to update it).
+
+    A caller that has found the sightings of ``unknown`` files already saves a pass over the manifest.
     """
     sightings = sightings.withColumnRenamed("source", "source_name")
-    unknown = without_match(sightings, manifest.select(*FILE_KEY).distinct(), FILE_KEY).select(
+    if unknown is None:
+        unknown = without_match(sightings, manifest.select(*FILE_KEY).distinct(), FILE_KEY)
+    unknown = unknown.withColumnRenamed("source", "source_name").select(
         *FILE_KEY,
         "url",
         "size_bytes",
@@ -73,15 +77,17 @@ def merge_crawl(manifest: DataFrame, crawl: DataFrame) -> DataFrame:
     """
     manifest, size = manifest.select(*COLUMNS), F.col("size_bytes")
     sizes = manifest.groupBy(*FILE_KEY).agg(F.when(F.min(size) == F.max(size), F.min(size)).alias("known_size"))
+    sizes = sizes.withColumn("known", F.lit(True))
     sightings = lookup(crawl.withColumnRenamed("source", "source_name"), sizes, FILE_KEY)
     news, seen = checkpoint_and_measure(
         sightings.where(F.coalesce(size != F.col("known_size"), F.lit(True))), rows=F.count("*")
     )
+    unknown = news.where(F.col("known").isNull())
     if seen["rows"] > BROADCAST_ROWS:
-        return merge(manifest, news)
+        return merge(manifest, news, unknown)
     unchanged = {"updates": F.lit(0), "inserted": F.lit(False), "contested": F.lit(False)}
     others = without_match(manifest, news, FILE_KEY, table_rows=seen["rows"]).withColumns(unchanged)
-    return merge(with_match(manifest, news, FILE_KEY, table_rows=seen["rows"]), news).unionByName(others)
+    return merge(with_match(manifest, news, FILE_KEY, table_rows=seen["rows"]), news, unknown).unionByName(others)
 
 
 def replay(

@@ -11,7 +11,7 @@ from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.file_names import is_plain_name
@@ -44,9 +44,10 @@ _REQUEST = (*FILE_KEY, "url")
 
 @dataclass(frozen=True)
 class Pull:
-    """A run so far: the manifest it started from, and one attempt per file and url it has tried."""
+    """A run so far: the manifest it started from, what was pending in that, and one attempt per file and url tried."""
 
     before: DataFrame
+    requests: DataFrame
     attempts: DataFrame
     mark_on: Sequence[str]
 
@@ -63,12 +64,13 @@ class Pull:
     @property
     def pending_outcomes(self) -> DataFrame:
         """File, url, ``outcome`` and ``landed_bytes`` of the rows that were pending, without joining the others."""
-        return self._with_outcome(self.before.where(~F.col("downloaded"))).select(*_REQUEST, "outcome", "landed_bytes")
+        rows = self.requests.withColumn("downloaded", F.lit(False))
+        return self._with_outcome(rows).select(*_REQUEST, "outcome", "landed_bytes")
 
     def _with_outcome(self, rows: DataFrame) -> DataFrame:
         tried = self.attempts.select(*_REQUEST, "ok", "bytes", F.lit(False).alias("downloaded"))
         return lookup(rows, tried, [*_REQUEST, "downloaded"], nulls_match=True).select(
-            *COLUMNS,
+            *rows.columns,
             F.when(F.col("ok"), "landed").when(~F.col("ok"), "failed").alias("outcome"),
             F.col("bytes").alias("landed_bytes"),
         )
@@ -112,18 +114,22 @@ def pull_in_waves(
     draft = manifest.begin()
     start = {"since": (since or draft).version, "waves": waves}
     before = (since or draft).read(TABLE)
+    requests = checkpoint(pending(before))
     waves_done = draft.notes["waves_done"] if draft.notes.get("pull") == start else 0
+    successes = draft.read(ATTEMPTS).where("ok").count() if waves_done else 0
     wave_of_file = F.pmod(F.xxhash64("file_name"), F.lit(waves))
     for wave in range(waves):
         if wave >= waves_done:
-            tried = download(pending(before).where(wave_of_file == wave), landing_folder, server)
+            counts = Observation()
+            tried = download(requests.where(wave_of_file == wave), landing_folder, server)
+            tried = tried.withColumn("attempted_at", local_time(run_at)).observe(counts, F.count_if("ok").alias("ok"))
             record = draft.append if wave else draft.write
-            record(ATTEMPTS, tried.withColumn("attempted_at", local_time(run_at)))
-            attempts = draft.read(ATTEMPTS)
-            marked = mark_downloaded(before, attempts, mark_on, successes=attempts.where("ok").count())
+            record(ATTEMPTS, tried)
+            successes += counts.get["ok"]
+            marked = mark_downloaded(before, draft.read(ATTEMPTS), mark_on, successes)
             draft.write(TABLE, marked.select(*COLUMNS))
             draft = draft.commit(pull=start, waves_done=wave + 1).begin()
-        yield Pull(before, draft.read(ATTEMPTS), mark_on)
+        yield Pull(before, requests, draft.read(ATTEMPTS), mark_on)
 
 
 def download(requests: DataFrame, landing_folder: str, server: Server) -> DataFrame:
@@ -133,11 +139,12 @@ def download(requests: DataFrame, landing_folder: str, server: Server) -> DataFr
     greatest that answered supplies the content. So no two tasks ever write the same file.
     """
     requests = requests.select(*_REQUEST).distinct()
-    urls_per_file = requests.groupBy(*FILE_KEY).agg((F.count("url") == 1).alias("write"))
+    named = F.col("source_name").isNotNull() & F.col("file_name").isNotNull()
+    urls_per_file = requests.groupBy(*FILE_KEY).agg(F.when(named, F.count("url") == 1).alias("write"))
+    # As nulls match, Spark filters neither side, and both share one scan and shuffle of the requests.
+    requests = lookup(requests, urls_per_file, FILE_KEY, nulls_match=True)
     only_tried = ~F.col("write") & F.col("url").isNotNull()
-    tried, seen = checkpoint_and_measure(
-        _fetch(lookup(requests, urls_per_file, FILE_KEY), landing_folder, server), unwritten=F.count_if(only_tried)
-    )
+    tried, seen = checkpoint_and_measure(_fetch(requests, landing_folder, server), unwritten=F.count_if(only_tried))
     if seen["unwritten"]:
         best = F.max_by("url", F.struct("ok", "url")).alias("url")
         chosen = tried.where(only_tried).groupBy(*FILE_KEY).agg(best, F.lit(True).alias("write"))

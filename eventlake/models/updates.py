@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.datasets import DETAILS, Dataset
@@ -61,12 +61,18 @@ def reload_files(
     return reloaded
 
 
-def replace_files(draft: Draft, dataset: Dataset, files: DataFrame, run_at: datetime) -> tuple[DataFrame, DataFrame]:
-    """The change that ``reload_files`` commits; gives the ``source_file``s, and their new rows."""
-    scanned = materialize(gzip_csv.scan(files, list(dataset.columns)))
-    reloaded = scanned.where(F.col("kind") == gzip_csv.HEADER).select(F.col("file_name").alias("source_file"))
+def replace_files(draft: Draft, dataset: Dataset, files: DataFrame, run_at: datetime) -> tuple[DataFrame, int]:
+    """The change that ``reload_files`` commits; gives the ``source_file``s, and the number of their new rows."""
+    counts, is_header, is_record = Observation(), F.col("kind") == gzip_csv.HEADER, F.col("kind") == gzip_csv.RECORD
+    scanned = materialize(
+        gzip_csv.scan(files, list(dataset.columns)).observe(
+            counts, F.count_if(is_header).alias("files"), F.count_if(is_record).alias("records")
+        )
+    )
+    reloaded = scanned.where(is_header).select(F.col("file_name").alias("source_file"))
     rows = base_rows(scanned, local_time(run_at))
-    return reloaded, draft.upsert(dataset.base_table, rows, ["source_file"], replaced=reloaded)
+    draft.upsert(dataset.base_table, rows, ["source_file"], replaced=reloaded, replaced_count=counts.get["files"])
+    return reloaded, counts.get["records"]
 
 
 def upsert_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ tables together with its rows of the run log. Started again, the job skips the r
 takes up a stopped one after its last commit, so the log is the same as if it had never stopped.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -16,19 +16,22 @@ from pyspark.sql import functions as F
 from eventlake.datasets import DATASETS, Dataset
 from eventlake.functions.timestamps import local_time
 from eventlake.ingest.manifest import NAME_ONLY, TABLE, Manifest
-from eventlake.ingest.merge import merge_crawl, store_merged
+from eventlake.ingest.merge import CRAWLS_PER_STEP, merge_crawl, store_merged
 from eventlake.ingest.pull import pull_in_waves
 from eventlake.models.updates import replace_files
 from eventlake.operators.totals import literal_rows
 from eventlake.sources import landing
 from eventlake.sources.archive import read_table
 from eventlake.sources.servers import RecordedServer, Server, WebServer
-from eventlake.storage.scratch import work_folder
+from eventlake.storage.scratch import materialize, work_folder
 from eventlake.storage.store import Draft, Snapshot, Store
 from eventlake.tasks import side_by_side
 
 RUN_LOG = "run_log"
 
+# Up to this many due crawls are read where they lie: a copy by crawl takes a read, a shuffle, a write and a read.
+FEW_CRAWLS = 4
+
 _COUNTS = ("inserted", "updated", "landed", "failed", "loaded_rows", "base_rows")
 _LOG_SCHEMA = "crawled_at timestamp_ntz, source_name string, " + ", ".join(f"{name} bigint" for name in _COUNTS)
 
@@ -46,17 +49,15 @@ class Schedule:
 
     def catch_up(self, discovered: DataFrame) -> DataFrame:
         """Carry out a run for each crawl after the last finished one, oldest first; return the whole log."""
-        crawled_at = F.col("crawled_at")
-        while True:
-            done = self.tables.snapshot()
-            last = done.notes.get("crawled_at")
-            due = discovered.where(crawled_at > local_time(datetime.fromisoformat(last))) if last else discovered
-            (moment,) = due.select(F.min(crawled_at)).first()
-            if moment is None:
-                return done.read(RUN_LOG) if last else literal_rows(discovered.sparkSession, [], _LOG_SCHEMA)
-            self._run(done.begin(), due.where(crawled_at == local_time(moment)), moment)
-
-    def _run(self, draft: Draft, crawl: DataFrame, moment: datetime) -> None:
+        done = self.tables.snapshot()
+        last = done.notes.get("crawled_at")
+        for moment, crawl in _crawls_after(discovered, datetime.fromisoformat(last) if last else None):
+            done = self._run(done.begin(), crawl, moment)
+        if "crawled_at" in done.notes:
+            return done.read(RUN_LOG)
+        return literal_rows(discovered.sparkSession, [], _LOG_SCHEMA)
+
+    def _run(self, draft: Draft, crawl: DataFrame, moment: datetime) -> Snapshot:
         merged = self._merge_once(crawl, moment)
         waves = pull_in_waves(self.manifest, self.landing_folder, self.server, moment, NAME_ONLY, self.waves, merged)
         *_, pulled = waves
@@ -69,14 +70,14 @@ class Schedule:
             if counts["landed"]:
                 names = landing.data_files(pulled.attempts.where("ok"), source)
                 files, _ = landing.spread(landing.locate_files(names, self.landing_folder))
-                counts["loaded_rows"] = replace_files(draft, dataset, files, moment)[1].count()
+                _, counts["loaded_rows"] = replace_files(draft, dataset, files, moment)
                 base_rows[dataset.name] = draft.read(dataset.base_table).count()
             counts["base_rows"] = base_rows.get(dataset.name, 0)
             return {"crawled_at": local_time(moment), "source_name": dataset.name} | counts
 
         log = side_by_side(crawl.sparkSession, *(partial(load, dataset) for dataset in DATASETS.values()))
         draft.append(RUN_LOG, literal_rows(crawl.sparkSession, log, _LOG_SCHEMA))
-        draft.commit(crawled_at=moment.isoformat(), base_rows=base_rows)
+        return draft.commit(crawled_at=moment.isoformat(), base_rows=base_rows)
 
     def _merge_once(self, crawl: DataFrame, moment: datetime) -> Snapshot:
         """The manifest just after this crawl was merged, now or before a stop."""
@@ -84,7 +85,8 @@ class Schedule:
         if (run := draft.notes.get("run")) and run["crawled_at"] == moment.isoformat():
             return self.manifest.store.snapshot(run["version"])
         merged = store_merged(draft, merge_crawl(draft.read(TABLE), crawl))
-        actions = self._count(merged, inserted="inserted", updated="updates > 0")
+        # The filter lets the scan skip the files of untouched rows.
+        actions = self._count(merged.where("inserted OR updates > 0"), inserted="inserted", updated="updates > 0")
         return draft.commit(run={"crawled_at": moment.isoformat(), "version": draft.version + 1, "actions": actions})
 
     def _count(self, rows: DataFrame, **conditions: str) -> dict[str, dict[str, int]]:
@@ -106,3 +108,26 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         RecordedServer(read_table(spark, data_dir, "remote_files")),
     )
     return schedule.catch_up(read_table(spark, data_dir, "discovered_files"))
+
+
+def _crawls_after(discovered: DataFrame, last: datetime | None) -> Iterator[tuple[datetime, DataFrame]]:
+    """The time and the sightings of each later crawl, oldest first.
+
+    Spark skips no Parquet data by a time without zone, so picking one crawl reads all. A backlog is
+    therefore copied once, crawl by crawl and with its time as text, by which each run skips the others.
+    """
+    crawled_at = F.col("crawled_at")
+    while True:
+        due = discovered.where(crawled_at > local_time(last) if last else crawled_at.isNotNull())
+        moments = [moment for (moment,) in due.select(crawled_at).distinct().orderBy(crawled_at).take(CRAWLS_PER_STEP)]
+        if len(moments) <= FEW_CRAWLS:
+            for moment in moments:
+                yield moment, due.where(crawled_at == local_time(moment))
+        else:
+            backlog = due.where(crawled_at <= local_time(moments[-1])).hint("rebalance", "crawled_at")
+            backlog = materialize(backlog.withColumn("_crawl", crawled_at.cast("string")))
+            for moment in moments:
+                yield moment, backlog.where(F.col("_crawl") == local_time(moment).cast("string")).drop("_crawl")
+        if len(moments) < CRAWLS_PER_STEP:
+            return
+        last = moments[-1]

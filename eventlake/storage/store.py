@@ -110,18 +110,24 @@ class Draft(Snapshot):
         return self._scan(rows.schema, path)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        replaced: DataFrame | None = None,
+        replaced_count: int | None = None,
     ) -> DataFrame:
         """Like ``append``, but in place of all stored rows with the same key.
 
         ``replaced`` lists the keys to remove, where these are more than the keys of ``rows``.
+        They are read back and counted, unless the caller gives their ``replaced_count``.
         Null keys equal each other. All upserts to a table must use the same key.
         """
         if self.tables.get(name, {}).get("key", list(key)) != list(key):
             raise ValueError(f"{name} is keyed by {self.tables[name]['key']}")
         path = self._save(name, rows)
         keys_path = path if replaced is None else self._save(name, replaced.select(*key))
-        keys = self._scan(rows.select(*key).schema, keys_path).count()
+        keys = self._scan(rows.select(*key).schema, keys_path).count() if replaced_count is None else replaced_count
         self._add_part(name, rows, {"path": path, "keys_path": keys_path, "keys": keys}, key=list(key))
         return self._scan(rows.schema, path)
 

@@ -1,6 +1,7 @@
-"""The scheduled job, over two made-up crawls."""
+"""The scheduled job, over made-up crawls."""
 
-from datetime import date, datetime
+import re
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -8,7 +9,7 @@ from eventlake.ingest.manifest import NAME_ONLY, TABLE, Manifest
 from eventlake.ingest.merge import merge, merge_crawl, newest_crawl
 from eventlake.ingest.pull import pull_in_waves
 from eventlake.operators.lookup import BROADCAST_ROWS
-from eventlake.plans.schedule import Schedule, scheduled_runs
+from eventlake.plans.schedule import FEW_CRAWLS, Schedule, scheduled_runs
 from eventlake.sources.archive import read_table
 from eventlake.sources.landing import locate_files
 from eventlake.sources.servers import RecordedServer
@@ -43,10 +44,57 @@ def archive_with(folder, events_source: str) -> str:
     )
 
 
+@pytest.fixture
+def scans(spark, settings):
+    """How many Parquet scans of paths with a given part the test has run so far."""
+    settings({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.ui.explainMode": "simple"})
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def newest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return executions.executionsList().last().executionId() if executions.executionsCount() else -1
+
+    def count(part: str) -> int:
+        found = map(executions.execution, range(first, newest() + 1))
+        plans = [run.get().physicalPlanDescription().split("== Initial Plan ==")[0] for run in found if run.isDefined()]
+        return sum(part in paths for plan in plans for paths in re.findall(r"FileIndex\(.*?\)\[(.*?)]", plan))
+
+    first = newest() + 1
+    return count
+
+
 def test_each_crawl_is_one_run(spark, tmp_path):
     assert_rows(scheduled_runs(spark, archive_with(tmp_path, "details")), LOG)
 
 
+def test_a_backlog_is_not_read_again_for_every_run_nor_the_manifest_for_every_count(spark, tmp_path, scans):
+    crawls = [SECOND + timedelta(microseconds=number) for number in range(FEW_CRAWLS + 1)]
+    seen = [(f"{number}.csv.gz", "details", "url", FIRST, 9, crawl) for number, crawl in enumerate(crawls)]
+    archive = write_archive(tmp_path, discovered_files=seen[::-1], remote_files=[("url", packed("EVENT_ID\n3\n"))])
+    log = scheduled_runs(spark, archive).where("source_name = 'details'")
+    assert_rows(log, [(crawl, "details", 1, 0, 1, 0, 1, number) for number, crawl in enumerate(crawls, 1)])
+    assert scans("/discovered_files") == 2
+    assert scans("/data/file_tracker/") <= 8 * len(crawls)
+
+
+@pytest.mark.parametrize("crawls_per_step", [1, 2])
+def test_nulls_and_repeats_count_alike_wherever_a_backlog_is_cut(spark, tmp_path, monkeypatch, crawls_per_step):
+    monkeypatch.setattr("eventlake.plans.schedule.CRAWLS_PER_STEP", crawls_per_step)
+    monkeypatch.setattr("eventlake.plans.schedule.FEW_CRAWLS", 1)
+    seen = [("a.csv.gz", "details", "a", FIRST)] * 2 + [("a.csv.gz", None, "a", FIRST)]
+    seen += [(None, "details", url, crawl) for url in ("a", "none") for crawl in (FIRST, SECOND)]
+    seen += [("never.csv.gz", "details", "a", None), ("no url.csv.gz", "details", None, SECOND)]
+    seen += [("no records.csv.gz", "details", "none", SECOND)]
+    archive = write_archive(
+        tmp_path,
+        file_tracker=[{}, {"source_name": "details", "file_name": "unflagged.csv.gz", "url": "a"}],
+        discovered_files=[(name, source, url, FIRST, 9, crawl) for name, source, url, crawl in seen],
+        remote_files=[("a", packed("EVENT_ID\n1\n1\n")), ("none", packed("EVENT_ID\n"))],
+    )
+    log = scheduled_runs(spark, archive).where("source_name = 'details'")
+    assert_rows(log, [(FIRST, "details", 4, 0, 2, 2, 2, 2), (SECOND, "details", 4, 0, 1, 5, 0, 2)])
+
+
 def test_a_job_that_stops_after_every_commit_ends_with_the_same_log(spark, tmp_path, monkeypatch):
     archive = archive_with(tmp_path, "own name")
     manifest, tables = Manifest.from_archive(spark, archive), Store(spark, str(tmp_path / "tables"))
