Shuffle the records of event_history once instead of twice

Symptom: Whole records, narratives included, were shuffled by event and load to pick one per load, then again by event to number the versions.
Evidence: At 10 x sf0.1 (0.04 GB) the two exchanges wrote 187 and 203 MB, though the first only took 528,709 rows down to 520,883.
Fix: Partition by event once, for the pick and all windows. Measures are derived after the shuffle, and first versions skip the column comparison. Events with very many records are still cut down in each task first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 813 -> 772 s, shuffle 4.20 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.50 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 453 -> 176 MB; at 6 GB of input CPU 2696 -> 2597 s, shuffle 25.26 -> 10.99 GB, spill 7.15 -> 0.00 GB, read 2.94 -> 3.10 GB, longest task 51 -> 35 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 1 GB of input CPU 781 -> 838 s, shuffle 4.21 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.50 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 453 -> 176 MB.

@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.datasets import DETAILS, RECORD_KEY
+from eventlake.datasets import DETAILS, LOAD_COLUMNS, RECORD_KEY
 from eventlake.functions.timestamps import local_time
-from eventlake.models.events import event_records
+from eventlake.models.events import MEASURES, event_records
 from eventlake.operators.ranking import last_per_key
 from eventlake.sources.archive import read_raw
 from eventlake.storage.scratch import work_folder
@@ -19,31 +19,45 @@ from eventlake.storage.store import Store
 
 VERSIONS = "event_versions"
 
+# An event with more records than this, some ten megabytes, is cut down before they meet in one task.
+CROWDED_RECORDS = 10_000
+# That is done for this many of the largest, so any other holds under a thousandth of all records.
+CROWDED_EVENTS = 1_000
+
 
 def event_versions(base: DataFrame) -> DataFrame:
     """One record per ``version`` of an event, with ``valid_from``, ``valid_to`` and its ``changed_columns``.
 
     Those are named as in the published files, and in order. Staged values are compared, so padding is no change.
+    The ids are read at once, to find events with very many records.
     """
-    records = event_records(base).where(F.col("event_id").isNotNull())
-    # From here on an event has one row per load at most, however many records it has.
-    per_load = last_per_key(records, ["event_id", "etl_inserted_at"], RECORD_KEY)
+    names = DETAILS.staged_columns
+    records = event_records(base, [*names, *LOAD_COLUMNS]).where(F.col("event_id").isNotNull())
+    if crowded := _crowded_events(records):
+        is_crowded = F.col("event_id").isin(crowded)
+        records = records.where(~is_crowded).unionByName(_last_per_load(records.where(is_crowded)))
+    # One shuffle and sort serve both the choice of a record per load and all the windows.
+    per_load = _last_per_load(records.repartition("event_id"))
 
     in_turn = Window.partitionBy("event_id").orderBy("etl_inserted_at")
-    origin, before, names = F.struct(*RECORD_KEY), F.col("before"), DETAILS.staged_columns
-    differing = (
-        F.when(before.isNotNull() & ~before[name].eqNullSafe(F.col(name)), names[name])
-        for name in sorted(names, key=names.get)
-    )
+    origin, before = F.struct(*RECORD_KEY), F.col("before")
+    differing = (F.when(~before[name].eqNullSafe(F.col(name)), names[name]) for name in sorted(names, key=names.get))
+    changed = F.when(before.isNull(), F.array()).otherwise(F.array_compact(F.array(*differing)))
     return (
         per_load.withColumn("in_force", origin == F.max(origin).over(in_turn))
         .where("in_force")
         .withColumn("before", F.lag(F.struct(*names)).over(in_turn))
-        .withColumn("changed_columns", F.array_compact(F.array(*differing)))
+        .withColumn("changed_columns", changed)
         .where(before.isNull() | (before != F.struct(*names)))
-        .withColumns({"version": F.row_number().over(in_turn), "valid_to": F.lead("etl_inserted_at").over(in_turn)})
-        .withColumnRenamed("etl_inserted_at", "valid_from")
-        .drop("in_force", "before")
+        .select(
+            *names,
+            *(derive(*map(F.col, sources)).alias(name) for name, (derive, *sources) in MEASURES.items()),
+            *RECORD_KEY,
+            F.col("etl_inserted_at").alias("valid_from"),
+            "changed_columns",
+            F.row_number().over(in_turn).alias("version"),
+            F.lead("etl_inserted_at").over(in_turn).alias("valid_to"),
+        )
     )
 
 
@@ -59,3 +73,12 @@ def event_history(spark: SparkSession, data_dir: str, location: str | None = Non
     stored = store.replace(VERSIONS, event_versions(read_raw(spark, data_dir, DETAILS)))
     period, facts = ("valid_from", "valid_to"), ("state", "event_type", "deaths", "injuries", "damage")
     return stored.select("event_id", "version", *period, "source_file", *facts, "changed_columns")
+
+
+def _last_per_load(records: DataFrame) -> DataFrame:
+    return last_per_key(records, ["event_id", "etl_inserted_at"], RECORD_KEY)
+
+
+def _crowded_events(records: DataFrame) -> list[int]:
+    crowded = records.groupBy("event_id").count().where(F.col("count") > CROWDED_RECORDS)
+    return [row.event_id for row in crowded.orderBy(F.desc("count")).take(CROWDED_EVENTS)]
